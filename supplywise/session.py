@@ -77,3 +77,30 @@ def output_root(spark: SparkSession) -> str:
     if "://" not in root and not os.path.isabs(root):
         root = os.path.abspath(root)
     return root.rstrip("/")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``supplywise`` importable by Python workers, once per SparkContext.
+
+    Workers may start from another folder than the driver, so the package is
+    zipped and added with ``addPyFile``; Spark distributes it to executors.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="supplywise-pkg-"), "supplywise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
