@@ -175,3 +175,12 @@ SELECT sku_id, warehouse_id, sku_name, category, abc_class, warehouse_name, regi
        on_hand_units * unit_cost AS on_hand_value_usd, target_service_level
 FROM r
 """
+
+
+def _history_sql() -> str:
+    from supplywise.operators.demand import SKU_DEMAND_HISTORY_SQL
+
+    return SKU_DEMAND_HISTORY_SQL
+
+
+INVENTORY_HEALTH_SQL = _inventory_health_sql(INVENTORY_POSITION_SQL, _history_sql())

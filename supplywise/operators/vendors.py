@@ -242,3 +242,60 @@ SELECT vendor_id, vendor_name, country, contract_lead_time_days, avg_lt AS actua
          + CASE WHEN c = 0 THEN 10.0 ELSE least(100.0 * COALESCE(std_lt, 0.0) / c, 10.0) END) AS composite_score
 FROM r
 """
+
+
+def vendor_score_history(purchase_orders: DataFrame, vendors: DataFrame, month_ends: list[dt.date]) -> DataFrame:
+    """Scores as of each month end M, from the POs dated in (M - 365 days, M].
+
+    The month ends are a short parameter list: each PO is expanded to the
+    month ends whose window holds it (at most 13 for 365-day windows), so
+    every month is aggregated in one pass and ranked per month in parallel.
+    """
+    ends = F.array(*[F.lit(m) for m in month_ends])
+    covering = F.filter(ends, lambda m: (F.col("po_date") > F.date_sub(m, 365)) & (F.col("po_date") <= m))
+    pos = purchase_orders.withColumn("score_month", F.explode(covering))
+    lead = F.datediff("actual_arrival_date", "po_date")
+    late = F.when(F.col("actual_arrival_date") <= F.col("expected_arrival_date"), 0).otherwise(1)
+    stats = pos.groupBy("vendor_id", "score_month").agg(
+        F.count(F.lit(1)).alias("po_count_365d"),
+        F.avg(lead).alias("actual_lead_time_avg"),
+        F.stddev_samp(lead).alias("actual_lead_time_std"),
+        F.sum(late).alias("_late"),
+    )
+    grid = vendors.select(
+        "vendor_id", "vendor_name", "contract_lead_time_days", "defect_rate", F.explode(ends).alias("score_month")
+    )
+    rows = grid.join(stats, ["vendor_id", "score_month"], "left")
+    count = F.coalesce(F.col("po_count_365d"), F.lit(0)).cast("bigint")
+    card = rows.select(
+        "score_month",
+        "vendor_id",
+        "vendor_name",
+        "contract_lead_time_days",
+        "actual_lead_time_avg",
+        "actual_lead_time_std",
+        F.when(count > 0, F.col("_late") / count).alias("late_arrival_rate"),
+        "defect_rate",
+        count.alias("po_count_365d"),
+    )
+    scored = score_vendors(card, by=["score_month"])
+    counts = card.select("vendor_id", "score_month", "po_count_365d")
+    return scored.join(counts, ["vendor_id", "score_month"]).select(
+        "vendor_id", "score_month", "po_count_365d", "composite_score", "rank"
+    )
+
+
+def vendor_score_p90_trend(history: DataFrame) -> DataFrame:
+    """Exact 90th percentile of the month's scores (linear interpolation) and its monthly change."""
+    from pyspark.sql import Window
+
+    from supplywise.functions.ranking import exact_quantiles
+
+    q = exact_quantiles(history, ["score_month"], "composite_score", {"p90_score": 0.9})
+    w = Window.orderBy("score_month")
+    return q.select(
+        "score_month",
+        F.col("value_count").alias("vendor_count"),
+        "p90_score",
+        (F.col("p90_score") - F.lag("p90_score").over(w)).alias("change"),
+    )
