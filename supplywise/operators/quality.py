@@ -85,3 +85,205 @@ def assert_mart_tests(marts: dict[str, DataFrame]) -> None:
     bad = failures.collect()
     if bad:
         raise AssertionError("mart tests failed: " + "; ".join(f"{r.table_name}.{r.column_name} {r.test} x{r.failures}" for r in bad))
+
+
+# Source checks ----------------------------------------------------------------
+
+# Enumerated columns and their allowed values.
+ABC_CLASSES = ("A", "B", "C")
+FULFILLMENT_STATUSES = ("unfilled", "partial", "complete")
+ARRIVAL_STATUSES = ("on_time", "late")
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """NULLs per column of each table (one aggregate per table), zero counts included."""
+    parts = []
+    for name, df in tables.items():
+        cols = df.columns
+        agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+        parts.append(
+            agg.select(
+                F.explode(
+                    F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count")) for i, c in enumerate(cols)])
+                ).alias("c"),
+                "_rows",
+            ).select(
+                F.lit(name).alias("table_name"),
+                "c.column_name",
+                F.col("c.null_count").cast("bigint").alias("null_count"),
+                F.col("_rows").cast("bigint").alias("row_count"),
+            )
+        )
+    return _stack(parts)
+
+
+def unique_key_violations(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Key values held by two or more rows (identical rows included); NULL keys are skipped."""
+    parts = []
+    for name, key in keys.items():
+        df = tables[name]
+        not_null = F.lit(True)
+        for k in key:
+            not_null = not_null & F.col(k).isNotNull()
+        parts.append(
+            df.filter(not_null)
+            .groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .filter(F.col("occurrences") > 1)
+            .select(
+                F.lit(name).alias("table_name"),
+                F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("key_value"),
+                F.col("occurrences").cast("bigint"),
+            )
+        )
+    return _stack(parts)
+
+
+def value_violations(df: DataFrame, table: str, column: str, allowed: tuple[str, ...]) -> DataFrame:
+    """Values of ``column`` outside ``allowed`` (exact comparison), with their row counts."""
+    c = F.col(column)
+    return (
+        df.filter(c.isNotNull() & ~c.isin(*allowed))
+        .groupBy(c.alias("value"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count")
+    )
+
+
+def inventory_integrity_violations(snapshots: DataFrame) -> DataFrame:
+    """Stock counts with negative on-hand or reserved units, or more reserved than on hand."""
+    on_hand, reserved = F.col("on_hand_units"), F.col("reserved_units")
+    return snapshots.filter((on_hand < 0) | (reserved < 0) | (reserved > on_hand))
+
+
+def po_date_violations(purchase_orders: DataFrame) -> DataFrame:
+    """Purchase orders expected to arrive on or before their order date."""
+    return purchase_orders.filter(F.col("expected_arrival_date") <= F.col("po_date"))
+
+
+def foreign_key_violations(fact: DataFrame, table: str, column: str, master: DataFrame, master_key: str) -> DataFrame:
+    """Values of ``fact.column`` absent from the master, with row counts.
+
+    The fact is reduced to (value, count) before the anti-join, so only the
+    distinct values meet the master.
+    """
+    counts = fact.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count")
+    )
+    known = master.select(F.col(master_key).alias("value")).distinct()
+    return counts.join(known, "value", "left_anti").select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count"
+    )
+
+
+def rule_counts(df: DataFrame, table: str, rules: dict[str, object]) -> DataFrame:
+    """Rows breaking each rule (a rule on NULL is not broken) and rows checked."""
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(~rule).alias(f"_r{i}") for i, rule in enumerate(rules.values())])
+    return agg.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("rule_name"), F.col(f"_r{i}").alias("v")) for i, n in enumerate(rules)])).alias("r"),
+        "_rows",
+    ).select(
+        "r.rule_name",
+        F.lit(table).alias("table_name"),
+        F.col("r.v").cast("bigint").alias("violation_count"),
+        F.col("_rows").cast("bigint").alias("rows_checked"),
+    )
+
+
+def warehouse_capacity_breaches(snapshots: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """(date, warehouse) where distinct stock counts add up to more than the warehouse's capacity."""
+    totals = snapshots.dropDuplicates().groupBy("snapshot_date", "warehouse_id").agg(
+        F.sum("on_hand_units").alias("total_on_hand")
+    )
+    w = warehouses.select("warehouse_id", "capacity_units")
+    return (
+        totals.join(F.broadcast(w), "warehouse_id")
+        .filter(F.col("total_on_hand") > F.col("capacity_units"))
+        .select("snapshot_date", "warehouse_id", F.col("total_on_hand").cast("bigint"), F.col("capacity_units").cast("bigint"))
+    )
+
+
+def fulfilment_profile(orders_staged: DataFrame, shipments: DataFrame, demand: DataFrame) -> DataFrame:
+    """Shares of delivered-after-shipped, partial orders, late deliveries, and the demand span in days.
+
+    The three tables are projected to one shape, stacked and aggregated once.
+    """
+    nd = F.lit(None).cast("double")
+    nt = F.lit(None).cast("date")
+    delivered = F.col("delivered_date").isNotNull()
+    s = shipments.select(
+        F.when(delivered, F.when(F.col("delivered_date") >= F.col("shipped_date"), 1.0).otherwise(0.0)).alias("_after"),
+        F.when(delivered, F.when(F.col("delivered_date") > F.col("promised_date"), 1.0).otherwise(0.0)).alias("_late"),
+        nd.alias("_partial"), nt.alias("_d"),
+    )
+    o = orders_staged.select(nd.alias("_after"), nd.alias("_late"),
+                             F.when(F.col("fulfillment_status") == "partial", 1.0).otherwise(0.0).alias("_partial"), nt.alias("_d"))
+    d = demand.select(nd.alias("_after"), nd.alias("_late"), nd.alias("_partial"), F.col("demand_date").alias("_d"))
+    return s.unionByName(o).unionByName(d).agg(
+        F.avg("_after").alias("delivered_after_ship_share"),
+        F.avg("_partial").alias("partial_order_share"),
+        F.avg("_late").alias("late_shipment_share"),
+        F.datediff(F.max("_d"), F.min("_d")).alias("demand_span_days"),
+    )
+
+
+def average_ranks(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
+    """Rank of ``value_col`` with tied values sharing their average rank (distributed)."""
+    from supplywise.functions.ranking import rank_within
+
+    ties = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_ties"))
+    ranked = rank_within(df, [], value_col, "_min_rank").join(ties, value_col)
+    return ranked.withColumn(out_col, F.col("_min_rank") + (F.col("_ties") - 1) / 2.0).drop("_min_rank", "_ties")
+
+
+def lead_time_variability_correlation(vendors: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """Spearman correlation across vendors of contract lead time and the spread of arrival offsets."""
+    offset = F.datediff("actual_arrival_date", "expected_arrival_date")
+    spread = (
+        purchase_orders.filter(F.col("actual_arrival_date").isNotNull())
+        .groupBy("vendor_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(offset).alias("offset_std"))
+        .filter(F.col("_n") >= 2)
+    )
+    rows = vendors.select("vendor_id", F.col("contract_lead_time_days").cast("double").alias("lead")).join(spread, "vendor_id")
+    ranked = average_ranks(average_ranks(rows, "lead", "_r_lead"), "offset_std", "_r_std")
+    sd_a, sd_b = F.stddev_samp("_r_lead"), F.stddev_samp("_r_std")
+    return ranked.agg(
+        F.count(F.lit(1)).alias("vendor_count"),
+        F.when((F.count(F.lit(1)) >= 2) & (sd_a > 0) & (sd_b > 0), F.covar_samp("_r_lead", "_r_std") / (sd_a * sd_b)).alias(
+            "spearman_rho"
+        ),
+    )
+
+
+def weekly_demand_swing(demand: DataFrame, skus: DataFrame) -> DataFrame:
+    """(max - min) / mean of the seven weekday means of daily totals, per seasonality flag."""
+    rows = demand.dropDuplicates(["demand_date", "sku_id", "warehouse_id"]).join(
+        skus.select("sku_id", "seasonality_flag"), "sku_id"
+    )
+    daily = rows.groupBy("seasonality_flag", "demand_date").agg(
+        F.sum(F.coalesce(F.col("units_demanded"), F.lit(0))).alias("total")
+    )
+    weekday = daily.groupBy("seasonality_flag", F.dayofweek("demand_date").alias("wd")).agg(F.avg("total").alias("m"))
+    return weekday.groupBy("seasonality_flag").agg(
+        ((F.max("m") - F.min("m")) / F.avg("m")).alias("swing")
+    )
+
+
+def holiday_demand_lift(demand: DataFrame, dates: list) -> DataFrame:
+    """Mean daily total on the listed dates present over the mean daily total of all dates."""
+    daily = demand.dropDuplicates(["demand_date", "sku_id", "warehouse_id"]).groupBy("demand_date").agg(
+        F.sum(F.coalesce(F.col("units_demanded"), F.lit(0))).alias("total")
+    )
+    is_holiday = F.col("demand_date").isin(*[F.lit(d) for d in dates])
+    return daily.agg(
+        F.count_if(is_holiday).cast("bigint").alias("holiday_days"),
+        (F.avg(F.when(is_holiday, F.col("total"))) / F.avg("total")).alias("lift"),
+    )

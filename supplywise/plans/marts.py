@@ -124,8 +124,14 @@ def stage_skus(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_demand_daily(spark: SparkSession, root: str, publish: bool = True) -> DataFrame:
     """Daily demand without re-delivered copies, published partitioned by date."""
-    staged = staging.stage_demand_daily(ErpTables(spark, root).demand)
-    return publish_table(staged, "stg_demand_daily", partition_by=["demand_date"]) if publish else staged
+    demand = ErpTables(spark, root).demand
+    if not publish:
+        return staging.stage_demand_daily(demand)
+    # Range-partitioning by date satisfies the de-duplication's clustering, so one
+    # shuffle both removes copies and gives each date to one or two writer tasks.
+    staged = staging.stage_demand_daily(demand.repartitionByRange("demand_date"))
+    written = publish_table(staged, "stg_demand_daily", partition_by=["demand_date"])
+    return written.select("demand_date", "sku_id", "warehouse_id", "units_demanded")
 
 
 def read_forecast_artifact(spark: SparkSession, root: str) -> DataFrame:
@@ -241,3 +247,10 @@ def build_marts(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF)
         one = published[name].select(F.lit(name).alias("mart_name"), F.count(F.lit(1)).alias("row_count"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def approx_active_skus_by_warehouse_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of SKUs with positive demand per warehouse and month."""
+    from supplywise.operators.activity import approx_active_skus_by_warehouse_month as approx
+
+    return approx(ErpTables(spark, root).demand)
