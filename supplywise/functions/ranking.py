@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from supplywise.session import ship_package
+from supplywise.session import checkpoint_root, ship_package
 
 _POS, _FIRST = "_rk_pos", "_rk_first"
 
@@ -128,7 +128,10 @@ def rank_within(
     ]
     schema = StructType(ordered.schema.fields + extra)
     value_cols = [key] if method == "min" else sort_names
-    local = ordered.mapInPandas(_local_positions(by, sort_names, value_cols), schema)
+    # The numbered rows feed both the per-slice totals and the final join; a
+    # reliable checkpoint computes them once and cuts the lineage.
+    checkpoint_root(spark)
+    local = ordered.mapInPandas(_local_positions(by, sort_names, value_cols), schema).checkpoint(eager=True)
     starts = [_start(i) for i in range(len(sort_names))]
     totals = local.groupBy(*by, *starts).agg((F.max(_POS) + 1).alias("_rk_count"))
     earlier = (
@@ -158,7 +161,8 @@ def exact_quantiles(df: DataFrame, by: list[str], value_col: str, probs: dict[st
     position are joined back.  NULL values are ignored.  Returns ``by``,
     one column per entry of ``probs`` and ``value_count``.
     """
-    values = df.filter(F.col(value_col).isNotNull()).select(*by, F.col(value_col).alias("_q_v"))
+    checkpoint_root(df.sparkSession)
+    values = df.filter(F.col(value_col).isNotNull()).select(*by, F.col(value_col).alias("_q_v")).checkpoint(eager=True)
     ranked = rank_within(values, list(by), "_q_v", "_q_pos", method="row")
     counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("value_count"))
     targets = counts.select(
