@@ -367,3 +367,28 @@ def otif_by_region(otif: DataFrame) -> DataFrame:
         .groupBy("region", "ship_month")
         .agg((F.sum("otif_count") / F.sum("shipment_count")).alias("otif_rate"))
     )
+
+
+# DuckDB statements over a published ``otif_monthly`` / ``warehouse_performance`` mart.
+OTIF_TREND_SQL = """
+SELECT ship_month, sum(otif_count) / sum(shipment_count) AS otif_rate
+FROM otif_monthly GROUP BY ship_month ORDER BY ship_month DESC LIMIT 12
+"""
+
+OTIF_BY_REGION_SQL = """
+SELECT region, ship_month, sum(otif_count) / sum(shipment_count) AS otif_rate
+FROM otif_monthly WHERE region IS NOT NULL GROUP BY ALL
+"""
+
+WAREHOUSE_TOTALS_SQL = """
+SELECT CAST(sum(shipment_count_90d) AS BIGINT) AS total_shipments, CAST(sum(units_shipped_90d) AS BIGINT) AS total_units,
+       avg(on_time_rate_90d) AS avg_on_time_rate, CAST(sum(backlog_units_30d) AS BIGINT) AS total_backlog_units
+FROM warehouse_performance
+"""
+
+WAREHOUSE_RANKINGS_SQL = """
+SELECT warehouse_id, warehouse_name, on_time_rate_90d, backlog_units_30d,
+       CAST(row_number() OVER (ORDER BY on_time_rate_90d DESC, warehouse_id) AS INTEGER) AS on_time_position,
+       CAST(row_number() OVER (ORDER BY backlog_units_30d DESC, warehouse_id) AS INTEGER) AS backlog_position
+FROM warehouse_performance
+"""

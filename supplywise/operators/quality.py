@@ -287,3 +287,61 @@ def holiday_demand_lift(demand: DataFrame, dates: list) -> DataFrame:
         F.count_if(is_holiday).cast("bigint").alias("holiday_days"),
         (F.avg(F.when(is_holiday, F.col("total"))) / F.avg("total")).alias("lift"),
     )
+
+
+# DuckDB statements over the raw tables stating what some checks return.
+WAREHOUSE_CAPACITY_BREACHES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM fact_inventory_snapshot),
+t AS (SELECT snapshot_date, warehouse_id, sum(on_hand_units) AS total_on_hand FROM s GROUP BY ALL)
+SELECT t.snapshot_date, t.warehouse_id, CAST(t.total_on_hand AS BIGINT) AS total_on_hand,
+       CAST(w.capacity_units AS BIGINT) AS capacity_units
+FROM t JOIN dim_warehouses w ON t.warehouse_id = w.warehouse_id
+WHERE t.total_on_hand > w.capacity_units
+"""
+
+HOLIDAY_DEMAND_LIFT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_demand_daily),
+t AS (SELECT demand_date, sum(COALESCE(units_demanded, 0)) AS total FROM d GROUP BY demand_date),
+h AS (SELECT * FROM t WHERE demand_date IN (DATE '2024-07-04', DATE '2024-11-29', DATE '2024-12-02',
+                                            DATE '2025-07-04', DATE '2025-11-28', DATE '2025-12-01'))
+SELECT CAST((SELECT count(*) FROM h) AS BIGINT) AS holiday_days,
+       (SELECT avg(total) FROM h) / (SELECT avg(total) FROM t) AS lift
+"""
+
+WEEKLY_DEMAND_SWING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_demand_daily),
+j AS (SELECT d.*, k.seasonality_flag FROM d JOIN dim_skus k ON d.sku_id = k.sku_id),
+t AS (SELECT seasonality_flag, demand_date, sum(COALESCE(units_demanded, 0)) AS total FROM j GROUP BY ALL),
+w AS (SELECT seasonality_flag, isodow(demand_date) AS wd, avg(total) AS m FROM t GROUP BY ALL)
+SELECT seasonality_flag, (max(m) - min(m)) / avg(m) AS swing FROM w GROUP BY seasonality_flag
+"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+WITH f AS (
+  SELECT 'fact_demand_daily' AS t, sku_id, warehouse_id FROM fact_demand_daily
+  UNION ALL SELECT 'fact_orders', sku_id, warehouse_id FROM fact_orders
+  UNION ALL SELECT 'fact_shipments', sku_id, warehouse_id FROM fact_shipments
+  UNION ALL SELECT 'fact_purchase_orders', sku_id, warehouse_id FROM fact_purchase_orders
+  UNION ALL SELECT 'fact_inventory_snapshot', sku_id, warehouse_id FROM fact_inventory_snapshot)
+SELECT t AS table_name, 'sku_id' AS column_name, sku_id AS value, CAST(count(*) AS BIGINT) AS row_count
+FROM f WHERE sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM dim_skus WHERE sku_id IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT t, 'warehouse_id', warehouse_id, CAST(count(*) AS BIGINT)
+FROM f WHERE warehouse_id IS NOT NULL
+  AND warehouse_id NOT IN (SELECT warehouse_id FROM dim_warehouses WHERE warehouse_id IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'fact_purchase_orders', 'vendor_id', vendor_id, CAST(count(*) AS BIGINT)
+FROM fact_purchase_orders WHERE vendor_id IS NOT NULL
+  AND vendor_id NOT IN (SELECT vendor_id FROM dim_vendors WHERE vendor_id IS NOT NULL) GROUP BY ALL
+"""
+
+FULFILMENT_PROFILE_SQL = """
+SELECT
+  (SELECT avg(CASE WHEN delivered_date >= shipped_date THEN 1.0 ELSE 0.0 END) FROM fact_shipments
+   WHERE delivered_date IS NOT NULL) AS delivered_after_ship_share,
+  (SELECT avg(CASE WHEN units_fulfilled <> 0 AND units_fulfilled < units_ordered THEN 1.0 ELSE 0.0 END)
+   FROM fact_orders) AS partial_order_share,
+  (SELECT avg(CASE WHEN delivered_date > promised_date THEN 1.0 ELSE 0.0 END) FROM fact_shipments
+   WHERE delivered_date IS NOT NULL) AS late_shipment_share,
+  CAST((SELECT max(demand_date) - min(demand_date) FROM fact_demand_daily) AS INTEGER) AS demand_span_days
+"""

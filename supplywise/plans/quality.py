@@ -61,9 +61,9 @@ def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         ops.value_violations(t.skus, "dim_skus", "abc_class", ops.ABC_CLASSES),
         ops.value_violations(t.service_levels, "service_level_targets", "abc_class", ops.ABC_CLASSES),
-        ops.value_violations(staging.stage_orders(t.orders), "stg_orders", "fulfillment_status", ops.FULFILLMENT_STATUSES),
+        ops.value_violations(staging.stage_orders(t.orders), "stage_orders", "fulfillment_status", ops.FULFILLMENT_STATUSES),
         ops.value_violations(
-            staging.stage_purchase_orders(t.purchase_orders), "stg_purchase_orders", "arrival_status", ops.ARRIVAL_STATUSES
+            staging.stage_purchase_orders(t.purchase_orders), "stage_purchase_orders", "arrival_status", ops.ARRIVAL_STATUSES
         ),
     ]
     return ops._stack(parts)
