@@ -3,7 +3,8 @@
 Both read a folder of Parquet files as a stream (files in arrival order, any
 batch sizes), keep their progress in a checkpoint under the shared checkpoint
 folder and write their result with ``foreachBatch`` so that a replayed batch
-overwrites, never doubles, what it wrote.
+overwrites, never doubles, what it wrote.  The result lives beside the
+checkpoint, so a restarted query that finds nothing new still returns it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from supplywise.operators import demand as demand_ops
 from supplywise.operators import fulfilment
 from supplywise.session import checkpoint_root
-from supplywise.sources.catalog import table_location
 from supplywise.sources.erp import ErpTables
 from supplywise.sources.schemas import RAW_SCHEMAS
 
@@ -78,7 +78,8 @@ def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger
     tables = ErpTables(spark, root)
     folder = shipments_folder or root
     stream = read_table_stream(spark, folder, "fact_shipments", max_files_per_trigger, file_glob)
-    out = table_location(spark, "streaming_otif_monthly")
+    state = _stream_dir(spark, "otif_monthly", f"{folder}|{file_glob}")
+    out = f"{state}/output"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _finish_otif(batch).write.mode("overwrite").parquet(out)
@@ -86,7 +87,7 @@ def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger
     query = (
         otif_monthly_stream(stream, tables)
         .writeStream.outputMode("complete")
-        .option("checkpointLocation", _stream_dir(spark, "otif_monthly", f"{folder}|{file_glob}") + "/checkpoint")
+        .option("checkpointLocation", f"{state}/checkpoint")
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -108,7 +109,7 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
     folder = demand_folder or root
     state = _stream_dir(spark, "demand_history", f"{folder}|{file_glob}")
     ledger = f"{state}/ledger"
-    out = table_location(spark, "streaming_demand_history")
+    out = f"{state}/output"
     stream = read_table_stream(spark, folder, "fact_demand_daily", max_files_per_trigger, file_glob)
 
     def write(batch: DataFrame, batch_id: int) -> None:
