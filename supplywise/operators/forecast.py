@@ -220,3 +220,15 @@ def batch_record(log: DataFrame, run_id: str, run_at: dt.datetime, top_n: int |
         "skipped_count",
         "failed_count",
     )
+
+
+# DuckDB statement of ``select_forecast_series`` with the default top 50.
+SELECT_FORECAST_SERIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_demand_daily),
+a AS (SELECT max(demand_date) AS a FROM fact_demand_daily),
+r AS (SELECT sku_id, warehouse_id, CAST(COALESCE(sum(units_demanded), 0) AS BIGINT) AS recent_units
+      FROM d, a WHERE demand_date >= a.a - 90 GROUP BY sku_id, warehouse_id)
+SELECT sku_id, warehouse_id, recent_units,
+       CAST(row_number() OVER (ORDER BY recent_units DESC, sku_id, warehouse_id) AS INTEGER) AS series_rank
+FROM r ORDER BY series_rank LIMIT 50
+"""

@@ -184,3 +184,19 @@ def _history_sql() -> str:
 
 
 INVENTORY_HEALTH_SQL = _inventory_health_sql(INVENTORY_POSITION_SQL, _history_sql())
+
+INVENTORY_TURNOVER_SQL = f"""
+WITH hm AS ({INVENTORY_HEALTH_SQL}), h AS ({_history_sql()}),
+a AS (SELECT max(demand_date) AS a FROM fact_demand_daily),
+s AS (SELECT sku_id, warehouse_id, avg(on_hand_units) AS avg_on_hand
+      FROM (SELECT DISTINCT * FROM fact_inventory_snapshot), a WHERE snapshot_date > a.a - 365 GROUP BY ALL)
+SELECT hm.sku_id, hm.warehouse_id, hm.on_hand_units, CAST(COALESCE(h.units_365d, 0) AS BIGINT) AS units_365d,
+       s.avg_on_hand,
+       CASE WHEN s.avg_on_hand > 0 THEN COALESCE(h.units_365d, 0) / s.avg_on_hand END AS turnover,
+       hm.days_of_supply_30d,
+       COALESCE(CASE WHEN s.avg_on_hand > 0 THEN COALESCE(h.units_365d, 0) / s.avg_on_hand END < 2
+                AND hm.days_of_supply_30d > 180, false) AS is_excess
+FROM hm
+LEFT JOIN h ON hm.sku_id = h.sku_id AND hm.warehouse_id = h.warehouse_id
+LEFT JOIN s ON hm.sku_id = s.sku_id AND hm.warehouse_id = s.warehouse_id
+"""

@@ -345,3 +345,64 @@ SELECT
    WHERE delivered_date IS NOT NULL) AS late_shipment_share,
   CAST((SELECT max(demand_date) - min(demand_date) FROM fact_demand_daily) AS INTEGER) AS demand_span_days
 """
+
+INVENTORY_INTEGRITY_VIOLATIONS_SQL = """
+SELECT * FROM fact_inventory_snapshot
+WHERE on_hand_units < 0 OR reserved_units < 0 OR reserved_units > on_hand_units
+"""
+
+PO_DATE_VIOLATIONS_SQL = """
+SELECT * FROM fact_purchase_orders WHERE expected_arrival_date <= po_date
+"""
+
+UNIQUE_KEY_VIOLATIONS_SQL = """
+SELECT 'dim_skus' AS table_name, sku_id AS key_value, CAST(count(*) AS BIGINT) AS occurrences
+FROM dim_skus WHERE sku_id IS NOT NULL GROUP BY sku_id HAVING count(*) > 1
+UNION ALL SELECT 'stockout_cost_overrides', sku_id, count(*) FROM stockout_cost_overrides
+  WHERE sku_id IS NOT NULL GROUP BY sku_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_vendors', vendor_id, count(*) FROM dim_vendors
+  WHERE vendor_id IS NOT NULL GROUP BY vendor_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_warehouses', warehouse_id, count(*) FROM dim_warehouses
+  WHERE warehouse_id IS NOT NULL GROUP BY warehouse_id HAVING count(*) > 1
+UNION ALL SELECT 'fact_orders', order_id, count(*) FROM fact_orders
+  WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL SELECT 'fact_shipments', shipment_id, count(*) FROM fact_shipments
+  WHERE shipment_id IS NOT NULL GROUP BY shipment_id HAVING count(*) > 1
+UNION ALL SELECT 'fact_purchase_orders', po_id, count(*) FROM fact_purchase_orders
+  WHERE po_id IS NOT NULL GROUP BY po_id HAVING count(*) > 1
+UNION ALL SELECT 'service_level_targets', abc_class, count(*) FROM service_level_targets
+  WHERE abc_class IS NOT NULL GROUP BY abc_class HAVING count(*) > 1
+UNION ALL SELECT 'fact_demand_daily', CAST(demand_date AS VARCHAR) || '|' || sku_id || '|' || warehouse_id, count(*)
+  FROM fact_demand_daily WHERE demand_date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL
+  GROUP BY demand_date, sku_id, warehouse_id HAVING count(*) > 1
+UNION ALL SELECT 'fact_inventory_snapshot', CAST(snapshot_date AS VARCHAR) || '|' || sku_id || '|' || warehouse_id, count(*)
+  FROM fact_inventory_snapshot WHERE snapshot_date IS NOT NULL AND sku_id IS NOT NULL AND warehouse_id IS NOT NULL
+  GROUP BY snapshot_date, sku_id, warehouse_id HAVING count(*) > 1
+"""
+
+ROW_RULE_VIOLATIONS_SQL = """
+SELECT 'demand_units_non_negative' AS rule_name, 'fact_demand_daily' AS table_name,
+       CAST(count(*) FILTER (WHERE units_demanded < 0) AS BIGINT) AS violation_count,
+       CAST(count(*) AS BIGINT) AS rows_checked FROM fact_demand_daily
+UNION ALL SELECT 'order_units_positive', 'fact_orders', count(*) FILTER (WHERE units_ordered <= 0), count(*) FROM fact_orders
+UNION ALL SELECT 'fulfilled_within_ordered', 'fact_orders',
+  count(*) FILTER (WHERE units_fulfilled < 0 OR units_fulfilled > units_ordered), count(*) FROM fact_orders
+UNION ALL SELECT 'shipped_units_non_negative', 'fact_shipments', count(*) FILTER (WHERE units_shipped < 0), count(*)
+  FROM fact_shipments
+UNION ALL SELECT 'delivered_after_shipped', 'fact_shipments', count(*) FILTER (WHERE delivered_date < shipped_date), count(*)
+  FROM fact_shipments
+UNION ALL SELECT 'available_matches', 'fact_inventory_snapshot', 0, count(*) FROM fact_inventory_snapshot
+"""
+
+
+def null_counts_sql(columns: dict[str, list[str]]) -> str:
+    """The DuckDB statement of ``null_counts`` for the given tables and columns."""
+    parts = []
+    for table, cols in columns.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count, "
+                f"CAST(count(*) AS BIGINT) AS row_count FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)

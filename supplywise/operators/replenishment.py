@@ -320,3 +320,52 @@ def newsvendor_reorder_point(inputs: DataFrame) -> DataFrame:
     rows = rows.withColumn("_rn", F.when(hl >= p, F.col("_low")).otherwise(interior))
     rows = _with_costs(rows, "_rn", "nv")
     return rows.select(*PAIR, F.col("_rn").alias("reorder_point"), F.col("nv_total").alias("expected_total_cost"))
+
+
+def _reorder_sql() -> str:
+    from supplywise.operators.demand import SKU_DEMAND_HISTORY_SQL
+    from supplywise.operators.inventory import INVENTORY_POSITION_SQL
+
+    return f"""
+WITH pos AS ({INVENTORY_POSITION_SQL}), h AS ({SKU_DEMAND_HISTORY_SQL}),
+f AS (SELECT * FROM fact_demand_forecast WHERE sku_id <> '__placeholder__'),
+fa AS (SELECT max(forecast_date) AS a FROM f),
+fs AS (SELECT sku_id, warehouse_id, sum(yhat) AS u FROM f, fa WHERE forecast_date > fa.a - 30 GROUP BY ALL),
+r AS (
+  SELECT pos.sku_id, pos.warehouse_id, k.sku_name, k.category, k.abc_class, k.unit_cost, k.primary_vendor_id,
+         v.contract_lead_time_days, v.lead_time_variance_days, t.target_service_level, pos.inventory_position,
+         pos.on_hand_units,
+         COALESCE(h.avg_daily_demand_30d, 0) AS d, COALESCE(h.units_std_90d, 0) AS s,
+         COALESCE(fs.u, 0) AS forecast_units_30d,
+         CAST(COALESCE(v.contract_lead_time_days, 14) AS DOUBLE) AS l
+  FROM pos
+  LEFT JOIN h ON pos.sku_id = h.sku_id AND pos.warehouse_id = h.warehouse_id
+  LEFT JOIN dim_skus k ON pos.sku_id = k.sku_id
+  LEFT JOIN dim_vendors v ON k.primary_vendor_id = v.vendor_id
+  LEFT JOIN service_level_targets t ON k.abc_class = t.abc_class
+  LEFT JOIN fs ON pos.sku_id = fs.sku_id AND pos.warehouse_id = fs.warehouse_id)
+"""
+
+
+REORDER_RECOMMENDATIONS_SQL = _reorder_sql() + """
+SELECT sku_id, warehouse_id, sku_name, category, abc_class, unit_cost, primary_vendor_id, contract_lead_time_days,
+       lead_time_variance_days, target_service_level, inventory_position, d AS avg_daily_demand_30d,
+       s AS units_std_90d, forecast_units_30d, 1.65 * sqrt(l) * s AS safety_stock_baseline,
+       d * l + 1.65 * sqrt(l) * s AS reorder_point_baseline,
+       COALESCE(inventory_position < d * l + 1.65 * sqrt(l) * s, false) AS needs_reorder
+FROM r
+"""
+
+OPTIMIZATION_INPUTS_SQL = _reorder_sql() + """
+SELECT r.sku_id, r.warehouse_id, r.inventory_position, r.d AS avg_daily_demand, r.s AS std_daily_demand,
+       r.l AS lead_time_days,
+       0.0008 * COALESCE(CASE WHEN r.on_hand_units <> 0 THEN (r.on_hand_units * r.unit_cost) / r.on_hand_units END,
+                         r.unit_cost) AS holding_cost_per_unit_per_day,
+       COALESCE(o.stockout_penalty_per_unit, t.stockout_penalty_per_unit, 5.0) AS stockout_penalty_per_unit,
+       COALESCE(r.target_service_level, 0.95) AS target_service_level,
+       CAST(COALESCE(w.capacity_units, 100000) AS BIGINT) AS capacity_units
+FROM r
+LEFT JOIN service_level_targets t ON r.abc_class = t.abc_class
+LEFT JOIN stockout_cost_overrides o ON r.sku_id = o.sku_id
+LEFT JOIN dim_warehouses w ON r.warehouse_id = w.warehouse_id
+"""

@@ -145,3 +145,48 @@ def stage_demand_forecast(forecast: DataFrame) -> DataFrame:
         F.col("yhat_upper").alias("forecast_units_upper"),
         "model_run_id",
     )
+
+
+# DuckDB statements over the raw tables stating what the staging queries return.
+STAGE_ORDERS_SQL = """
+SELECT order_id, order_date AS order_at, CAST(order_date AS DATE) AS order_date, sku_id, warehouse_id,
+       customer_segment, CAST(units_ordered AS INTEGER) AS units_ordered,
+       CAST(units_fulfilled AS INTEGER) AS units_fulfilled,
+       CASE WHEN units_fulfilled = 0 THEN 'unfilled' WHEN units_fulfilled < units_ordered THEN 'partial'
+            ELSE 'complete' END AS fulfillment_status
+FROM fact_orders
+"""
+
+STAGE_PURCHASE_ORDERS_SQL = """
+SELECT po_id, po_date, vendor_id, sku_id, warehouse_id, CAST(units_ordered AS INTEGER) AS units_ordered,
+       expected_arrival_date, actual_arrival_date,
+       CAST(actual_arrival_date - expected_arrival_date AS INTEGER) AS arrival_offset_days,
+       CASE WHEN actual_arrival_date <= expected_arrival_date THEN 'on_time' ELSE 'late' END AS arrival_status,
+       unit_cost_at_po
+FROM fact_purchase_orders
+"""
+
+STAGE_INVENTORY_SNAPSHOT_SQL = """
+SELECT snapshot_date, sku_id, warehouse_id, CAST(on_hand_units AS INTEGER) AS on_hand_units,
+       CAST(reserved_units AS INTEGER) AS reserved_units, CAST(in_transit_units AS INTEGER) AS in_transit_units,
+       CAST(on_hand_units - reserved_units AS INTEGER) AS available_units
+FROM fact_inventory_snapshot
+"""
+
+STAGE_SKUS_SQL = """
+SELECT sku_id, sku_name, category, subcategory, unit_cost, selling_price, storage_cost_per_unit_per_day,
+       CAST(shelf_life_days AS INTEGER) AS shelf_life_days, seasonality_flag AS is_seasonal, abc_class,
+       primary_vendor_id
+FROM dim_skus
+"""
+
+STAGE_DEMAND_DAILY_SQL = """
+SELECT DISTINCT demand_date, sku_id, warehouse_id, CAST(units_demanded AS INTEGER) AS units_demanded
+FROM fact_demand_daily
+"""
+
+READ_FORECAST_ARTIFACT_SQL = """
+SELECT forecast_date, sku_id, warehouse_id, yhat AS forecast_units, yhat_lower AS forecast_units_lower,
+       yhat_upper AS forecast_units_upper, model_run_id
+FROM fact_demand_forecast WHERE sku_id <> '__placeholder__'
+"""
