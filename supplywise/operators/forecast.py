@@ -43,6 +43,12 @@ FIT_SCHEMA = StructType(
     ]
 )
 
+# What the Python workers exchange: days as integers since 1970-01-01, which
+# convert to and from NumPy without per-row Python objects.
+_WORKER_SCHEMA = StructType(
+    [f if f.name != "ds" else StructField("day", LongType()) for f in FIT_SCHEMA.fields]
+)
+
 
 def new_run_id() -> str:
     """A run id of 12 lower-case hex digits."""
@@ -74,41 +80,50 @@ def _fit_function(horizon_days: int, holdout_days: int, cutoff: dt.date, holiday
     hol = {name: np.array(dates, dtype="datetime64[D]") for name, dates in holidays.items()}
     future = np.arange(1, horizon_days + 1).astype("timedelta64[D]") + np.datetime64(cutoff, "D")
     min_rows = holdout_days + MIN_TRAINING_ROWS
+    columns = [f.name for f in _WORKER_SCHEMA]
+    epoch = np.datetime64("1970-01-01", "D")
+
+    def frame(sku, wh, kinds, days, yhat, lower, upper, actual, status, n) -> pd.DataFrame:
+        m = len(kinds)
+        text = np.empty((4, m), dtype=object)
+        text[0], text[1], text[2], text[3] = sku, wh, kinds, status
+        return pd.DataFrame(
+            {"sku_id": text[0], "warehouse_id": text[1], "kind": text[2], "day": days, "yhat": yhat,
+             "yhat_lower": lower, "yhat_upper": upper, "actual": actual, "status": text[3],
+             "history_rows": np.full(m, n, dtype=np.int64)},
+            columns=columns,
+            copy=False,
+        )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        sku, wh = pdf["sku_id"].iloc[0], pdf["warehouse_id"].iloc[0]
-        pdf = pdf.sort_values("ds")
+        sku, wh = pdf["sku_id"].iat[0], pdf["warehouse_id"].iat[0]
         n = len(pdf)
-
-        def status(value: str) -> pd.DataFrame:
-            return pd.DataFrame(
-                {"sku_id": [sku], "warehouse_id": [wh], "kind": ["status"], "ds": [None], "yhat": [None],
-                 "yhat_lower": [None], "yhat_upper": [None], "actual": [None], "status": [value],
-                 "history_rows": [n]}
-            )
-
+        nan = np.array([np.nan])
+        zero = np.array([0], dtype=np.int64)
         if n < min_rows:
-            return status("skipped")
-        ds = pdf["ds"].to_numpy(dtype="datetime64[D]")
-        y = pdf["y"].to_numpy(dtype=float)
-        seasonal = bool(pdf["is_seasonal"].iloc[0])
+            return frame(sku, wh, ["status"], zero, nan, nan, nan, nan, "skipped", n)
+        day = pdf["day"].to_numpy(dtype=np.int64)
+        order = np.argsort(day, kind="stable")
+        ds = (day[order]).astype("datetime64[D]")
+        y = pdf["y"].to_numpy(dtype=float)[order]
+        seasonal = bool(pdf["is_seasonal"].iat[0])
         try:
             model = SeriesModel(settings, multiplicative=seasonal, yearly=seasonal, holidays=hol)
             model.fit(ds[:-holdout_days], y[:-holdout_days])
-            hold_pred = model.predict(ds[-holdout_days:])
-            fut_pred = model.predict(future)
+            hold = model.predict(ds[-holdout_days:])
+            fut = model.predict(future)
         except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-            return status("failed")
-        hold = pd.DataFrame({"kind": "holdout", "ds": ds[-holdout_days:], "actual": y[-holdout_days:]})
-        fut = pd.DataFrame({"kind": "forecast", "ds": future, "actual": np.nan})
-        out = pd.concat([hold, fut], ignore_index=True)
-        out["yhat"] = np.concatenate([hold_pred[0], fut_pred[0]])
-        out["yhat_lower"] = np.concatenate([hold_pred[1], fut_pred[1]])
-        out["yhat_upper"] = np.concatenate([hold_pred[2], fut_pred[2]])
-        out["sku_id"], out["warehouse_id"], out["status"], out["history_rows"] = sku, wh, "ok", n
-        out["ds"] = pd.to_datetime(out["ds"]).dt.date
-        out.loc[len(out)] = {"sku_id": sku, "warehouse_id": wh, "kind": "status", "status": "ok", "history_rows": n}
-        return out[[f.name for f in FIT_SCHEMA]]
+            return frame(sku, wh, ["status"], zero, nan, nan, nan, nan, "failed", n)
+        kinds = ["holdout"] * holdout_days + ["forecast"] * horizon_days + ["status"]
+        days = np.concatenate([day[order][-holdout_days:], (future - epoch).astype(np.int64), zero])
+        actual = np.concatenate([y[-holdout_days:], np.full(horizon_days, np.nan), nan])
+        return frame(
+            sku, wh, kinds, days,
+            np.concatenate([hold[0], fut[0], nan]),
+            np.concatenate([hold[1], fut[1], nan]),
+            np.concatenate([hold[2], fut[2], nan]),
+            actual, "ok", n,
+        )
 
     return fit
 
@@ -141,6 +156,7 @@ def fit_series(
         .select(
             *PAIR,
             F.col("demand_date").alias("ds"),
+            F.unix_date("demand_date").cast("bigint").alias("day"),
             F.col("units_demanded").cast("double").alias("y"),
             F.coalesce(F.col("is_seasonal"), F.lit(False)).alias("is_seasonal"),
         )
@@ -149,7 +165,17 @@ def fit_series(
         first = scalar(history, F.min("ds")) or cutoff
         holidays = us_federal_holidays(range(first.year, cutoff.year + 2))
     fn = _fit_function(horizon_days, holdout_days, cutoff, holidays, settings or ModelSettings())
-    fits = history.groupBy(*PAIR).applyInPandas(fn, FIT_SCHEMA)
+    # Fitting is CPU-bound: an explicit partition count keeps AQE from merging the
+    # stage into a few long tasks by byte size.
+    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    worker_input = history.select(*PAIR, "day", "y", "is_seasonal").repartition(tasks, *PAIR)
+    fitted = worker_input.groupBy(*PAIR).applyInPandas(fn, _WORKER_SCHEMA)
+    fits = fitted.select(
+        *PAIR,
+        "kind",
+        F.when(F.col("kind") != "status", F.date_from_unix_date(F.col("day").cast("int"))).alias("ds"),
+        *[F.col(c) for c in ("yhat", "yhat_lower", "yhat_upper", "actual", "status", "history_rows")],
+    )
     return fits.checkpoint(eager=True)
 
 

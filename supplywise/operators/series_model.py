@@ -152,10 +152,13 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 
 def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """argmin ||y - x w||^2 + sum penalty_j w_j^2, solved as an augmented least-squares problem."""
-    aug_x = np.vstack([x, np.diag(np.sqrt(np.maximum(penalty, 0.0)))])
-    aug_y = np.concatenate([y, np.zeros(x.shape[1])])
-    return np.linalg.lstsq(aug_x, aug_y, rcond=None)[0]
+    """argmin ||y - x w||^2 + sum penalty_j w_j^2, from the regularised normal equations."""
+    gram = x.T @ x
+    gram[np.diag_indices_from(gram)] += np.maximum(penalty, 0.0) + 1e-10
+    try:
+        return np.linalg.solve(gram, x.T @ y)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(gram, x.T @ y, rcond=None)[0]
 
 
 # Holidays ------------------------------------------------------------------
