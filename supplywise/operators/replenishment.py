@@ -24,6 +24,15 @@ HOLDING_RATE_PER_DAY = 0.0008
 TEXTBOOK_SERVICE_LEVEL = 0.99
 GRID_POINTS = 25
 SIGMA_FLOOR = 1e-9
+INPUT_COLUMNS = (
+    "avg_daily_demand",
+    "std_daily_demand",
+    "lead_time_days",
+    "holding_cost_per_unit_per_day",
+    "stockout_penalty_per_unit",
+    "target_service_level",
+    "capacity_units",
+)
 
 
 def forecast_units_30d(forecast: DataFrame) -> DataFrame:
@@ -167,6 +176,7 @@ def optimization_inputs(
     service_levels: DataFrame,
     overrides: DataFrame,
     default_lead_time: int = DEFAULT_LEAD_TIME_DAYS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per stock row: d, sigma, L, holding cost, stockout penalty, service target, capacity.
 
@@ -195,6 +205,7 @@ def optimization_inputs(
         ),
         F.coalesce(F.col("target_service_level"), F.lit(DEFAULT_SERVICE_LEVEL)).alias("target_service_level"),
         F.coalesce(F.col("capacity_units"), F.lit(DEFAULT_CAPACITY)).cast("bigint").alias("capacity_units"),
+        *carry,
     )
 
 
@@ -224,19 +235,13 @@ def _with_costs(df: DataFrame, r: str, prefix: str) -> DataFrame:
     return staged.withColumn(f"{prefix}_total", F.col(f"{prefix}_holding") + F.col(f"{prefix}_stockout")).drop(z)
 
 
-def expected_costs_at_baseline(inputs: DataFrame, recs: DataFrame) -> DataFrame:
+def expected_costs_at_baseline(inputs: DataFrame) -> DataFrame:
     """Expected holding, stockout and total cost per lead-time window at the baseline reorder point.
 
-    ``inputs`` and ``recs`` are matched on the pair and the inventory position.
+    ``inputs`` are optimizer inputs that carry ``reorder_point_baseline``
+    from the same stock row.
     """
-    r = recs.select(*PAIR, "inventory_position", F.col("reorder_point_baseline").alias("reorder_point"))
-    keys = PAIR + ["inventory_position"]
-    cond = None
-    rr = r.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "reorder_point")
-    for k in keys:
-        c = inputs[k].eqNullSafe(rr[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    rows = inputs.join(rr, cond, "left").drop(*[f"_r_{k}" for k in keys]).dropDuplicates(keys + ["reorder_point"])
+    rows = inputs.withColumnRenamed("reorder_point_baseline", "reorder_point")
     costs = _with_costs(_lead_time_demand(rows), "reorder_point", "c")
     return costs.select(
         *PAIR,
@@ -252,7 +257,9 @@ def _optimizable(inputs: DataFrame) -> DataFrame:
     """Rows the optimizer accepts, with mu, sigma_L and the service floor and ceiling."""
     d, sigma, lead = F.col("avg_daily_demand"), F.col("std_daily_demand"), F.col("lead_time_days")
     ok = (d > 0) & (sigma >= 0) & (lead >= 0) & _valid_level(F.col("target_service_level"))
-    rows = _lead_time_demand(inputs.filter(ok).drop("inventory_position").dropDuplicates())
+    rows = _lead_time_demand(
+        inputs.filter(ok).select(*PAIR, *[c for c in INPUT_COLUMNS if c not in PAIR]).dropDuplicates()
+    )
     rows = normal.with_ppf(rows, "target_service_level", "_zt")
     rows = rows.withColumn("_low", F.col("_mu") + F.col("_zt") * F.col("_sl"))
     return rows.withColumn("_high", F.greatest(F.col("_low") + 1.0, F.col("capacity_units") / 2.0))

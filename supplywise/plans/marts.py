@@ -88,12 +88,19 @@ class Marts:
     def recs(self) -> DataFrame:
         return self.reorder()
 
-    @cached_property
-    def optimization_inputs(self) -> DataFrame:
+    def inputs(self, carry: tuple[str, ...] = ()) -> DataFrame:
         return replenishment.optimization_inputs(
-            self.reorder(carry=("on_hand_units",)), self.t.warehouses, self.t.service_levels, self.t.stockout_overrides
+            self.reorder(carry=("on_hand_units",)),
+            self.t.warehouses,
+            self.t.service_levels,
+            self.t.stockout_overrides,
+            carry=carry,
         )
 
+    @cached_property
+    def optimization_inputs(self) -> DataFrame:
+        return self.inputs()
+
 
 def _marts(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> Marts:
     return Marts(ErpTables(spark, root), as_of)

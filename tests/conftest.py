@@ -1,4 +1,4 @@
-"""Shared fixtures: one local SparkSession, the test-data folders and a DuckDB oracle."""
+"""Shared fixtures: one local SparkSession, the test-data folders and DuckDB cross-checks."""
 
 from __future__ import annotations
 
