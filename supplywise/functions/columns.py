@@ -88,3 +88,12 @@ def scalar(df: DataFrame, expr: Column):
     a joined anchor never does.  Only one value crosses to the driver.
     """
     return df.select(expr.alias("v")).first()["v"]
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal that does not depend on any time zone setting.
+
+    ``F.lit(datetime)`` yields a zoned timestamp interpreted in the Python
+    process's zone; going through text keeps wall-clock times exact.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from supplywise.functions.columns import ntz_literal
+
 PAIR = ["sku_id", "warehouse_id"]
 STOCK_KEY = PAIR + ["on_hand_units", "reserved_units", "in_transit_units"]
 IMMINENT_RISK = 0.85
@@ -71,7 +73,7 @@ def append_alert_log(summary: DataFrame, log_path: str, run_time: dt.datetime) -
     """Append ``[run time] summary`` to the alert log (a Parquet table of lines)."""
     stamp = run_time.strftime("%Y-%m-%d %H:%M:%S")
     line = summary.select(
-        F.lit(run_time).cast("timestamp_ntz").alias("logged_at"),
+        ntz_literal(run_time).alias("logged_at"),
         F.concat(F.lit(f"[{stamp}] "), F.col("summary")).alias("line"),
     )
     line.write.mode("append").parquet(log_path)

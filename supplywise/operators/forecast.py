@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from supplywise.functions import metrics
-from supplywise.functions.columns import scalar
+from supplywise.functions.columns import ntz_literal, scalar
 from supplywise.functions.ranking import rank_within
 from supplywise.operators.series_model import ModelSettings, SeriesModel, us_federal_holidays
 from supplywise.session import checkpoint_root, ship_package
@@ -237,7 +237,7 @@ def batch_record(log: DataFrame, run_id: str, run_at: dt.datetime, top_n: int |
         F.count_if(F.col("status") == "failed").alias("failed_count"),
     ).select(
         F.lit(run_id).alias("model_run_id"),
-        F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        ntz_literal(run_at).alias("run_at"),
         F.lit(cutoff).alias("cutoff"),
         F.lit(horizon_days).alias("horizon_days"),
         F.lit(holdout_days).alias("holdout_days"),

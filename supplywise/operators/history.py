@@ -19,6 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplywise.functions.columns import ntz_literal
+
 VENDOR_TRACKED = ["contract_lead_time_days", "lead_time_variance_days", "payment_terms_days", "defect_rate"]
 VENDOR_CARRIED = ["vendor_name", "country", "contract_start_date"]
 SKU_TRACKED = ["unit_cost", "selling_price", "storage_cost_per_unit_per_day"]
@@ -80,7 +82,7 @@ def apply_run(
     cols = [key] + carried + tracked
     src = source.select(*cols).dropDuplicates()
     check_run_keys(src, key)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ntz_literal(run_ts)
     closed = history.filter(F.col("valid_to").isNotNull())
     open_ = history.filter(F.col("valid_to").isNull())
     o = open_.select(*[F.col(c).alias(f"_o_{c}") for c in cols + ["valid_from"]])

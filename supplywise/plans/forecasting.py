@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplywise.functions.columns import ntz_literal
 from supplywise.operators import accuracy
 from supplywise.operators import forecast as ops
 from supplywise.sources.artifacts import write_artifact
@@ -128,7 +129,7 @@ def degraded_models(spark: SparkSession, root: str, days: int = 7, threshold: fl
     """
     run = run_forecast(ErpTables(spark, root), None)
     record_run(spark, run)
-    recent = run.batch.filter(F.col("run_at") >= F.lit(dt.datetime.now() - dt.timedelta(days=days))).select(
+    recent = run.batch.filter(F.col("run_at") >= ntz_literal(dt.datetime.now() - dt.timedelta(days=days))).select(
         "model_run_id"
     )
     return degraded_series(run.log.join(recent, "model_run_id", "left_semi"), threshold)
