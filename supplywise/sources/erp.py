@@ -74,7 +74,10 @@ class ErpTables:
 
     @cached_property
     def forecast(self) -> DataFrame:
-        return self.table("fact_demand_forecast")
+        """The saved forecast; absent means no forecast yet, read as an empty table."""
+        from supplywise.sources.artifacts import read_artifact
+
+        return read_artifact(self.spark, table_path(self.root, "fact_demand_forecast"), RAW_SCHEMAS["fact_demand_forecast"])
 
     @cached_property
     def service_levels(self) -> DataFrame:
