@@ -200,3 +200,39 @@ FROM hm
 LEFT JOIN h ON hm.sku_id = h.sku_id AND hm.warehouse_id = h.warehouse_id
 LEFT JOIN s ON hm.sku_id = s.sku_id AND hm.warehouse_id = s.warehouse_id
 """
+
+
+def stockout_weeks(snapshots: DataFrame, anchor: dt.date | None = None, days: int = 365) -> DataFrame:
+    """Per pair, stock counts of the last ``days`` days and how many showed no stock.
+
+    Copies of a count are counted once; a count of zero or less is a stock-out.
+    The anchor is the table's last snapshot date, applied as a literal so the
+    window reaches the scan.
+    """
+    from supplywise.functions.columns import scalar
+
+    a = anchor if anchor is not None else scalar(snapshots, F.max("snapshot_date"))
+    recent = snapshots.filter(F.col("snapshot_date") > F.date_sub(F.lit(a), days)).dropDuplicates()
+    out = recent.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("counts"),
+        F.count_if(F.col("on_hand_units") <= 0).alias("stockout_counts"),
+        F.max(F.when(F.col("on_hand_units") <= 0, F.col("snapshot_date"))).alias("last_stockout_date"),
+    )
+    return out.select(
+        *PAIR,
+        F.col("counts").cast("bigint"),
+        F.col("stockout_counts").cast("bigint"),
+        (F.col("stockout_counts") / F.col("counts")).alias("stockout_share"),
+        "last_stockout_date",
+    )
+
+
+STOCKOUT_WEEKS_SQL = """
+WITH a AS (SELECT max(snapshot_date) AS a FROM fact_inventory_snapshot),
+s AS (SELECT DISTINCT f.* FROM fact_inventory_snapshot f, a WHERE f.snapshot_date > a.a - 365)
+SELECT sku_id, warehouse_id, CAST(count(*) AS BIGINT) AS counts,
+       CAST(count(*) FILTER (WHERE on_hand_units <= 0) AS BIGINT) AS stockout_counts,
+       count(*) FILTER (WHERE on_hand_units <= 0) / count(*) AS stockout_share,
+       max(CASE WHEN on_hand_units <= 0 THEN snapshot_date END) AS last_stockout_date
+FROM s GROUP BY sku_id, warehouse_id
+"""

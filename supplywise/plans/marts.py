@@ -261,3 +261,8 @@ def approx_active_skus_by_warehouse_month(spark: SparkSession, root: str) -> Dat
     from supplywise.operators.activity import approx_active_skus_by_warehouse_month as approx
 
     return approx(ErpTables(spark, root).demand)
+
+
+def stockout_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Per SKU and warehouse: stock counts of the last year, how many were stock-outs, and the last one."""
+    return inventory.stockout_weeks(ErpTables(spark, root).snapshots)

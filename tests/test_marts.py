@@ -30,3 +30,8 @@ def test_vendor_lead_times_and_scorecard(spark, sf001, odd_dir):
 def test_forecast_accuracy(spark, sf001, odd_dir):
     for root in (sf001, odd_dir):
         assert_same_rows(marts.forecast_accuracy(spark, root, publish=False), duck(root), accuracy.FORECAST_ACCURACY_SQL)
+
+
+def test_stockout_weeks(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same_rows(marts.stockout_weeks(spark, root), duck(root), inventory.STOCKOUT_WEEKS_SQL)
