@@ -30,14 +30,19 @@ def sku_demand_history(demand: DataFrame, anchor: dt.date | None = None) -> Data
     partial aggregate over the rest.  Both sides end up hash-partitioned by
     pair, so the final join adds no exchange.
     """
-    a = F.lit(anchor if anchor is not None else demand_anchor(demand))
+    a = anchor if anchor is not None else demand_anchor(demand)
     pairs = demand.select(*PAIR).distinct()
-    recent = demand.filter(F.col("demand_date") > F.date_sub(a, max(WINDOWS))).dropDuplicates(
-        ["demand_date", "sku_id", "warehouse_id"]
-    )
+    recent = demand.filter(F.col("demand_date") > F.date_sub(F.lit(a), max(WINDOWS)))
+    return summarize_demand(recent, pairs, a)
+
+
+def summarize_demand(recent: DataFrame, pairs: DataFrame, anchor: dt.date) -> DataFrame:
+    """The trailing summary from the rows of the last 365 days (copies allowed) and the set of pairs."""
+    a = F.lit(anchor)
+    rows = recent.dropDuplicates(["demand_date", "sku_id", "warehouse_id"])
     in_window = {n: F.col("demand_date") > F.date_sub(a, n) for n in WINDOWS}
     sums = [F.sum(F.when(in_window[n], F.col("units_demanded"))).alias(f"_u{n}") for n in WINDOWS]
-    agg = recent.groupBy(*PAIR).agg(
+    agg = rows.groupBy(*PAIR).agg(
         *sums, F.stddev_samp(F.when(in_window[90], F.col("units_demanded"))).alias("_sd90")
     )
     out = pairs.join(agg, PAIR, "left")

@@ -100,24 +100,40 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
                              demand_folder: str | None = None, file_glob: str | None = None) -> DataFrame:
     """Keep the trailing demand summary current while daily demand rows stream in.
 
-    Each micro-batch appends its rows to a ledger under its own batch id
-    (overwritten on replay, so nothing is counted twice), then the summary is
-    recomputed from the ledger: copies across batches are removed there, late
-    rows land on their own dates, and the anchor is the latest date seen.
-    Only the last 365 days of the ledger are aggregated per batch.
+    Each micro-batch writes, under its own batch id (overwritten on replay,
+    so nothing is counted twice): its de-duplicated rows partitioned by
+    month, its distinct pairs and its last date.  The summary is then
+    recomputed from the last 365 days of the ledger (month directories
+    outside the window are pruned), the union of the pair sets and the
+    latest date seen: copies across batches are removed there and late rows
+    land on their own dates.  A batch costs the window, not the history.
     """
     folder = demand_folder or root
     state = _stream_dir(spark, "demand_history", f"{folder}|{file_glob}")
-    ledger = f"{state}/ledger"
-    out = f"{state}/output"
+    ledger, pairs_dir, marks, out = (f"{state}/{part}" for part in ("ledger", "pairs", "marks", "output"))
     stream = read_table_stream(spark, folder, "fact_demand_daily", max_files_per_trigger, file_glob)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["demand_date", "sku_id", "warehouse_id"]).write.mode("overwrite").parquet(
-            f"{ledger}/batch_id={batch_id}"
+        session = batch.sparkSession
+        rows = batch.dropDuplicates(["demand_date", "sku_id", "warehouse_id"])
+        rows.withColumn("demand_month", F.trunc("demand_date", "month")).write.mode("overwrite").partitionBy(
+            "demand_month"
+        ).parquet(f"{ledger}/batch_id={batch_id}")
+        batch.select("sku_id", "warehouse_id").distinct().write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
+        batch.agg(F.max("demand_date").alias("last_date")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
+
+        anchor = session.read.parquet(marks).agg(F.max("last_date")).first()[0]
+        if anchor is None:
+            return
+        since = F.date_sub(F.lit(anchor), max(demand_ops.WINDOWS))
+        window = (
+            session.read.parquet(ledger)
+            .filter(F.col("demand_month") >= F.trunc(since, "month"))
+            .filter(F.col("demand_date") > since)
+            .select(*[f.name for f in RAW_SCHEMAS["fact_demand_daily"]])
         )
-        rows = batch.sparkSession.read.schema(RAW_SCHEMAS["fact_demand_daily"]).parquet(f"{ledger}/batch_id=*")
-        demand_ops.sku_demand_history(rows).write.mode("overwrite").parquet(out)
+        pairs = session.read.parquet(pairs_dir).select("sku_id", "warehouse_id").distinct()
+        demand_ops.summarize_demand(window, pairs, anchor).write.mode("overwrite").parquet(out)
 
     query = (
         stream.writeStream.option("checkpointLocation", f"{state}/checkpoint")
