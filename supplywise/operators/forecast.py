@@ -162,7 +162,7 @@ def fit_series(
         )
     )
     if holidays is None:
-        first = scalar(history, F.min("ds")) or cutoff
+        first = scalar(demand, F.min("demand_date")) or cutoff
         holidays = us_federal_holidays(range(first.year, cutoff.year + 2))
     fn = _fit_function(horizon_days, holdout_days, cutoff, holidays, settings or ModelSettings())
     # Fitting is CPU-bound: an explicit partition count keeps AQE from merging the
