@@ -117,12 +117,13 @@ def rank_within(
     tiebreak = list(tiebreak or []) if method == "row" else []
     spark = df.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = "_rk_key"
     base = df.withColumn(key, -F.col(order_col) if descending else F.col(order_col))
     sort_names = [key] + tiebreak
     sort_cols = [F.col(c).asc_nulls_last() for c in by + sort_names]
-    ordered = base.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Without a forced count, AQE may coalesce the range partitions of a small input.
+    ranged = base.repartitionByRange(partitions, *sort_cols) if partitions else base.repartitionByRange(*sort_cols)
+    ordered = ranged.sortWithinPartitions(*sort_cols)
     extra = [StructField(_POS, LongType()), StructField(_FIRST, LongType())] + [
         StructField(_start(i), ordered.schema[c].dataType) for i, c in enumerate(sort_names)
     ]
