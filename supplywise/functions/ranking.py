@@ -17,11 +17,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from supplywise.session import checkpoint_root, ship_package
 
-_POS, _FIRST = "_rk_pos", "_rk_first"
+_POS, _FIRST, _CUM = "_rk_pos", "_rk_first", "_rk_cum"
 
 
 def _start(i: int) -> str:
@@ -43,7 +43,7 @@ def _changed(values: pd.Series, previous, has_previous: bool) -> np.ndarray:
     return changed
 
 
-def _local_positions(by: list[str], sort_cols: list[str], value_cols: list[str]):
+def _local_positions(by: list[str], sort_cols: list[str], value_cols: list[str], sum_col: str | None = None):
     """Per task: position of each row in its group, position of the first equal value,
     and the sort key where the group's run in this task starts (a data-derived
     identity of the task's slice of the group)."""
@@ -52,6 +52,7 @@ def _local_positions(by: list[str], sort_cols: list[str], value_cols: list[str])
         last = None  # previous row's values, carried across batches
         last_pos = last_first = -1
         last_start: dict = {}
+        last_cum = 0.0
         for pdf in batches:
             n = len(pdf)
             if n == 0:
@@ -73,6 +74,14 @@ def _local_positions(by: list[str], sort_cols: list[str], value_cols: list[str])
             out = pdf.copy()
             out[_POS] = pos.astype(np.int64)
             out[_FIRST] = first.astype(np.int64)
+            if sum_col is not None:
+                values = pdf[sum_col].to_numpy(dtype=float, na_value=0.0)
+                total = np.cumsum(values)
+                # Running sum restarts at each new group; a group continuing from the
+                # previous batch carries its running sum.
+                base = np.where(group_start >= 0, total[np.maximum(group_start, 0)] - values[np.maximum(group_start, 0)], -last_cum)
+                out[_CUM] = total - base
+                last_cum = float(out[_CUM].iloc[-1])
             take = np.maximum(group_start, 0)
             for i, c in enumerate(sort_cols):
                 values = pdf[c].to_numpy(dtype=object)[take]
@@ -106,12 +115,15 @@ def rank_within(
     descending: bool = False,
     tiebreak: list[str] | None = None,
     partitions: int | None = None,
+    running_sum: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 1-based rank of ``order_col`` within each ``by`` group.
 
     ``method="min"`` gives ties the lowest rank (1, 1, 3), like SQL ``rank()``;
     ``method="row"`` numbers rows (1, 2, 3), ordering ties by ``tiebreak``.
     ``descending`` ranks the largest value first.  NULL values sort last.
+    ``running_sum=(value, out)`` also adds ``out``: the sum of ``value`` over the
+    group's rows up to and including this one in rank order (NULL as 0).
     """
     by = list(by)
     tiebreak = list(tiebreak or []) if method == "row" else []
@@ -124,7 +136,11 @@ def rank_within(
     # Without a forced count, AQE may coalesce the range partitions of a small input.
     ranged = base.repartitionByRange(partitions, *sort_cols) if partitions else base.repartitionByRange(*sort_cols)
     ordered = ranged.sortWithinPartitions(*sort_cols)
-    extra = [StructField(_POS, LongType()), StructField(_FIRST, LongType())] + [
+    sum_col = running_sum[0] if running_sum else None
+    extra = [StructField(_POS, LongType()), StructField(_FIRST, LongType())]
+    if sum_col:
+        extra.append(StructField(_CUM, DoubleType()))
+    extra += [
         StructField(_start(i), ordered.schema[c].dataType) for i, c in enumerate(sort_names)
     ]
     schema = StructType(ordered.schema.fields + extra)
@@ -132,20 +148,25 @@ def rank_within(
     # The numbered rows feed both the per-slice totals and the final join; a
     # reliable checkpoint computes them once and cuts the lineage.
     checkpoint_root(spark)
-    local = ordered.mapInPandas(_local_positions(by, sort_names, value_cols), schema).checkpoint(eager=True)
+    local = ordered.mapInPandas(_local_positions(by, sort_names, value_cols, sum_col), schema).checkpoint(eager=True)
     starts = [_start(i) for i in range(len(sort_names))]
-    totals = local.groupBy(*by, *starts).agg((F.max(_POS) + 1).alias("_rk_count"))
+    slice_sums = [F.sum(F.coalesce(F.col(sum_col).cast("double"), F.lit(0.0))).alias("_rk_sum")] if sum_col else []
+    totals = local.groupBy(*by, *starts).agg((F.max(_POS) + 1).alias("_rk_count"), *slice_sums)
     earlier = (
         Window.partitionBy(*by)
         .orderBy(*[F.col(c).asc_nulls_last() for c in starts])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = totals.select(*by, *starts, F.coalesce(F.sum("_rk_count").over(earlier), F.lit(0)).alias("_rk_offset"))
+    sum_offsets = [F.coalesce(F.sum("_rk_sum").over(earlier), F.lit(0.0)).alias("_rk_sum_offset")] if sum_col else []
+    offsets = totals.select(
+        *by, *starts, F.coalesce(F.sum("_rk_count").over(earlier), F.lit(0)).alias("_rk_offset"), *sum_offsets
+    )
     joined = _null_safe_join(local, offsets, by + starts)
     local_rank = F.col(_FIRST) if method == "min" else F.col(_POS)
-    return joined.withColumn(out_col, (F.col("_rk_offset") + local_rank + 1).cast("int")).drop(
-        key, _POS, _FIRST, "_rk_offset", *starts
-    )
+    result = joined.withColumn(out_col, (F.col("_rk_offset") + local_rank + 1).cast("int"))
+    if sum_col:
+        result = result.withColumn(running_sum[1], F.col("_rk_sum_offset") + F.col(_CUM)).drop(_CUM, "_rk_sum_offset")
+    return result.drop(key, _POS, _FIRST, "_rk_offset", *starts)
 
 
 def _lerp(lo, hi, t):

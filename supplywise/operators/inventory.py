@@ -236,3 +236,53 @@ SELECT sku_id, warehouse_id, CAST(count(*) AS BIGINT) AS counts,
        max(CASE WHEN on_hand_units <= 0 THEN snapshot_date END) AS last_stockout_date
 FROM s GROUP BY sku_id, warehouse_id
 """
+
+
+# Cumulative shares of demand value that bound classes A and B; the rest is C.
+ABC_BOUNDS = (("A", 0.80), ("B", 0.95))
+
+
+def abc_reclassification(demand: DataFrame, skus: DataFrame, anchor: dt.date | None = None, days: int = 365) -> DataFrame:
+    """ABC class of every SKU recomputed from its demand value, beside the stored class.
+
+    Value = units demanded in the last ``days`` days (copies counted once,
+    all warehouses) x unit cost.  SKUs are ranked by value, largest first (ties
+    by id), and a SKU is A while the value of the SKUs before it is under 80%
+    of the total, B under 95%, C after.  The running total over the ranking is
+    computed in parallel (``rank_within`` with a running sum), not in one task.
+    """
+    from supplywise.functions.columns import scalar
+    from supplywise.functions.ranking import rank_within
+    from supplywise.operators.demand import demand_anchor
+
+    a = anchor if anchor is not None else demand_anchor(demand)
+    units = (
+        demand.filter(F.col("demand_date") > F.date_sub(F.lit(a), days))
+        .dropDuplicates(["demand_date", "sku_id", "warehouse_id"])
+        .groupBy("sku_id")
+        .agg(F.sum("units_demanded").alias("_units"))
+    )
+    rows = skus.select("sku_id", "abc_class", "unit_cost").join(units, "sku_id", "left").withColumn(
+        "value_365d", F.coalesce(F.col("_units"), F.lit(0)) * F.coalesce(F.col("unit_cost"), F.lit(0.0))
+    )
+    total = scalar(rows, F.sum("value_365d")) or 0.0
+    ranked = rank_within(
+        rows, [], "value_365d", "value_rank", method="row", descending=True, tiebreak=["sku_id"],
+        running_sum=("value_365d", "_cumulative"),
+    )
+    share = F.col("value_365d") / F.lit(total) if total > 0 else F.lit(None).cast("double")
+    cumulative = F.col("_cumulative") / F.lit(total) if total > 0 else F.lit(None).cast("double")
+    before = (F.col("_cumulative") - F.col("value_365d")) / F.lit(total) if total > 0 else F.lit(1.0)
+    computed = F.lit("C")
+    for cls, bound in reversed(ABC_BOUNDS):
+        computed = F.when(before < bound, F.lit(cls)).otherwise(computed)
+    return ranked.select(
+        "sku_id",
+        F.col("abc_class").alias("stored_abc_class"),
+        "value_365d",
+        share.alias("value_share"),
+        cumulative.alias("cumulative_share"),
+        "value_rank",
+        computed.alias("computed_abc_class"),
+        (~F.col("abc_class").eqNullSafe(computed)).alias("class_changed"),
+    )

@@ -266,3 +266,9 @@ def approx_active_skus_by_warehouse_month(spark: SparkSession, root: str) -> Dat
 def stockout_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Per SKU and warehouse: stock counts of the last year, how many were stock-outs, and the last one."""
     return inventory.stockout_weeks(ErpTables(spark, root).snapshots)
+
+
+def abc_reclassification(spark: SparkSession, root: str) -> DataFrame:
+    """Every SKU's ABC class recomputed from its last year of demand value, beside its stored class."""
+    t = ErpTables(spark, root)
+    return inventory.abc_reclassification(t.demand, t.skus)

@@ -43,3 +43,23 @@ def test_exact_quantiles_match_numpy(spark):
         values = (pdf[pdf.g == g] if g is not None else pdf[pdf.g.isna()]).v.dropna().to_numpy()
         assert np.allclose([row.q1, row.p90, row.mx], np.quantile(values, [0.25, 0.9, 1.0]))
         assert row.value_count == len(values)
+
+
+def test_running_sums_match_a_window(spark):
+    df = _data(spark).withColumn("w", (F.col("id") % 7).cast("double"))
+    got = {
+        r.id: (r.r, r.cum)
+        for r in rank_within(df, ["g"], "v", "r", method="row", tiebreak=["id"], running_sum=("w", "cum"),
+                             partitions=6).collect()
+    }
+    w = Window.partitionBy("g").orderBy(F.col("v").asc_nulls_last(), "id")
+    want = {
+        r.id: (r.r, r.cum)
+        for r in df.select(
+            "id", F.row_number().over(w).alias("r"),
+            F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        ).collect()
+    }
+    assert got.keys() == want.keys()
+    for k, (r, cum) in want.items():
+        assert got[k][0] == r and abs(got[k][1] - cum) < 1e-9
