@@ -5,7 +5,6 @@ import glob
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from supplywise.operators import alerts as alert_ops
