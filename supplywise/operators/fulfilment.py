@@ -23,7 +23,11 @@ def shipment_otif_class(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     row per shipment.
     """
     ordered = orders.select("order_id", F.col("units_ordered").alias("_order_units"))
-    s = shipments.join(ordered, "order_id", "left")
+    # Shipments without an order id cannot match; keeping them out of the join
+    # stops a mass of NULL keys from landing in one shuffle partition.
+    keyed = shipments.filter(F.col("order_id").isNotNull()).join(ordered, "order_id", "left")
+    unkeyed = shipments.filter(F.col("order_id").isNull()).withColumn("_order_units", F.lit(None).cast("bigint"))
+    s = keyed.unionByName(unkeyed)
     units_ordered = F.coalesce(F.col("_order_units"), F.col("units_shipped"))
     return s.select(
         "shipment_id",

@@ -17,17 +17,18 @@ DEFAULT_AS_OF = dt.date(2025, 12, 31)
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every distinct stock count on each pair's own latest snapshot date.
 
-    ``rank() == 1`` keeps ties, so a pair with two different counts on its
-    latest date keeps both.  Spark plans a partial ``WindowGroupLimit`` before
-    the shuffle, so only each task's latest rows per pair are exchanged; the
-    de-duplication then runs on data already clustered by pair.
+    Copies are removed first: the de-duplication aggregates map-side, so even
+    a count delivered millions of times reaches one task once.  ``rank() == 1``
+    then keeps ties, so a pair with two different counts on its latest date
+    keeps both; Spark plans a partial ``WindowGroupLimit`` before the shuffle
+    by pair, so only each task's latest rows per pair are exchanged.
     """
     w = Window.partitionBy(*PAIR).orderBy(F.col("snapshot_date").desc())
     return (
-        snapshots.withColumn("_rank", F.rank().over(w))
+        snapshots.dropDuplicates()
+        .withColumn("_rank", F.rank().over(w))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
-        .dropDuplicates()
     )
 
 

@@ -47,7 +47,8 @@ def publish_staged_tables(t: ErpTables) -> None:
     publish_table(staging.stage_purchase_orders(t.purchase_orders), "stg_purchase_orders")
     publish_table(staging.stage_inventory_snapshot(t.snapshots), "stg_inventory_snapshot")
     publish_table(
-        staging.stage_demand_daily(t.demand.repartitionByRange("demand_date")), "stg_demand_daily",
+        staging.stage_demand_daily(t.demand).repartitionByRange("demand_date", "sku_id", "warehouse_id"),
+        "stg_demand_daily",
         partition_by=["demand_date"],
     )
 

@@ -134,9 +134,10 @@ def stage_demand_daily(spark: SparkSession, root: str, publish: bool = True) ->
     demand = ErpTables(spark, root).demand
     if not publish:
         return staging.stage_demand_daily(demand)
-    # Range-partitioning by date satisfies the de-duplication's clustering, so one
-    # shuffle both removes copies and gives each date to one or two writer tasks.
-    staged = staging.stage_demand_daily(demand.repartitionByRange("demand_date"))
+    # Copies are removed first (map-side), then rows are range-partitioned on the
+    # full key, so each writer task covers a run of dates and a busy date is
+    # split over several tasks.
+    staged = staging.stage_demand_daily(demand).repartitionByRange("demand_date", "sku_id", "warehouse_id")
     written = publish_table(staged, "stg_demand_daily", partition_by=["demand_date"])
     return written.select("demand_date", "sku_id", "warehouse_id", "units_demanded")
 
