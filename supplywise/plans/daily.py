@@ -15,7 +15,7 @@ from supplywise.operators import replenishment as rp
 from supplywise.operators import staging
 from supplywise.plans import forecasting
 from supplywise.plans.alerts import ALERT_LOG
-from supplywise.plans.marts import DEFAULT_AS_OF, Marts, publish_marts
+from supplywise.plans.marts import DEFAULT_AS_OF, Marts, publish_base_marts, publish_forecast_marts
 from supplywise.plans.quality import table_contract_check
 from supplywise.plans.vendors import vendor_scores
 from supplywise.sources.artifacts import write_artifact
@@ -65,21 +65,21 @@ def daily_supply_chain_run(
     t = ErpTables(spark, root)
     check_sources(spark, root)
     publish_staged_tables(t)
-    publish_marts(Marts(t, as_of))
+    published = publish_base_marts(Marts(t, as_of))
 
     run = forecasting.run_forecast(t, top_n)
     if run.log.filter(F.col("status") == "ok").limit(1).count() == 0:
         raise RunFailed(f"forecast run {run.run_id}: no series was fitted")
     forecasting.record_run(spark, run)
-    fresh = write_artifact(run.forecast, table_location(spark, forecasting.FORECAST_ARTIFACT))
+    fresh = write_artifact(run.forecast, forecasting.FORECAST_ARTIFACT)
 
     marts = Marts(t, as_of, forecast=fresh)
-    published = publish_marts(marts)
+    published.update(publish_forecast_marts(marts))
     quality.assert_mart_tests(published)
 
     optimized = rp.optimize_reorder_points(marts.optimization_inputs).dropDuplicates()
-    write_artifact(optimized, table_location(spark, "reorder_points"))
-    write_artifact(vendor_scores(t), table_location(spark, "vendor_scores"))
+    write_artifact(optimized, "reorder_points")
+    write_artifact(vendor_scores(t), "vendor_scores")
 
     recs = marts.reorder(carry=("on_hand_units", "reserved_units", "in_transit_units"))
     alerts = publish_table(alert_ops.detect_alerts(recs, published["inventory_health"]), "alerts")

@@ -89,7 +89,7 @@ def forecast_demand(
     if not write:
         return run.forecast
     record_run(spark, run)
-    written = write_artifact(run.forecast, table_location(spark, FORECAST_ARTIFACT))
+    written = write_artifact(run.forecast, FORECAST_ARTIFACT)
     log.info("forecast run %s written", run.run_id)
     return written
 

@@ -224,16 +224,28 @@ def publish_staged_views(t: ErpTables) -> None:
     publish_view(staging.stage_demand_forecast(t.forecast), "stg_demand_forecast")
 
 
-def publish_marts(m: Marts) -> dict[str, DataFrame]:
-    """Overwrite every mart as a named table; the forecast-dependent two last."""
-    published = {
+def publish_base_marts(m: Marts) -> dict[str, DataFrame]:
+    """Overwrite the four marts that do not read the forecast."""
+    return {
         "inventory_health": publish_table(m.health, "inventory_health"),
         "otif_monthly": publish_table(m.otif, "otif_monthly"),
         "vendor_scorecard": publish_table(m.scorecard, "vendor_scorecard"),
         "warehouse_performance": publish_table(m.warehouse_perf, "warehouse_performance"),
     }
-    published["forecast_accuracy"] = publish_table(m.accuracy, "forecast_accuracy")
-    published["reorder_recommendations"] = publish_table(m.recs, "reorder_recommendations")
+
+
+def publish_forecast_marts(m: Marts) -> dict[str, DataFrame]:
+    """Overwrite the two marts built on the forecast as it stands."""
+    return {
+        "forecast_accuracy": publish_table(m.accuracy, "forecast_accuracy"),
+        "reorder_recommendations": publish_table(m.recs, "reorder_recommendations"),
+    }
+
+
+def publish_marts(m: Marts) -> dict[str, DataFrame]:
+    """Overwrite every mart as a named table; the forecast-dependent two last."""
+    published = publish_base_marts(m)
+    published.update(publish_forecast_marts(m))
     return published
 
 

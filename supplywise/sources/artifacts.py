@@ -24,7 +24,9 @@ def read_forecast_artifact(spark: SparkSession, path: str) -> DataFrame:
     return stage_demand_forecast(read_artifact(spark, path, RAW_SCHEMAS["fact_demand_forecast"]))
 
 
-def write_artifact(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the artifact at ``path`` and return it as written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_artifact(df: DataFrame, name: str) -> DataFrame:
+    """Replace the model output ``name`` (a catalog table, versioned like every
+    published table) and return it as written."""
+    from supplywise.sources.catalog import publish_table
+
+    return publish_table(df, name)

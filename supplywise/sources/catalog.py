@@ -1,8 +1,18 @@
-"""Publishing outputs as named tables and reading them back."""
+"""Publishing outputs as named tables and reading them back.
+
+Every publish writes a new version folder under the table's location and then
+points the catalog table at it.  A reader holding an earlier result keeps
+reading complete files, and nobody sees a half-replaced table.  Old versions
+stay on storage; pruning them is left to the storage's retention policy.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplywise.session import output_root
 
@@ -11,22 +21,36 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
 
+def new_version_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{table_location(spark, name, root)}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_table(df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the table ``name`` with ``df`` and return the table as written.
+    """Replace the table ``name`` with ``df``; returns the version just written.
 
-    The table is external, stored under the output root, so a rerun in a new
-    session replaces it instead of failing on an existing location.  Reading
-    the result back cuts the lineage of everything built on it.
+    Reading the result back also cuts the lineage of everything built on it.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name, root))
+    path = new_version_path(spark, name, root)
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    writer.save(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+    return spark.read.parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose an intermediate (a staged table) by name without writing it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def latest_version(df: DataFrame, column: str) -> DataFrame:
+    """Rows of the highest value of ``column`` (a version or batch partition column)."""
+    top = df.agg(F.max(column)).first()[0]
+    return df.filter(F.col(column) == F.lit(top)).drop(column)

@@ -3,8 +3,9 @@
 Both read a folder of Parquet files as a stream (files in arrival order, any
 batch sizes), keep their progress in a checkpoint under the shared checkpoint
 folder and write their result with ``foreachBatch`` so that a replayed batch
-overwrites, never doubles, what it wrote.  The result lives beside the
-checkpoint, so a restarted query that finds nothing new still returns it.
+overwrites, never doubles, what it wrote.  Each batch writes its result
+under its own batch id beside the checkpoint; the newest one is returned, so
+a restarted query that finds nothing new still returns it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from supplywise.operators import demand as demand_ops
 from supplywise.operators import fulfilment
 from supplywise.session import checkpoint_root
+from supplywise.sources.catalog import latest_version
 from supplywise.sources.erp import ErpTables
 from supplywise.sources.schemas import RAW_SCHEMAS
 
@@ -82,7 +84,7 @@ def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger
     out = f"{state}/output"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _finish_otif(batch).write.mode("overwrite").parquet(out)
+        _finish_otif(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
         otif_monthly_stream(stream, tables)
@@ -93,7 +95,7 @@ def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return latest_version(spark.read.parquet(out), "batch_id")
 
 
 def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigger: int = 1,
@@ -133,7 +135,7 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
             .select(*[f.name for f in RAW_SCHEMAS["fact_demand_daily"]])
         )
         pairs = session.read.parquet(pairs_dir).select("sku_id", "warehouse_id").distinct()
-        demand_ops.summarize_demand(window, pairs, anchor).write.mode("overwrite").parquet(out)
+        demand_ops.summarize_demand(window, pairs, anchor).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.option("checkpointLocation", f"{state}/checkpoint")
@@ -142,4 +144,4 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return latest_version(spark.read.parquet(out), "batch_id")

@@ -63,10 +63,10 @@ def test_daily_run_writes_every_output(spark, sf0001):
     assert sorted(map(tuple, got.select(*key).collect()), key=repr) == sorted(
         map(tuple, want.select(*key).collect()), key=repr
     )
-    forecast = spark.read.parquet(table_location(spark, "fact_demand_forecast"))
+    forecast = spark.table("fact_demand_forecast")
     assert forecast.select("model_run_id").distinct().count() == 1 and forecast.count() > 0
-    assert spark.read.parquet(table_location(spark, "reorder_points")).count() > 0
-    assert spark.read.parquet(table_location(spark, "vendor_scores")).count() > 0
+    assert spark.table("reorder_points").count() > 0
+    assert spark.table("vendor_scores").count() > 0
     log = spark.read.parquet(table_location(spark, "alert_log"))
     assert log.filter(F.col("line").startswith("[2026-01-01 05:00:00] alerts: ")).count() == 1
     runs = spark.read.parquet(table_location(spark, "forecast_runs"))
