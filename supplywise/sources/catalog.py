@@ -37,10 +37,13 @@ def publish_table(df: DataFrame, name: str, root: str | None = None, partition_b
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    # A temporary view of the same name (a staged view) would shadow the table.
+    spark.catalog.dropTempView(name)
+    qualified = f"`{spark.catalog.currentDatabase()}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(qualified.replace("`", ""), path=path, source="parquet")
     if partition_by:
-        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return spark.read.parquet(path)
 
 

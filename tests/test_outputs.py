@@ -71,3 +71,14 @@ def test_daily_run_writes_every_output(spark, sf0001):
     assert log.filter(F.col("line").startswith("[2026-01-01 05:00:00] alerts: ")).count() == 1
     runs = spark.read.parquet(table_location(spark, "forecast_runs"))
     assert runs.filter(F.col("top_n") == 5).count() >= 1
+
+
+def test_publishing_keeps_earlier_results_and_replaces_views(spark):
+    from supplywise.sources.catalog import publish_table, publish_view
+
+    df = spark.range(5).withColumnRenamed("id", "x")
+    publish_view(df, "published_probe")
+    first = publish_table(df, "published_probe")
+    second = publish_table(df.filter("x > 2"), "published_probe", partition_by=["x"])
+    assert first.count() == 5 and second.count() == 2
+    assert spark.table("published_probe").count() == 2
