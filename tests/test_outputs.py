@@ -79,6 +79,6 @@ def test_publishing_keeps_earlier_results_and_replaces_views(spark):
     df = spark.range(5).withColumnRenamed("id", "x")
     publish_view(df, "published_probe")
     first = publish_table(df, "published_probe")
-    second = publish_table(df.filter("x > 2"), "published_probe", partition_by=["x"])
+    second = publish_table(df.filter("x > 2").withColumn("y", df.x * 2), "published_probe", partition_by=["x"])
     assert first.count() == 5 and second.count() == 2
     assert spark.table("published_probe").count() == 2
