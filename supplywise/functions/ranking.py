@@ -185,7 +185,12 @@ def exact_quantiles(df: DataFrame, by: list[str], value_col: str, probs: dict[st
     """
     checkpoint_root(df.sparkSession)
     values = df.filter(F.col(value_col).isNotNull()).select(*by, F.col(value_col).alias("_q_v")).checkpoint(eager=True)
-    ranked = rank_within(values, list(by), "_q_v", "_q_pos", method="row")
+    # A row id taken on the checkpointed rows is stable; as a tiebreak it lets
+    # range partitioning split a mass of identical values over several tasks.
+    ranked = rank_within(
+        values.withColumn("_q_id", F.monotonically_increasing_id()), list(by), "_q_v", "_q_pos",
+        method="row", tiebreak=["_q_id"],
+    )
     counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("value_count"))
     targets = counts.select(
         *by,
