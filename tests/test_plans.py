@@ -39,3 +39,20 @@ def test_optimizer_adds_no_exchange_to_its_inputs(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert after <= before + 1  # at most the de-duplication of input rows
+
+
+def test_global_rankings_gather_only_slice_totals(spark, sf001):
+    from supplywise.operators import forecast as fc
+    from supplywise.plans import dashboard, vendors
+
+    t = ErpTables(spark, sf001)
+    for df in (
+        vendors.vendor_scores(t),
+        fc.select_forecast_series(t.demand, None),
+        dashboard.reorder_point_distribution(spark, sf001),
+    ):
+        plan = plan_of(df).splitlines()
+        for i, line in enumerate(plan):
+            if "Exchange SinglePartition" in line:
+                # Allowed only for the per-slice totals: one row per range partition.
+                assert any("_rk_count" in below for below in plan[i + 1 : i + 4]), "\n".join(plan[i : i + 4])
