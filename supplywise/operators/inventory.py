@@ -287,3 +287,26 @@ def abc_reclassification(demand: DataFrame, skus: DataFrame, anchor: dt.date | N
         computed.alias("computed_abc_class"),
         (~F.col("abc_class").eqNullSafe(computed)).alias("class_changed"),
     )
+
+ABC_RECLASSIFICATION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_demand_daily),
+a AS (SELECT max(demand_date) AS a FROM fact_demand_daily),
+u AS (SELECT sku_id, sum(units_demanded) AS units FROM d, a WHERE demand_date > a.a - 365 GROUP BY sku_id),
+v AS (SELECT k.sku_id, k.abc_class, COALESCE(u.units, 0) * COALESCE(k.unit_cost, 0.0) AS value_365d
+      FROM dim_skus k LEFT JOIN u ON k.sku_id = u.sku_id),
+t AS (SELECT sum(value_365d) AS total FROM v),
+r AS (SELECT v.*, row_number() OVER (ORDER BY value_365d DESC, sku_id) AS value_rank,
+             sum(value_365d) OVER (ORDER BY value_365d DESC, sku_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM v),
+c AS (SELECT r.*, t.total,
+             CASE WHEN t.total > 0 AND (cum - value_365d) / t.total < 0.80 THEN 'A'
+                  WHEN t.total > 0 AND (cum - value_365d) / t.total < 0.95 THEN 'B' ELSE 'C' END AS computed
+      FROM r, t)
+SELECT sku_id, abc_class AS stored_abc_class, value_365d,
+       CASE WHEN total > 0 THEN value_365d / total END AS value_share,
+       CASE WHEN total > 0 THEN cum / total END AS cumulative_share,
+       CAST(value_rank AS INTEGER) AS value_rank, computed AS computed_abc_class,
+       abc_class IS DISTINCT FROM computed AS class_changed
+FROM c
+"""
