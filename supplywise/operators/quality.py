@@ -32,7 +32,7 @@ def mart_test_failures(marts: dict[str, DataFrame]) -> DataFrame | None:
     for name, df in marts.items():
         checks = []
         for c in MART_NOT_NULL.get(name, ()):
-            checks.append((f"not_null", c, F.count_if(F.col(c).isNull())))
+            checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
         if name in MART_RANGES:
             c, lo, hi = MART_RANGES[name]
             checks.append(("range", c, F.count_if((F.col(c) < lo) | (F.col(c) > hi))))
@@ -95,7 +95,7 @@ FULFILLMENT_STATUSES = ("unfilled", "partial", "complete")
 ARRIVAL_STATUSES = ("on_time", "late")
 
 
-def _stack(parts: list[DataFrame]) -> DataFrame:
+def stack_frames(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -121,7 +121,7 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
                 F.col("_rows").cast("bigint").alias("row_count"),
             )
         )
-    return _stack(parts)
+    return stack_frames(parts)
 
 
 def unique_key_violations(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]]) -> DataFrame:
@@ -143,7 +143,7 @@ def unique_key_violations(tables: dict[str, DataFrame], keys: dict[str, tuple[st
                 F.col("occurrences").cast("bigint"),
             )
         )
-    return _stack(parts)
+    return stack_frames(parts)
 
 
 def value_violations(df: DataFrame, table: str, column: str, allowed: tuple[str, ...]) -> DataFrame:

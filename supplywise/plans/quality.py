@@ -66,7 +66,7 @@ def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
             staging.stage_purchase_orders(t.purchase_orders), "stage_purchase_orders", "arrival_status", ops.ARRIVAL_STATUSES
         ),
     ]
-    return ops._stack(parts)
+    return ops.stack_frames(parts)
 
 
 def inventory_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def table_contract_check(spark: SparkSession, root: str, tables: tuple[str, ...]
                 ((F.col("row_count") > 0) & F.lit(not missing)).alias("passed"),
             )
         )
-    return ops._stack(parts)
+    return ops.stack_frames(parts)
 
 
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
         parts.append(ops.foreign_key_violations(fact, name, "sku_id", t.skus, "sku_id"))
         parts.append(ops.foreign_key_violations(fact, name, "warehouse_id", t.warehouses, "warehouse_id"))
     parts.append(ops.foreign_key_violations(t.purchase_orders, "fact_purchase_orders", "vendor_id", t.vendors, "vendor_id"))
-    return ops._stack(parts)
+    return ops.stack_frames(parts)
 
 
 def row_rule_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def row_rule_violations(spark: SparkSession, root: str) -> DataFrame:
             {"available_matches": c("available_units") == c("on_hand_units") - c("reserved_units")},
         ),
     ]
-    return ops._stack(parts)
+    return ops.stack_frames(parts)
 
 
 def warehouse_capacity_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -265,4 +265,4 @@ def test_warehouse_models(spark: SparkSession, root: str) -> DataFrame:
     )
     if mart_failures is not None:
         parts.append(mart_failures.select(*TEST_RESULT_COLUMNS))
-    return ops._stack(parts).filter(F.col("failures") > 0)
+    return ops.stack_frames(parts).filter(F.col("failures") > 0)
