@@ -165,9 +165,9 @@ def fit_series(
         first = scalar(demand, F.min("demand_date")) or cutoff
         holidays = us_federal_holidays(range(first.year, cutoff.year + 2))
     fn = _fit_function(horizon_days, holdout_days, cutoff, holidays, settings or ModelSettings())
-    # Fitting is CPU-bound: an explicit partition count keeps AQE from merging the
-    # stage into a few long tasks by byte size.
-    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Fitting is CPU-bound: a few tasks per core, fixed explicitly so AQE does not
+    # merge the stage into a few long tasks by byte size.
+    tasks = spark.sparkContext.defaultParallelism * 4
     worker_input = history.select(*PAIR, "day", "y", "is_seasonal").repartition(tasks, *PAIR)
     fitted = worker_input.groupBy(*PAIR).applyInPandas(fn, _WORKER_SCHEMA)
     fits = fitted.select(
