@@ -65,7 +65,8 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+# Odd, so that multiplying by one loses nothing.
+_BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -100,10 +101,10 @@ def word_hashes(data: bytes) -> np.ndarray:
     parts = []
     for piece in _slices(data):
         raw = np.frombuffer(piece, dtype=np.uint8)
-        inside = np.zeros(len(raw) + 2, dtype=np.int8)
-        inside[1:-1] = ~_SPACE[raw]
-        edges = np.diff(inside)
-        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        space = np.ones(len(raw) + 2, dtype=bool)
+        space[1:-1] = _SPACE[raw]
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        starts, ends = edges[::2], edges[1::2]
         up, down = _powers(len(raw) + 1)
         sums = np.zeros(len(raw) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[raw] * up[: len(raw)], out=sums[1:])
@@ -123,7 +124,9 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
-    total = np.full(len(hashes) - width + 1, width, dtype=np.uint64)
+    count = len(hashes) - width + 1
+    total = np.full(count, width, dtype=np.uint64)
     for k in range(width):
-        total = mix64(total * np.uint64(_BASE) + hashes[k : len(hashes) - width + 1 + k])
-    return np.unique(total)
+        total += hashes[k : count + k] * _BYTE_CODES[k]
+    total = np.sort(mix64(total))
+    return total[np.append(True, total[1:] != total[:-1])]

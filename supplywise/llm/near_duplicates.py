@@ -20,24 +20,24 @@ from supplywise.sources.erp import table_path
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-# Sixty bands of six values miss a pair at 75% similarity with a chance of 1 in 100,000.
-BANDS, BAND_ROWS = 60, 6
+# Forty-four bands of five values miss a pair at 75% similarity with a chance of 1 in 100,000.
+BANDS, BAND_ROWS = 44, 5
+# Shingles permuted at a time, so that the products stay in the processor's cache.
+BLOCK = 512
 # Rounds that compare each bucket with one member before all open pairs are compared.
 HUB_ROUNDS = 3
 
 
-def _multipliers(n: int) -> np.ndarray:
-    return mix64(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+_MULTIPLIERS = mix64(np.arange(1, BANDS // 2 * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One key per band: half of the bands combine minima, half combine maxima."""
-    half = BANDS // 2
-    low = np.empty(half * BAND_ROWS, dtype=np.uint64)
-    high = np.empty_like(low)
-    for i, factor in enumerate(_multipliers(len(low))):
-        permuted = shingles * factor
-        low[i], high[i] = permuted.min(), permuted.max()
+    ends = []
+    for i in range(0, len(shingles), BLOCK):
+        permuted = np.multiply.outer(_MULTIPLIERS, shingles[i : i + BLOCK])
+        ends.append((permuted.min(axis=1), permuted.max(axis=1)))
+    low, high = np.min([e[0] for e in ends], axis=0), np.max([e[1] for e in ends], axis=0)
     values = mix64(np.concatenate([low, high]).reshape(BANDS, BAND_ROWS))
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_ROWS):
@@ -127,7 +127,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         one = placed.select("bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("class").alias("class_a"))
         two = placed.select("bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("class").alias("class_b"))
         if turn < HUB_ROUNDS:
-            order = F.col("a") if turn == 0 else F.xxhash64("a", F.lit(turn))
+            # Later hubs differ by bucket, so a document meets as many partners as it has buckets.
+            order = F.col("a") if turn == 0 else F.xxhash64("a", "bucket", F.lit(turn))
             one = one.groupBy("bucket").agg(F.min_by(F.struct("a", "n_a", "class_a"), order).alias("hub")).select("bucket", "hub.*")
         # Sets linked at 75% differ in size by no more than that.
         open_pair = (F.col("class_a") != F.col("class_b")) & (100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
