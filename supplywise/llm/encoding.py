@@ -10,17 +10,19 @@ are then split into pieces independently.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywise.llm.common import free_name, python_ready, settle
-from supplywise.llm.pieces import SPACE, PieceModel, WordMemory, load_model, model_bytes
+from supplywise.llm.pieces import SPACE, PieceModel, Memory, load_model, model_bytes
 from supplywise.sources.erp import table_path
 
-CHUNK = 1 << 15
+# Characters that one task encodes at once; longer texts are split.
+CHUNK = 1 << 17
 # Characters seen beyond both borders of a chunk; no piece may be longer.
 MARGIN = 32
 # The state of the border before the first and after the last character.
@@ -101,21 +103,14 @@ def settle_borders(matrices: list[dict[int, set[int]]]) -> list[int]:
     return [EDGE, *reversed(states)]
 
 
-def encoder(model: bytes) -> Callable[[str], list[int]]:
-    """Piece ids of texts whose spaces are already marked."""
+def encoder(model: bytes) -> Callable[[str], np.ndarray]:
+    """A function from texts as the model sees them to their piece ids."""
     loaded = load_model(model)
-    memory = WordMemory(loaded.split_word)
+    known = Memory(lambda word: np.array(loaded.split_word(word), dtype=np.int32).tobytes()).__getitem__
+    return lambda text: np.frombuffer(b"".join(map(known, loaded.words(text))), dtype=np.int32)
 
-    def encode(marked: str) -> list[int]:
-        out: list[int] = []
-        for word in loaded.words(marked):
-            out += memory[word]
-        return out
 
-    return encode
-
-
-def _encode_chunk(encode: Callable[[str], list[int]], text: str, first: int, last: int, entry: int, leave: int) -> list[int]:
+def _encode_chunk(encode: Callable[[str], np.ndarray], text: str, first: int, last: int, entry: int, leave: int) -> np.ndarray:
     """Pieces that start in ``text[first:last]``, given the states of both borders."""
     start, seen = (first, first) if entry == EDGE else _bounds(entry, first)
     end = len(text) if leave == EDGE else _bounds(leave, last)[1]
@@ -123,18 +118,16 @@ def _encode_chunk(encode: Callable[[str], list[int]], text: str, first: int, las
     return encode(text[start:end])[len(encode(text[start:seen])) :]
 
 
-def decode(ids: list[int], model: PieceModel) -> str:
+def decode(ids: Iterable[int], model: PieceModel) -> str:
     """The text of piece ids, without the space that encoding puts in front."""
-    size = len(model.pieces)
-    codes = {i: b for b, i in enumerate(model.bytes)}
-    data = b"".join(bytes([codes[i]]) if i in codes else model.pieces[i].encode() for i in ids if 0 <= i < size)
-    return data.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+    data = b"".join(map(model.texts.__getitem__, ids))
+    return data.decode("utf-8", "replace").removeprefix(" ")
 
 
 def marked_text(text: Column) -> Column:
-    """Text as the model sees it: spaces as marks, one more in front; empty stays empty."""
+    """Text as the model sees it: with a space in front, and space marks as spaces; empty stays empty."""
     known = F.coalesce(text, F.lit(""))
-    return F.when(known == "", known).otherwise(F.concat(F.lit(SPACE), F.replace(known, F.lit(" "), F.lit(SPACE))))
+    return F.when(known == "", known).otherwise(F.concat(F.lit(" "), F.replace(known, F.lit(SPACE), F.lit(" "))))
 
 
 def _cut(marked: Column, chunk: int) -> Column:

@@ -9,7 +9,7 @@ in a few steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywise.llm.common import python_ready
-from supplywise.llm.encoding import encoder, marked_text
-from supplywise.llm.pieces import model_bytes
+from supplywise.llm.encoding import marked_text
+from supplywise.llm.pieces import REMEMBERED, load_model, model_bytes
 from supplywise.sources.erp import table_path
 
 ROW_TOKENS = 2048
@@ -77,6 +77,26 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return rows
 
 
+def batch_encoder(model: bytes) -> Callable[[Iterable[str]], list[np.ndarray]]:
+    """Piece ids of many texts; the SentencePiece library splits each new word once."""
+    loaded = load_model(model)
+    known: dict[str, bytes] = {}
+    # A character outside the vocabulary in front keeps the library from adding a space to the word.
+    lead = next(c for c in map(chr, range(32)) if c not in loaded.letters)
+    skip = len(loaded.processor.encode(lead))
+
+    def encode(texts: Iterable[str]) -> list[np.ndarray]:
+        words = [loaded.words(t) for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*words).difference(known))
+        for word, ids in zip(new, loaded.processor.encode([lead + w for w in new], num_threads=1)):
+            known[word] = np.array(ids[skip:], dtype="<u4").tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, w)), dtype="<u4") for w in words]
+
+    return encode
+
+
 def _rows(segments: list[tuple[int | None, int, np.ndarray]], size: int) -> pd.DataFrame:
     out = []
     for row in best_fit([len(s[2]) for s in segments], size):
@@ -100,10 +120,9 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = ROW_TOKENS, id_col
     python_ready(docs.sparkSession)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, held, tokens = encoder(model), [], 0
+        encode, held, tokens = batch_encoder(model), [], 0
         for batch in batches:
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.array(encode(text), dtype="<u4")
+            for doc, ids in zip(batch["id"], encode(batch["text"])):
                 doc = None if pd.isna(doc) else int(doc)
                 for start in range(0, len(ids), size):
                     held.append((doc, start, ids[start : start + size]))

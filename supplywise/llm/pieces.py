@@ -9,6 +9,7 @@ neighbours that fit and minus infinity between others; one path remains.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import cached_property
 
@@ -16,10 +17,24 @@ import ahocorasick
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-# Words whose pieces are remembered; the memory of a worker stays bounded.
+# Results that a memory holds; a worker's memory stays bounded.
 REMEMBERED = 400_000
 
 
+class Memory(dict):
+    """Remembers a function's results, up to ``REMEMBERED`` at a time."""
+
+    def __init__(self, of):
+        super().__init__()
+        self.of = of
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self.of(key)
+        return value
+
+
 class PieceModel:
     """Pieces, merges and byte fallback of a model, given as the bytes of its file.
 
@@ -30,21 +45,26 @@ class PieceModel:
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
         size = self.processor.get_piece_size()
-        self.pieces = [self.processor.id_to_piece(i) for i in range(size)]
+        if any(SPACE in p.lstrip(SPACE) for p in map(self.processor.id_to_piece, range(size))):
+            raise ValueError("the model has pieces that go on after a space")
+        # Pieces are kept with plain spaces; a mark in a text counts as a space too.
+        self.pieces = [self.processor.id_to_piece(i).replace(SPACE, " ") for i in range(size)]
         special = {i for i in range(size) if self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_byte(i)}
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special}
         self.scores = {p: self.processor.get_score(i) for p, i in self.ids.items()}
         self.bytes = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.ids))
+        # What each piece stands for; the special ones stand for nothing.
+        self.texts = [p.encode() if p in self.ids else b"" for p in self.pieces]
+        for byte, i in enumerate(self.bytes):
+            self.texts[i] = bytes([byte])
         self.letters = {p for p in self.ids if len(p) == 1}
-        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
-            raise ValueError("the model has pieces that go on after a space")
         if self.processor.normalize("ﬁ  x") != f"{SPACE}ﬁ{SPACE * 2}x":
             raise ValueError("the model changes text before splitting it")
         # A line break that is no piece parts words as a space does.
-        edge = SPACE if any("\n" in p for p in self.ids) else SPACE + "\n"
-        self.words = re.compile(f"{SPACE}+[^{edge}]*|[^{edge}]+|\n").findall
+        edge = " " if any("\n" in p for p in self.ids) else " \n"
+        self.words = re.compile(f" +[^{edge}]*|[^{edge}]+|\n").findall
         self._fits: dict[int, bool] = {}
+        self._edges = [Memory(lambda i, side=side: self._edge(self.pieces[i], side)) for side in (0, 1)]
 
     @cached_property
     def matches(self) -> ahocorasick.Automaton:
@@ -55,25 +75,38 @@ class PieceModel:
         found.make_automaton()
         return found
 
-    def merge(self, text: str) -> list[str]:
-        """The split of a short text by merging the best-scored pair, the leftmost of equals, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in joined if s is not None), default=None)
-            if best is None:
-                break
-            at = joined.index(best)
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts of a piece's last merge: the best-scored pair merges first, the leftmost of equals."""
+        parts = list(piece)
+        while len(parts) > 2:
+            joined = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+            at = joined.index(max(joined))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """The parts that stood at one side of a piece while it was built, each with the score of the merge that ended it."""
+        edge, ended = [], -math.inf
+        while True:
+            edge.append((piece, ended))
+            halves = self.halves(piece)
+            if halves is None:
+                return edge
+            piece, ended = halves[side], self.scores[piece]
 
     def fit(self, left: int, right: int) -> bool:
-        """Whether two pieces can stand side by side."""
+        """Whether two pieces can stand side by side.
+
+        They cannot if parts at their common border would have merged first.
+        Merges go by falling score, and of equal ones the leftmost comes first.
+        """
         key = left << 32 | right
         known = self._fits.get(key)
         if known is None:
-            a, b = self.pieces[left], self.pieces[right]
-            known = self._fits[key] = self.merge(a + b) == [a, b]
+            ends, starts = self._edges[1][left], self._edges[0][right]
+            known = self._fits[key] = not any(
+                ended_a < score >= ended_b
+                for a, ended_a in ends for b, ended_b in starts if (score := self.scores.get(a + b)) is not None)
         return known
 
     def fallback(self, letter: str) -> list[int]:
@@ -93,39 +126,32 @@ class PieceModel:
         return [r for r in runs if r]
 
     def split_word(self, word: str) -> list[int]:
-        """Piece ids of a word, searched forward and traced back from its end."""
+        """Piece ids of a word: the longest piece that fits comes next, and dead ends are left again."""
         out: list[int] = []
         for run in self.known_runs(word):
             if run not in self.ids and len(run) == 1:
                 out += self.fallback(run)
                 continue
-            last, starts, done = [-1] * (len(run) + 1), [0] * (len(run) + 1), -1
-            for end, (piece, length) in self.matches.iter(run):
-                start = end + 1 - length
-                if end != done and (start == 0 or self.fit(last[start], piece)):
-                    last[end + 1], starts[end + 1], done = piece, start, end
-            back, at = [], len(run)
-            while at:
-                back.append(last[at])
-                at = starts[at]
-            out += reversed(back)
+            # No piece from here is longer than the vocabulary's longest match with the rest.
+            path, at, dead, end = [], 0, set(), self.matches.longest_prefix(run)
+            while at < len(run):
+                while end > at:
+                    piece = self.ids.get(run[at:end])
+                    if piece is not None and (not path or self.fit(path[-1], piece)) and end not in dead:
+                        path.append(piece)
+                        at = end
+                        end += self.matches.longest_prefix(run[end:])
+                        break
+                    end -= 1
+                else:
+                    # Each prefix has one split only, so no other way leads on from here.
+                    dead.add(at)
+                    end = at - 1
+                    at -= len(self.pieces[path.pop()])
+            out += path
         return out
 
 
-class WordMemory(dict):
-    """Remembers a function's result for each word, up to ``REMEMBERED`` words at a time."""
-
-    def __init__(self, of):
-        super().__init__()
-        self.of = of
-
-    def __missing__(self, word):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = self.of(word)
-        return value
-
-
 _LOADED: dict[bytes, PieceModel] = {}
 
 

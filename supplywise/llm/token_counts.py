@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from supplywise.llm.common import python_ready
 from supplywise.llm.encoding import marked_text
-from supplywise.llm.pieces import PieceModel, WordMemory, load_model, model_bytes
+from supplywise.llm.pieces import PieceModel, Memory, load_model, model_bytes
 from supplywise.sources.erp import table_path
 
 
 def count_word(model: PieceModel, word: str) -> int:
-    """Number of pieces of a word whose spaces are marked."""
+    """Number of pieces of a word."""
     total = 0
     for run in model.known_runs(word):
         if run not in model.ids and len(run) == 1:
@@ -42,7 +42,7 @@ def token_count(text: Column, model: bytes) -> Column:
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         loaded = load_model(model)
-        known = WordMemory(lambda word: count_word(loaded, word)).__getitem__
+        known = Memory(lambda word: count_word(loaded, word)).__getitem__
         for texts in batches:
             yield texts.map(lambda t: sum(map(known, loaded.words(t)))).astype("int64")
 
