@@ -16,7 +16,7 @@ from supplywise.session import checkpoint_root, ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 _SLICE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 # Results that a memory holds; a worker's memory stays bounded.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 class Memory(dict):
