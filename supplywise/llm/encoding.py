@@ -144,23 +144,28 @@ def _cut(marked: Column, chunk: int) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", out: str = "pieces", chunk: int = CHUNK) -> DataFrame:
-    """Add ``out``: the piece ids of each text, as the SentencePiece library gives them.
+    """Add ``out``: the piece ids of each text, as the SentencePiece library gives them, and whether they decode to the text.
 
-    Null and empty texts have no pieces.  Texts of more than ``chunk``
-    characters are encoded in parts by different tasks.
+    ``out`` is a struct of ``ids`` and ``restored``; space marks in a text come
+    back as spaces.  Null and empty texts have no pieces.  Texts of more than
+    ``chunk`` characters are encoded in parts by different tasks.
     """
     python_ready(docs.sparkSession)
     rows = docs.withColumn(out, marked_text(F.col(text_col)))
 
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(model)
+    # Encoding and decoding share one Python process, and with it one model.
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode, loaded = encoder(model), load_model(model)
         for texts in batches:
-            yield texts.map(encode)
+            ids = [encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "restored": [decode(i, loaded) == t[1:] for i, t in zip(ids, texts)]})
 
     is_long = F.char_length(out) > chunk
     short = rows.where(~is_long).withColumn(out, whole(out))
-    return short.unionByName(_encode_long(rows.where(is_long), model, out, chunk))
+    joined = _encode_long(rows.where(is_long), model, out, chunk)
+    restored = decode_pieces(F.col(f"{out}.ids"), model) == F.substring(f"{out}.text", 2, 2**31 - 1)
+    return short.unionByName(joined.withColumn(out, F.struct(f"{out}.ids", restored.alias("restored"))))
 
 
 def _encode_long(rows: DataFrame, model: bytes, out: str, chunk: int) -> DataFrame:
@@ -200,7 +205,7 @@ def _encode_long(rows: DataFrame, model: bytes, out: str, chunk: int) -> DataFra
     whole = encoded.groupBy("row").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("part", "ids"))), lambda p: p["ids"])).alias("ids"))
     whole = whole.select(F.struct("row", "ids").alias(free_name(rows, "encoded")))
     name = whole.columns[0]
-    return keyed.join(whole, F.col(f"{out}.row") == F.col(f"{name}.row")).withColumn(out, F.col(f"{name}.ids")).drop(name)
+    return keyed.join(whole, F.col(f"{out}.row") == F.col(f"{name}.row")).withColumn(out, F.struct(f"{out}.text", f"{name}.ids")).drop(name)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
@@ -208,8 +213,8 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        loaded = load_model(model)
         for rows in batches:
+            loaded = load_model(model)
             yield rows.map(lambda r: None if r is None else decode(r, loaded))
 
     return texts(ids)
@@ -224,5 +229,4 @@ def piece_ids(docs: DataFrame) -> DataFrame:
     """doc_id, the piece ids of the text, their number, and whether they decode to the text."""
     model = model_bytes()
     encoded = encode_documents(docs.select("doc_id", "text"), model)
-    same = decode_pieces(F.col("pieces"), model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("restored"))
+    return encoded.select("doc_id", F.size("pieces.ids").alias("n_pieces"), F.col("pieces.ids").alias("pieces"), "pieces.restored")

@@ -103,6 +103,8 @@ class PieceModel:
         key = left << 32 | right
         known = self._fits.get(key)
         if known is None:
+            if len(self._fits) >= REMEMBERED:
+                self._fits.clear()
             ends, starts = self._edges[1][left], self._edges[0][right]
             known = self._fits[key] = not any(
                 ended_a < score >= ended_b

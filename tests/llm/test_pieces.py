@@ -30,10 +30,11 @@ def test_encoding_equals_the_library(spark, model, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "encoded int, text string").repartition(4)
     # Tiny chunks put borders inside words, runs of spaces and byte pieces.
     for chunk in (50, 1 << 15):
-        rows = encode_documents(df, model, chunk=chunk).withColumn("back", decode_pieces(F.col("pieces"), model)).collect()
+        rows = encode_documents(df, model, chunk=chunk).withColumn("back", decode_pieces(F.col("pieces.ids"), model)).collect()
         assert len(rows) == len(texts)
         for r in rows:
-            assert r.pieces == library.encode(r.text or ""), r.text
+            assert r.pieces.restored
+            assert r.pieces.ids == library.encode(r.text or ""), r.text
             if "▁" not in (r.text or ""):
                 assert r.back == (r.text or "")
     assert piece_ids(df.limit(0).withColumn("doc_id", F.lit(1))).collect() == []
