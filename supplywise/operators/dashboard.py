@@ -174,7 +174,10 @@ def default_series(forecast: DataFrame) -> tuple[str, str] | None:
     return None if first is None else (first["sku_id"], first["warehouse_id"])
 
 
-def _series(df: DataFrame, series: tuple[str, str]) -> DataFrame:
+def _series(df: DataFrame, series: tuple[str, str] | None) -> DataFrame:
+    """Rows of one series; none when there is no series to show."""
+    if series is None:
+        return df.limit(0)
     return df.filter((F.col("sku_id") == series[0]) & (F.col("warehouse_id") == series[1]))
 
 

@@ -52,7 +52,7 @@ def otif_monthly(classified: DataFrame, skus: DataFrame, warehouses: DataFrame)
     """
     w = warehouses.select("warehouse_id", "warehouse_name", "region")
     k = skus.select("sku_id", "category")
-    rows = classified.join(F.broadcast(w), "warehouse_id", "left").join(k, "sku_id", "left")
+    rows = classified.join(w, "warehouse_id", "left").join(k, "sku_id", "left")
     counts = [
         F.count_if(F.col("otif_status") == F.lit(name)).alias(
             "otif_count" if name == "on_time_in_full" else f"{name}_count"

@@ -17,18 +17,18 @@ DEFAULT_AS_OF = dt.date(2025, 12, 31)
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every distinct stock count on each pair's own latest snapshot date.
 
-    Copies are removed first: the de-duplication aggregates map-side, so even
-    a count delivered millions of times reaches one task once.  ``rank() == 1``
-    then keeps ties, so a pair with two different counts on its latest date
-    keeps both; Spark plans a partial ``WindowGroupLimit`` before the shuffle
-    by pair, so only each task's latest rows per pair are exchanged.
+    ``rank() == 1`` keeps ties, so a pair with two different counts on its
+    latest date keeps both.  Spark plans a partial ``WindowGroupLimit`` before
+    the shuffle by pair, so only each task's latest rows per pair are exchanged,
+    never the history; copies are removed from what is left, where the rows
+    already lie together.
     """
     w = Window.partitionBy(*PAIR).orderBy(F.col("snapshot_date").desc())
     return (
-        snapshots.dropDuplicates()
-        .withColumn("_rank", F.rank().over(w))
+        snapshots.withColumn("_rank", F.rank().over(w))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
+        .dropDuplicates()
     )
 
 
@@ -84,8 +84,8 @@ def inventory_health(
     rows = (
         position.join(h, PAIR, "left")
         .join(k, "sku_id", "left")
-        .join(F.broadcast(w), "warehouse_id", "left")
-        .join(F.broadcast(t), "abc_class", "left")
+        .join(w, "warehouse_id", "left")
+        .join(t, "abc_class", "left")
     )
     d30 = F.coalesce(F.col("avg_daily_demand_30d"), F.lit(0.0))
     d90 = F.coalesce(F.col("avg_daily_demand_90d"), F.lit(0.0))

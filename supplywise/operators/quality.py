@@ -204,7 +204,7 @@ def warehouse_capacity_breaches(snapshots: DataFrame, warehouses: DataFrame) ->
     )
     w = warehouses.select("warehouse_id", "capacity_units")
     return (
-        totals.join(F.broadcast(w), "warehouse_id")
+        totals.join(w, "warehouse_id")
         .filter(F.col("total_on_hand") > F.col("capacity_units"))
         .select("snapshot_date", "warehouse_id", F.col("total_on_hand").cast("bigint"), F.col("capacity_units").cast("bigint"))
     )

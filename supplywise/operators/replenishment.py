@@ -78,7 +78,7 @@ def reorder_recommendations(
         .join(h, PAIR, "left")
         .join(k, "sku_id", "left")
         .join(v, "primary_vendor_id", "left")
-        .join(F.broadcast(t), "abc_class", "left")
+        .join(t, "abc_class", "left")
         .join(forecast_units_30d(forecast), PAIR, "left")
     )
     d = F.coalesce(F.col("avg_daily_demand_30d"), F.lit(0.0))
@@ -180,26 +180,23 @@ def optimization_inputs(
 ) -> DataFrame:
     """Per stock row: d, sigma, L, holding cost, stockout penalty, service target, capacity.
 
-    ``recs`` must carry ``on_hand_units``.  Holding cost is 0.0008 x the unit
-    value of the stock (its value over its units, or the unit cost when that
-    is undefined); the penalty is the SKU override, else the class penalty,
-    else 5.0.
+    Holding cost is 0.0008 x the unit cost, taken as it is: a value derived
+    from each stock count would differ in its last digits between two counts of
+    one pair.  The penalty is the SKU override, else the class penalty, else 5.0.
     """
     t = service_levels.select("abc_class", F.col("stockout_penalty_per_unit").alias("_class_penalty"))
     o = overrides.select("sku_id", F.col("stockout_penalty_per_unit").alias("_sku_penalty"))
     w = warehouses.select("warehouse_id", "capacity_units")
-    rows = recs.join(F.broadcast(t), "abc_class", "left").join(o, "sku_id", "left").join(
-        F.broadcast(w), "warehouse_id", "left"
+    rows = recs.join(t, "abc_class", "left").join(o, "sku_id", "left").join(
+        w, "warehouse_id", "left"
     )
-    value = F.col("on_hand_units") * F.col("unit_cost")
-    unit_value = F.coalesce(F.try_divide(value, F.col("on_hand_units").cast("double")), F.col("unit_cost"))
     return rows.select(
         *PAIR,
         "inventory_position",
         F.col("avg_daily_demand_30d").alias("avg_daily_demand"),
         F.col("units_std_90d").alias("std_daily_demand"),
         F.coalesce(F.col("contract_lead_time_days"), F.lit(default_lead_time)).cast("double").alias("lead_time_days"),
-        (F.lit(HOLDING_RATE_PER_DAY) * unit_value).alias("holding_cost_per_unit_per_day"),
+        (F.lit(HOLDING_RATE_PER_DAY) * F.col("unit_cost")).alias("holding_cost_per_unit_per_day"),
         F.coalesce("_sku_penalty", "_class_penalty", F.lit(DEFAULT_STOCKOUT_PENALTY)).alias(
             "stockout_penalty_per_unit"
         ),

@@ -47,6 +47,5 @@ def alert_summary(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
 
 
 def latest_alerts(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Raise today's alerts (appending their line), then return the last ``n`` log lines, oldest first."""
-    raise_alerts(spark, root)
+    """The last ``n`` lines that runs have added to the alert log, oldest first; none if there is no log yet."""
     return ops.latest_alerts(spark, table_location(spark, ALERT_LOG), n)

@@ -16,7 +16,7 @@ from supplywise.operators import staging
 from supplywise.plans import forecasting
 from supplywise.plans.alerts import ALERT_LOG
 from supplywise.plans.marts import DEFAULT_AS_OF, Marts, publish_base_marts, publish_forecast_marts
-from supplywise.plans.quality import table_contract_check
+from supplywise.plans.quality import source_test_failures, table_contract_check
 from supplywise.plans.vendors import vendor_scores
 from supplywise.sources.artifacts import write_artifact
 from supplywise.sources.catalog import publish_table, table_location
@@ -64,6 +64,8 @@ def daily_supply_chain_run(
     run_time = run_time or dt.datetime.now()
     t = ErpTables(spark, root)
     check_sources(spark, root)
+    # Failed data tests are recorded, not fatal: the marts are built to cope with dirty rows.
+    publish_table(source_test_failures(spark, root), "source_test_failures")
     publish_staged_tables(t)
     published = publish_base_marts(Marts(t, as_of))
 

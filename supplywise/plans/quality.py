@@ -213,17 +213,18 @@ def export_csv_samples(spark: SparkSession, root: str, out_dir: str | None = Non
 # The declared column tests: tables, columns that must not be NULL, unique keys, enumerations.
 NOT_NULL_TESTS = {
     "dim_skus": ("sku_id", "sku_name", "category", "unit_cost", "selling_price", "storage_cost_per_unit_per_day",
-                 "seasonality_flag"),
+                 "seasonality_flag", "abc_class", "primary_vendor_id"),
     "dim_vendors": ("vendor_id", "vendor_name", "country", "contract_lead_time_days", "defect_rate",
                     "contract_start_date"),
     "dim_warehouses": ("warehouse_id", "warehouse_name", "region", "capacity_units"),
     "fact_demand_daily": ("demand_date", "sku_id", "warehouse_id", "units_demanded"),
     "fact_orders": ("order_id", "order_date", "sku_id", "warehouse_id", "units_ordered", "units_fulfilled"),
-    "fact_shipments": ("shipment_id", "sku_id", "warehouse_id", "promised_date", "shipped_date", "units_shipped"),
+    "fact_shipments": ("shipment_id", "order_id", "sku_id", "warehouse_id", "promised_date", "shipped_date", "units_shipped"),
     "fact_purchase_orders": ("po_id", "po_date", "vendor_id", "sku_id", "warehouse_id", "units_ordered",
                              "expected_arrival_date"),
     "fact_inventory_snapshot": ("snapshot_date", "sku_id", "warehouse_id", "on_hand_units", "reserved_units",
                                 "in_transit_units"),
+    "fact_demand_forecast": ("forecast_date", "sku_id", "warehouse_id", "yhat"),
     "service_level_targets": ("abc_class", "target_service_level", "stockout_penalty_per_unit"),
     "stockout_cost_overrides": ("sku_id", "stockout_penalty_per_unit"),
     "stg_orders": ("order_id", "order_at", "order_date", "fulfillment_status"),
@@ -233,13 +234,19 @@ NOT_NULL_TESTS = {
 TEST_RESULT_COLUMNS = ["table_name", "test", "column_name", "failures"]
 
 
-def test_warehouse_models(spark: SparkSession, root: str) -> DataFrame:
-    """Run the declared not-null, unique and accepted-value tests over sources, staged
-    tables, policy tables and marts; one row per failing test with its failing rows."""
-    from supplywise.plans.marts import Marts
+def _failures(df: DataFrame, table: str, test: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit(table).alias("table_name"), F.lit(test).alias("test"), F.lit("row").alias("column_name"), "failures"
+    )
 
+
+def source_test_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Run the declared column tests (not null, unique, accepted values) and row tests (stock
+    counts, purchase order dates) over sources, staged tables and policy tables; one row per
+    failing test with its failing rows."""
     t = ErpTables(spark, root)
     frames = _tables(t, ERP_TABLES + POLICY_TABLES)
+    frames["fact_demand_forecast"] = t.forecast
     frames["stg_orders"] = staging.stage_orders(t.orders)
     frames["stg_purchase_orders"] = staging.stage_purchase_orders(t.purchase_orders)
     frames["stg_inventory_snapshot"] = staging.stage_inventory_snapshot(t.snapshots)
@@ -257,7 +264,17 @@ def test_warehouse_models(spark: SparkSession, root: str) -> DataFrame:
         F.sum("row_count").cast("bigint").alias("failures")
     )
     parts.append(accepted.select("table_name", F.lit("accepted_values").alias("test"), "column_name", "failures"))
-    marts = Marts(t)
+    parts.append(_failures(ops.inventory_integrity_violations(t.snapshots), "fact_inventory_snapshot", "inventory_integrity"))
+    parts.append(_failures(ops.po_date_violations(t.purchase_orders), "fact_purchase_orders", "po_dates"))
+    return ops.stack_frames(parts).filter(F.col("failures") > 0)
+
+
+def test_warehouse_models(spark: SparkSession, root: str) -> DataFrame:
+    """Run all declared tests, those of the sources and those of the marts; one row per failing test."""
+    from supplywise.plans.marts import Marts
+
+    marts = Marts(ErpTables(spark, root))
+    parts = [source_test_failures(spark, root)]
     mart_failures = ops.mart_test_failures(
         {"inventory_health": marts.health, "otif_monthly": marts.otif, "vendor_scorecard": marts.scorecard,
          "warehouse_performance": marts.warehouse_perf, "forecast_accuracy": marts.accuracy,

@@ -75,6 +75,9 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("supplywise.output.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not _is_local(spark) and (root.startswith("file:") or "://" not in root):
+            # A machine-local folder would scatter the parts of a table over the executors.
+            raise RuntimeError("set supplywise.output.dir to a folder every executor can reach")
     if root.startswith("file:"):
         root = root[len("file:"):]
     if "://" not in root and not os.path.isabs(root):

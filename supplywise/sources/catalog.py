@@ -40,13 +40,23 @@ def publish_table(df: DataFrame, name: str, root: str | None = None, partition_b
     # A temporary view of the same name (a staged view) would shadow the table.
     spark.catalog.dropTempView(name)
     qualified = f"`{spark.catalog.currentDatabase()}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(qualified.replace("`", ""), path=path, source="parquet")
+    name_in_catalog = qualified.replace("`", "")
+    if spark.catalog.tableExists(name_in_catalog) and _same_columns(spark.table(name_in_catalog), df):
+        # Readers always find the table: it only points at another folder.
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name_in_catalog)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(name_in_catalog, path=path, source="parquet")
     if partition_by:
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return spark.read.parquet(path)
 
 
+def _same_columns(table: DataFrame, df: DataFrame) -> bool:
+    return sorted(table.dtypes) == sorted(df.dtypes)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose an intermediate (a staged table) by name without writing it."""
     df.createOrReplaceTempView(name)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from supplywise.operators import demand as demand_ops
 from supplywise.operators import fulfilment
 from supplywise.session import checkpoint_root
-from supplywise.sources.catalog import latest_version
-from supplywise.sources.erp import ErpTables
+from supplywise.sources.catalog import latest_version, publish_table
+from supplywise.sources.erp import ErpTables, table_path
 from supplywise.sources.schemas import RAW_SCHEMAS
 
 
@@ -28,16 +28,24 @@ def _stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/supplywise-streams/{name}-{tag}"
 
 
-def read_table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1,
+# Files taken by one batch: enough to keep a cluster busy, bounded for recovery.
+MAX_FILES_PER_TRIGGER = 1_000
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(found) and system.getFileStatus(found).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
                       file_glob: str | None = None) -> DataFrame:
-    """A stream over ``folder``: either the table's own file (``{table}.parquet``) or every
-    file matching ``file_glob`` (e.g. a folder of daily drops)."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob or f"{table}.parquet")
-    )
-    return reader.parquet(folder)
+    """A stream over ``folder``: the table's own file or folder of part files (``{table}.parquet``),
+    or every file matching ``file_glob`` (e.g. a folder of daily drops)."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_glob is None and _is_folder(spark, table_path(folder, table)):
+        return reader.parquet(table_path(folder, table))
+    return reader.option("pathGlobFilter", file_glob or f"{table}.parquet").parquet(folder)
 
 
 def otif_monthly_stream(shipments: DataFrame, tables: ErpTables) -> DataFrame:
@@ -49,7 +57,7 @@ def otif_monthly_stream(shipments: DataFrame, tables: ErpTables) -> DataFrame:
     classified = fulfilment.shipment_otif_class(shipments, tables.orders)
     w = tables.warehouses.select("warehouse_id", "warehouse_name", "region")
     k = tables.skus.select("sku_id", "category")
-    rows = classified.join(F.broadcast(w), "warehouse_id", "left").join(k, "sku_id", "left")
+    rows = classified.join(w, "warehouse_id", "left").join(k, "sku_id", "left")
     return rows.groupBy("warehouse_id", "warehouse_name", "region", "category", "ship_month").agg(
         F.count(F.lit(1)).alias("shipment_count"),
         *[
@@ -70,9 +78,9 @@ def _finish_otif(counts: DataFrame) -> DataFrame:
     )
 
 
-def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger: int = 1,
+def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
                            shipments_folder: str | None = None, file_glob: str | None = None) -> DataFrame:
-    """Keep the OTIF mart current while shipments stream in; returns the mart once caught up.
+    """Keep the OTIF mart current while shipments stream in; publishes it as ``otif_monthly`` once caught up.
 
     Complete output mode hands every micro-batch the whole (small) aggregate,
     which overwrites the mart: a replay after a failure rewrites the same rows.
@@ -95,10 +103,10 @@ def streaming_otif_monthly(spark: SparkSession, root: str, max_files_per_trigger
         .start()
     )
     query.awaitTermination()
-    return latest_version(spark.read.parquet(out), "batch_id")
+    return publish_table(latest_version(spark.read.parquet(out), "batch_id"), "otif_monthly")
 
 
-def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigger: int = 1,
+def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
                              demand_folder: str | None = None, file_glob: str | None = None) -> DataFrame:
     """Keep the trailing demand summary current while daily demand rows stream in.
 

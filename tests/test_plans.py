@@ -16,8 +16,13 @@ def test_trailing_window_filter_reaches_the_scan(spark, sf001):
 
 
 def test_latest_snapshot_is_trimmed_before_the_shuffle(spark, sf001):
-    plan = plan_of(marts.inventory_position(spark, sf001))
-    assert "WindowGroupLimit" in plan
+    from supplywise.operators.inventory import latest_snapshots
+
+    plan = plan_of(latest_snapshots(ErpTables(spark, sf001).snapshots)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line)
+    exchanges = [i for i, line in enumerate(plan) if "Exchange" in line]
+    # Read upwards from the scan: rows are trimmed before the one exchange there is.
+    assert len(exchanges) == 1 and any("WindowGroupLimit" in line for line in plan[exchanges[0] : scan])
 
 
 def test_marts_and_optimizer_stay_in_the_jvm(spark, sf001):

@@ -22,7 +22,7 @@ def _close(got, want, key):
 
 
 def _drops(spark, src, table, folder, parts=4):
-    """Split a table into several files, each also carrying copies of some rows, to stream in batches."""
+    """Split a table into several files, to stream in batches."""
     df = spark.read.parquet(f"{src}/{table}.parquet")
     for i, part in enumerate(df.randomSplit([1.0] * parts, seed=11)):
         part.coalesce(1).write.parquet(f"{folder}/tmp{i}")
@@ -47,3 +47,14 @@ def test_streaming_demand_history_equals_batch_with_copies_across_batches(spark,
     shutil.copy(sorted(glob.glob(f"{folder}/drop_*.parquet"))[0], f"{folder}/drop_999.parquet")
     got = jobs.streaming_demand_history(spark, odd_dir, demand_folder=folder, file_glob="drop_*.parquet")
     _close(got, marts.sku_demand_history(spark, odd_dir), ["sku_id", "warehouse_id"])
+
+
+def test_tables_stored_as_folders_of_part_files(spark, sf0001, scratch):
+    root = f"{scratch}/folders"
+    for path in glob.glob(f"{sf0001}/*.parquet"):
+        spark.read.parquet(path).repartition(3).write.parquet(f"{root}/{os.path.basename(path)}")
+    for _ in range(2):  # the second run finds nothing new
+        got = jobs.streaming_otif_monthly(spark, root)
+        _close(got, fulfilment.otif_monthly(spark, sf0001, publish=False), ["warehouse_id", "category", "ship_month"])
+        assert spark.table("otif_monthly").count() == got.count()
+        _close(jobs.streaming_demand_history(spark, root), marts.sku_demand_history(spark, sf0001), ["sku_id", "warehouse_id"])
