@@ -79,7 +79,7 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated similarity (0 to 1) of the shingle sets behind two fingerprints."""
+    """Estimated similarity (0 to 1) of the shingle sets behind two fingerprints of one length."""
     ones = int("1" * PER_LONG, 16)
 
     def unequal(x: Column, y: Column) -> Column:
@@ -91,7 +91,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     count = F.aggregate(F.zip_with(a, b, unequal), F.lit(0), lambda s, n: s + n)
     chance = 1.0 / (1 << LOW_BITS)
-    return F.greatest(F.lit(0.0), ((1 - count / float(BINS)) - chance) / (1 - chance))
+    return F.greatest(F.lit(0.0), ((1 - count / (F.size(a) * float(PER_LONG))) - chance) / (1 - chance))
 
 
 def as_text(packed: Column) -> Column:
