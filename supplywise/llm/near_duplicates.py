@@ -25,22 +25,23 @@ MIN_PERCENT = 75
 BANDS, BAND_ROWS = 44, 5
 # Shingles permuted at a time, so that the products stay in the processor's cache.
 BLOCK = 512
-# Signature values whose low bits are kept to estimate similarity, and the estimate that a pair needs before its
-# sets are fetched: five deviations below the real limit, so that one pair in a million is missed.
-SKETCHED = 13 * PER_LONG
-LEAST_ESTIMATE = 0.6
+# Documents that share a bucket get a longer signature, whose low bits estimate similarity.  A pair needs this estimate
+# before its sets are fetched: five deviations below the real limit, so that one pair in a million is missed.
+SKETCHED = 1024
+LEAST_ESTIMATE = 0.68
 # Rounds that compare each bucket with one member before all open pairs are compared.
 HUB_ROUNDS = 3
 
 
-_MULTIPLIERS = mix64(np.arange(1, BANDS // 2 * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+_MULTIPLIERS = mix64(np.arange(1, SKETCHED // 2 + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Minimum and maximum of the shingles under each permutation, scrambled."""
+def signature(shingles: np.ndarray, values: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """Minimum and maximum of the shingles under each of half as many permutations, scrambled."""
+    factors = _MULTIPLIERS[: values // 2]
     ends = []
     for i in range(0, len(shingles), BLOCK):
-        permuted = np.multiply.outer(_MULTIPLIERS, shingles[i : i + BLOCK])
+        permuted = np.multiply.outer(factors, shingles[i : i + BLOCK])
         ends.append((permuted.min(axis=1), permuted.max(axis=1)))
     low, high = np.min([e[0] for e in ends], axis=0), np.max([e[1] for e in ends], axis=0)
     return mix64(np.concatenate([low, high]))
@@ -48,7 +49,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def sketch(values: np.ndarray) -> np.ndarray:
     """Low bits of a signature, packed as fingerprints are."""
-    fields = (values[:SKETCHED] & np.uint64((1 << LOW_BITS) - 1)).reshape(-1, PER_LONG)
+    fields = (values & np.uint64((1 << LOW_BITS) - 1)).reshape(-1, PER_LONG)
     places = np.arange(PER_LONG, dtype=np.uint64) * np.uint64(LOW_BITS)
     return (fields << places).sum(axis=1, dtype=np.uint64).view(np.int64)
 
@@ -74,13 +75,15 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "set_a": [int(mix64(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
             "set_b": [int(mix64(~s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
             "bands": [none if v is None else band_keys(v) for v in values],
-            "sketch": [none if v is None else sketch(v) for v in values],
         })
 
 
 def _set_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t, SHINGLE_WORDS).tobytes() for t in batch["text"]]})
+        sets = [shingle_set(t, SHINGLE_WORDS) for t in batch["text"]]
+        # A repeated id may have an empty text beside a full one.
+        sketches = [sketch(signature(s, SKETCHED)) if len(s) else np.empty(0, dtype=np.int64) for s in sets]
+        yield pd.DataFrame({"id": batch["id"], "shingles": [s.tobytes() for s in sets], "sketch": sketches})
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,23 +135,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     python_ready(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = settle(texts.mapInPandas(_signatures, "id long, n long, set_a long, set_b long, bands array<long>, sketch array<long>"))
+    signed = settle(texts.mapInPandas(_signatures, "id long, n long, set_a long, set_b long, bands array<long>"))
     named = signed.where("id is not null and n > 0")
     # One representative for all documents with the same shingle set.
-    sets = settle(named.groupBy("set_a", "set_b", "n").agg(F.min_by(F.struct("id", "bands", "sketch"), "id").alias("first")))
+    sets = settle(named.groupBy("set_a", "set_b", "n").agg(F.min_by(F.struct("id", "bands"), "id").alias("first")))
     members = sets.select(F.explode("first.bands").alias("bucket"), F.col("first.id").alias("id"), "n")
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").drop("size")
     members = settle(members.join(shared, "bucket"))
     labels = settle(members.groupBy("id").agg(F.min("id").alias("class")))
-    wanted = settle(texts.join(labels.select("id"), "id", "left_semi").mapInPandas(_set_bytes, "id long, shingles binary"))
+    wanted = settle(texts.join(labels.select("id"), "id", "left_semi").mapInPandas(_set_bytes, "id long, shingles binary, sketch array<long>"))
     tested = None
     for turn in range(HUB_ROUNDS + 1):
         placed = members.join(labels, "id")
         if turn == HUB_ROUNDS:
             mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
             placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-            placed = placed.join(sets.select("first.id", "first.sketch"), "id")
-        names = {"id": "", "n": "n_", "class": "class_"} | ({"sketch": "sketch_"} if turn == HUB_ROUNDS else {})
+            placed = placed.join(wanted.select("id", "sketch"), "id").join(sets.select("first.id", "first.bands"), "id")
+        names = {"id": "", "n": "n_", "class": "class_"} | ({"sketch": "sketch_", "bands": "bands_"} if turn == HUB_ROUNDS else {})
         one, two = (placed.select("bucket", *[F.col(c).alias(name + side) for c, name in names.items()]) for side in "ab")
         if turn < HUB_ROUNDS:
             # Later hubs differ by bucket, so a document meets as many partners as it has buckets.
@@ -158,7 +161,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         open_pair = (F.col("class_a") != F.col("class_b")) & (100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
         if turn == HUB_ROUNDS:
             # Many texts may share a bucket through one common passage; estimates keep their pairs from becoming rows.
-            open_pair &= (F.col("a") < F.col("b")) & (likeness(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE)
+            # A pair that shares several buckets comes from the first of them only.
+            open_pair &= (F.col("a") < F.col("b")) & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one["bucket"])
+            open_pair &= likeness(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE
         pairs = one.join(two, (one["bucket"] == two["bucket"]) & open_pair)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tested is not None:
@@ -174,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             labels = _relabel(labels, links)
     classes = sets.select("set_a", "set_b", "n", F.col("first.id").alias("id"))
     classes = classes.join(labels, "id", "left").select("set_a", "set_b", "n", F.coalesce("class", "id").alias("component"))
-    found = signed.drop("bands", "sketch").join(classes, ["set_a", "set_b", "n"], "left")
+    found = signed.drop("bands").join(classes, ["set_a", "set_b", "n"], "left")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
     component = F.when(F.col("id").isNotNull(), component)
     return found.select(

@@ -58,4 +58,6 @@ def test_repeated_and_missing_ids(spark):
     assert kept.columns == docs.columns
     assert sorted((r.n for r in kept.collect())) == [1, 3, 3, 4]
     assert [r.component_id for r in near_duplicates(docs).where("doc_id = 5").collect()] == [3]
+    mixed = spark.createDataFrame([(3, text), (3, None), (4, text + " eight nine ten eleven"), (5, text + " eight nine ten eleven twelve")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(mixed).collect()} == {(3, 3), (4, 4), (5, 4)}
     assert near_duplicates(docs.limit(0)).withColumn("x", F.lit(1)).collect() == []
