@@ -9,6 +9,7 @@ in a few steps.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 
 from supplywise.llm.common import python_ready
 from supplywise.llm.encoding import marked_text
-from supplywise.llm.pieces import REMEMBERED, load_model, model_bytes
+from supplywise.llm.pieces import load_model, model_bytes
 from supplywise.sources.erp import table_path
 
 ROW_TOKENS = 2048
 # Tokens that a task packs together: enough for full rows, bounded in memory.
 PACK_TOKENS = 1 << 20
 PADDING = 0
+# Words whose ids a task keeps, about 200 bytes each.
+REMEMBERED = 500_000
 
 SCHEMA = "doc_ids array<long>, doc_starts array<long>, cu_seqlens array<int>, position_resets array<int>, n_tokens int, token_ids binary"
 
@@ -91,7 +94,7 @@ def batch_encoder(model: bytes) -> Callable[[Iterable[str]], list[np.ndarray]]:
             known.clear()
         new = list(set().union(*words).difference(known))
         for word, ids in zip(new, loaded.processor.encode([lead + w for w in new], num_threads=1)):
-            known[word] = np.array(ids[skip:], dtype="<u4").tobytes()
+            known[word] = array("I", ids[skip:]).tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, w)), dtype="<u4") for w in words]
 
     return encode
