@@ -10,7 +10,9 @@ are then split into pieces independently.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -103,10 +105,11 @@ def settle_borders(matrices: list[dict[int, set[int]]]) -> list[int]:
     return [EDGE, *reversed(states)]
 
 
+@cache
 def encoder(model: bytes) -> Callable[[str], np.ndarray]:
-    """A function from texts as the model sees them to their piece ids."""
+    """A function from texts as the model sees them to their piece ids; a Python process keeps its words for later tasks."""
     loaded = load_model(model)
-    known = Memory(lambda word: np.array(loaded.split_word(word), dtype=np.int32).tobytes()).__getitem__
+    known = Memory(lambda word: array("i", loaded.split_word(word)).tobytes()).__getitem__
     return lambda text: np.frombuffer(b"".join(map(known, loaded.words(text))), dtype=np.int32)
 
 
@@ -159,7 +162,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", out:
         encode, loaded = encoder(model), load_model(model)
         for texts in batches:
             ids = [encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "restored": [decode(i, loaded) == t[1:] for i, t in zip(ids, texts)]})
+            yield pd.DataFrame({"ids": ids, "restored": [decode(i.tolist(), loaded) == t[1:] for i, t in zip(ids, texts)]})
 
     is_long = F.char_length(out) > chunk
     short = rows.where(~is_long).withColumn(out, whole(out))

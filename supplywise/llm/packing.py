@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ ROW_TOKENS = 2048
 # Tokens that a task packs together: enough for full rows, bounded in memory.
 PACK_TOKENS = 1 << 20
 PADDING = 0
-# Words whose ids a task keeps, about 200 bytes each.
+# Words whose ids a Python process keeps, about 200 bytes each.
 REMEMBERED = 500_000
 
 SCHEMA = "doc_ids array<long>, doc_starts array<long>, cu_seqlens array<int>, position_resets array<int>, n_tokens int, token_ids binary"
@@ -80,6 +81,7 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return rows
 
 
+@cache
 def batch_encoder(model: bytes) -> Callable[[Iterable[str]], list[np.ndarray]]:
     """Piece ids of many texts; the SentencePiece library splits each new word once."""
     loaded = load_model(model)

@@ -17,21 +17,26 @@ import ahocorasick
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-# Results that a memory holds; a worker's memory stays bounded.
+# Results that a memory gathers before it lets older ones go; a worker's memory stays bounded.
 REMEMBERED = 150_000
 
 
 class Memory(dict):
-    """Remembers a function's results, up to ``REMEMBERED`` at a time."""
+    """Remembers a function's results: the last ``REMEMBERED``, and those before them as long as they are used."""
 
     def __init__(self, of):
         super().__init__()
         self.of = of
+        self.older = {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.of(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.of(key)
+        self[key] = value
         return value
 
 
@@ -130,20 +135,28 @@ class PieceModel:
     def split_word(self, word: str) -> list[int]:
         """Piece ids of a word: the longest piece that fits comes next, and dead ends are left again."""
         out: list[int] = []
+        piece_of, known, longest = self.ids.get, self._fits.get, self.matches.longest_prefix
         for run in self.known_runs(word):
-            if run not in self.ids and len(run) == 1:
+            whole = piece_of(run)
+            if whole is not None:
+                out.append(whole)
+                continue
+            if len(run) == 1:
                 out += self.fallback(run)
                 continue
             # No piece from here is longer than the vocabulary's longest match with the rest.
-            path, at, dead, end = [], 0, set(), self.matches.longest_prefix(run)
-            while at < len(run):
+            path, at, dead, end, size = [], 0, set(), longest(run), len(run)
+            while at < size:
                 while end > at:
-                    piece = self.ids.get(run[at:end])
-                    if piece is not None and (not path or self.fit(path[-1], piece)) and end not in dead:
-                        path.append(piece)
-                        at = end
-                        end += self.matches.longest_prefix(run[end:])
-                        break
+                    piece = piece_of(run[at:end])
+                    if piece is not None and end not in dead:
+                        fits = not path or known(path[-1] << 32 | piece)
+                        if fits or (fits is None and self.fit(path[-1], piece)):
+                            path.append(piece)
+                            at = end
+                            if at < size:
+                                end += longest(run[end:])
+                            break
                     end -= 1
                 else:
                     # Each prefix has one split only, so no other way leads on from here.

@@ -8,7 +8,8 @@ out, so the path that remains is the tokenizer's own and no ties are left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,13 +37,19 @@ def count_word(model: PieceModel, word: str) -> int:
     return total
 
 
+@cache
+def word_counter(model: bytes) -> Callable[[str], int]:
+    """``count_word`` of a model; a Python process keeps its counts for later tasks."""
+    loaded = load_model(model)
+    return Memory(lambda word: count_word(loaded, word)).__getitem__
+
+
 def token_count(text: Column, model: bytes) -> Column:
     """Number of pieces that the model splits a text into; 0 for null and empty texts."""
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        loaded = load_model(model)
-        known = Memory(lambda word: count_word(loaded, word)).__getitem__
+        loaded, known = load_model(model), word_counter(model)
         for texts in batches:
             yield texts.map(lambda t: sum(map(known, loaded.words(t)))).astype("int64")
 
