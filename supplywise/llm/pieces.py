@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 # Results that a memory gathers before it lets older ones go; a worker's memory stays bounded.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 
 
 class Memory(dict):
