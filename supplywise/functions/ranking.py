@@ -117,7 +117,7 @@ def rank_within(
     partitions: int | None = None,
     running_sum: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the 1-based rank of ``order_col`` within each ``by`` group.
+    """Add ``out_col`` (bigint): the 1-based rank of ``order_col`` within each ``by`` group.
 
     ``method="min"`` gives ties the lowest rank (1, 1, 3), like SQL ``rank()``;
     ``method="row"`` numbers rows (1, 2, 3), ordering ties by ``tiebreak``.
@@ -163,7 +163,7 @@ def rank_within(
     )
     joined = _null_safe_join(local, offsets, by + starts)
     local_rank = F.col(_FIRST) if method == "min" else F.col(_POS)
-    result = joined.withColumn(out_col, (F.col("_rk_offset") + local_rank + 1).cast("int"))
+    result = joined.withColumn(out_col, F.col("_rk_offset") + local_rank + 1)
     if sum_col:
         result = result.withColumn(running_sum[1], F.col("_rk_sum_offset") + F.col(_CUM)).drop(_CUM, "_rk_sum_offset")
     return result.drop(key, _POS, _FIRST, "_rk_offset", *starts)
@@ -215,9 +215,7 @@ def exact_quantiles(df: DataFrame, by: list[str], value_col: str, probs: dict[st
     picked = _pick(ranked, needed, list(by))
     lo = picked.select(*by, F.col("_q_pos").alias("_q_lo_pos"), F.col("_q_v").alias("_q_lo_v"))
     hi = picked.select(*by, F.col("_q_pos").alias("_q_hi_pos"), F.col("_q_v").alias("_q_hi_v"))
-    t = targets.withColumn("_q_lo_pos", (F.col("_q_lo") + 1).cast("int")).withColumn(
-        "_q_hi_pos", (F.col("_q_hi") + 1).cast("int")
-    )
+    t = targets.withColumn("_q_lo_pos", F.col("_q_lo") + 1).withColumn("_q_hi_pos", F.col("_q_hi") + 1)
     t = _null_safe_join(t, lo, list(by) + ["_q_lo_pos"])
     t = _null_safe_join(t, hi, list(by) + ["_q_hi_pos"])
     t = t.withColumn("_q_val", _lerp(F.col("_q_lo_v"), F.col("_q_hi_v"), F.col("_q_t")))
@@ -227,7 +225,7 @@ def exact_quantiles(df: DataFrame, by: list[str], value_col: str, probs: dict[st
 
 
 def _pick(ranked: DataFrame, needed: DataFrame, by: list[str]) -> DataFrame:
-    wanted = needed.withColumn("_q_pos", (F.col("_q_idx") + 1).cast("int")).drop("_q_idx").dropDuplicates()
+    wanted = needed.withColumn("_q_pos", F.col("_q_idx") + 1).drop("_q_idx").dropDuplicates()
     cond = None
     r = wanted.select(*[F.col(k).alias(f"_w_{k}") for k in by + ["_q_pos"]])
     for k in by + ["_q_pos"]:

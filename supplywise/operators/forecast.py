@@ -27,6 +27,8 @@ from supplywise.session import checkpoint_root, ship_package
 
 PAIR = ["sku_id", "warehouse_id"]
 MIN_TRAINING_ROWS = 30
+# Series that one task fits, a few seconds of work.
+SERIES_PER_TASK = 500
 
 FIT_SCHEMA = StructType(
     [
@@ -71,7 +73,8 @@ def select_forecast_series(demand: DataFrame, top_n: int | None = 50, cutoff: dt
     )
     order = [F.col("recent_units").desc(), F.col("sku_id"), F.col("warehouse_id")]
     if top_n is None:
-        return rank_within(recent, [], "recent_units", "series_rank", method="row", descending=True, tiebreak=PAIR)
+        ranked = rank_within(recent, [], "recent_units", "series_rank", method="row", descending=True, tiebreak=PAIR)
+        return ranked.withColumn("series_rank", F.col("series_rank").cast("int"))
     top = recent.orderBy(*order).limit(top_n)
     return top.withColumn("series_rank", F.row_number().over(Window.orderBy(*order)))
 
@@ -165,9 +168,9 @@ def fit_series(
         first = scalar(demand, F.min("demand_date")) or cutoff
         holidays = us_federal_holidays(range(first.year, cutoff.year + 2))
     fn = _fit_function(horizon_days, holdout_days, cutoff, holidays, settings or ModelSettings())
-    # Fitting is CPU-bound: a few tasks per core, fixed explicitly so AQE does not
-    # merge the stage into a few long tasks by byte size.
-    tasks = spark.sparkContext.defaultParallelism * 4
+    # Fitting is CPU-bound: the task count follows the series, with a few tasks per core at
+    # least, and is fixed explicitly so AQE does not merge the stage into long tasks by byte size.
+    tasks = max(spark.sparkContext.defaultParallelism * 4, selected.count() // SERIES_PER_TASK)
     worker_input = history.select(*PAIR, "day", "y", "is_seasonal").repartition(tasks, *PAIR)
     fitted = worker_input.groupBy(*PAIR).applyInPandas(fn, _WORKER_SCHEMA)
     fits = fitted.select(

@@ -270,7 +270,7 @@ def abc_reclassification(demand: DataFrame, skus: DataFrame, anchor: dt.date | N
     ranked = rank_within(
         rows, [], "value_365d", "value_rank", method="row", descending=True, tiebreak=["sku_id"],
         running_sum=("value_365d", "_cumulative"),
-    )
+    ).withColumn("value_rank", F.col("value_rank").cast("int"))
     share = F.col("value_365d") / F.lit(total) if total > 0 else F.lit(None).cast("double")
     cumulative = F.col("_cumulative") / F.lit(total) if total > 0 else F.lit(None).cast("double")
     before = (F.col("_cumulative") - F.col("value_365d")) / F.lit(total) if total > 0 else F.lit(1.0)

@@ -178,7 +178,7 @@ def score_vendors(scorecard: DataFrame, weights: dict[str, float] | None = None,
         + w["variance"] * F.col("score_variance")
     )
     scored = components.withColumn("composite_score", composite)
-    ranked = rank_within(scored, by or [], "composite_score", "rank")
+    ranked = rank_within(scored, by or [], "composite_score", "rank").withColumn("rank", F.col("rank").cast("int"))
     cols = (by or []) + [
         "vendor_id",
         "vendor_name",

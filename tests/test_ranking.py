@@ -63,3 +63,8 @@ def test_running_sums_match_a_window(spark):
     assert got.keys() == want.keys()
     for k, (r, cum) in want.items():
         assert got[k][0] == r and abs(got[k][1] - cum) < 1e-9
+
+
+def test_ranks_are_64_bit(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,)], "v double")
+    assert dict(rank_within(df, [], "v", "r").dtypes)["r"] == "bigint"
