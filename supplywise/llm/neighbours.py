@@ -55,7 +55,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def _fit(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centre, main directions and their spread, from at most ``FIT_ROWS`` vectors chosen by hash."""
-    sample = vectors.orderBy(F.xxhash64("vector"), "vec_id").limit(FIT_ROWS).select("vector").collect()
+    sample = vectors.orderBy(F.xxhash64("vector"), "vector").limit(FIT_ROWS).select("vector").collect()
     points = np.array([r[0] for r in sample], dtype=float)
     centre = points.mean(axis=0)
     _, spread, directions = np.linalg.svd(points - centre, full_matrices=False)
@@ -87,23 +87,23 @@ def _curve_keys(centre: np.ndarray, directions: np.ndarray, spread: np.ndarray)
 
 
 def _compare(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The ``k`` nearest of a window's vectors to each query that looks into it."""
+    """The ``k`` nearest ids of a window's vectors to each query vector that looks into it."""
 
     def nearest(rows: pd.DataFrame) -> pd.DataFrame:
         asks = rows["asks"].to_numpy()
         queries, held = rows[asks], rows[~asks]
-        out = {"query_id": [], "vec_id": [], "score": []}
+        out = {"point": [], "vec_id": [], "score": []}
         if len(queries) and len(held):
             points = np.stack(held["vector"].to_numpy()).astype(float)
-            ids = held["vec_id"].to_numpy()
-            for query, vector in zip(queries["vec_id"], queries["vector"]):
+            ids = held["ids"].to_numpy()
+            first = np.array([i[0] for i in ids])
+            for query, vector in zip(queries["point"], queries["vector"]):
                 distance = np.sqrt(((points - np.asarray(vector, dtype=float)) ** 2).sum(axis=1))
-                distance[ids == query] = np.inf
-                order = np.lexsort((ids, distance))[:k]
-                order = order[np.isfinite(distance[order])]
-                out["query_id"] += [query] * len(order)
-                out["vec_id"] += ids[order].tolist()
-                out["score"] += distance[order].tolist()
+                order = np.lexsort((first, distance))[:k]
+                found = sorted((distance[j], i) for j in order if np.isfinite(distance[j]) for i in ids[j])[:k]
+                out["point"] += [query] * len(found)
+                out["vec_id"] += [i for _, i in found]
+                out["score"] += [d for d, _ in found]
         return pd.DataFrame(out)
 
     return nearest
@@ -118,34 +118,37 @@ def nearest_neighbours(
     smaller ids first among equals; fewer rows where there are fewer vectors.
     Vectors that are null, all zero, or hold null or non-finite components,
     and rows without an id, take no part; all others need the same length.
-    A repeated id with the same vector counts once.  Of equal vectors only the
-    ``k + 1`` smallest ids can be results, so the rest stay out of the curves.
+    A repeated id with the same vector counts once.  Equal vectors are one
+    point on the curves, searched once, and each of their queries gets the
+    point's answer without its own id.
     """
     spark = embeddings.sparkSession
     python_ready(spark)
     vectors = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = F.forall("vector", lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
-    vectors = vectors.where(F.col("vec_id").isNotNull() & usable)
+    unique = vectors.where(F.col("vec_id").isNotNull() & usable).dropDuplicates(["vec_id", "vector"])
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
-    asks = F.col("vec_id") % every == 0
-    # Queries stay whatever their number: every one of them gets its own answer.
-    unique = vectors.dropDuplicates(["vec_id", "vector"])
-    few = unique.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
-    few = settle(few.withColumn("holds", F.lit(True)))
-    rest = unique.where(asks).join(few.select("vec_id"), "vec_id", "left_anti").withColumn("holds", F.lit(False))
-    points = settle(few.unionByName(rest))
+    # Of equal vectors only the k + 1 smallest ids can be results.
+    few = unique.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    points = few.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    points = settle(points.withColumn("point", F.monotonically_increasing_id()))
     if points.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    keys = F.pandas_udf(_curve_keys(*_fit(few)), "array<long>")
-    placed = settle(points.select("vec_id", "holds", F.posexplode(keys("vector")).alias("curve", "key")))
-    windows = _windows(placed)
-    located = points.join(windows, "vec_id")
-    held = located.where("holds").select("curve", "window", F.lit(False).alias("asks"), "vec_id", "vector")
+    queries = unique.where(F.col("vec_id") % every == 0).join(points.select("vector", "point"), "vector")
+    queries = settle(queries.select("point", F.col("vec_id").alias("query_id")))
+    keys = F.pandas_udf(_curve_keys(*_fit(points)), "array<long>")
+    placed = settle(points.select("point", F.col("ids")[0].alias("vec_id"), F.posexplode(keys("vector")).alias("curve", "key")))
+    located = points.join(_windows(placed), "point")
+    held = located.select("curve", "window", F.lit(False).alias("asks"), "point", "ids", "vector")
     around = F.explode(F.array(F.col("window") - 1, F.col("window"), F.col("window") + 1))
-    asked = located.where(asks).select("curve", around.alias("window"), F.lit(True).alias("asks"), "vec_id", "vector")
-    found = held.unionByName(asked).groupBy("curve", "window").applyInPandas(_compare(k), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order))
+    asked = located.join(queries.select("point").distinct(), "point", "left_semi")
+    asked = asked.select("curve", around.alias("window"), F.lit(True).alias("asks"), "point", "ids", "vector")
+    # One more than asked for, as a query may find itself.
+    found = held.unionByName(asked).groupBy("curve", "window").applyInPandas(_compare(k + 1), "point long, vec_id long, score double")
+    order = Window.partitionBy("point").orderBy("score", "vec_id")
+    best = found.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    others = queries.join(best, "point").where("vec_id <> query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = others.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -163,9 +166,9 @@ def _windows(placed: DataFrame) -> DataFrame:
     ranged = settle(ranged.withColumn("range", F.size(F.filter("cuts", lambda c: c <= F.col("key")))).drop("cuts"))
     earlier = Window.partitionBy("curve").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     counts = ranged.groupBy("curve", "range").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
-    number = F.row_number().over(Window.partitionBy("curve", "range").orderBy("key", "vec_id")) - 1
+    number = F.row_number().over(Window.partitionBy("curve", "range").orderBy("key", "vec_id", "point")) - 1
     numbered = ranged.withColumn("number", number).join(counts.drop("count"), ["curve", "range"])
-    return numbered.select("vec_id", "curve", F.floor((F.col("before") + F.col("number")) / WINDOW).alias("window"))
+    return numbered.select("point", "curve", F.floor((F.col("before") + F.col("number")) / WINDOW).alias("window"))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

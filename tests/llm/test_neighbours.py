@@ -50,3 +50,12 @@ def test_odd_vectors(spark):
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert got == truth
     assert nearest_neighbours(df.limit(0)).collect() == []
+
+
+def test_every_query_in_a_large_group_of_equal_vectors_gets_its_copies(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(3_000)] + [(5_000 + i, [float(i), 1.0]) for i in range(1, 50)]
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=1).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    assert len(got) == len(rows)
+    assert all(got[q] == [(i, 0.0) for i in range(11) if i != q][:10] for q in range(3_000))
