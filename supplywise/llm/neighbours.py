@@ -3,12 +3,16 @@
 Several Hilbert curves, each through its own rotated and shifted projection
 of the vectors, put similar vectors close together in a line.  Every line is
 cut into windows of equal length; a query is compared with its own window and
-the two beside it on each curve, and the nearest of all are kept.
+those beside it on each curve, and the nearest of all are kept.  How many
+curves and windows that takes is measured on some queries, whose true
+neighbours a full pass finds.  Vectors without structure can't be put in any
+useful line: then every query is compared with all vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +24,11 @@ from supplywise.sources.erp import table_path
 
 CURVES = 12
 AXES, AXIS_BITS = 8, 7
-WINDOW = 400
+# A window has at least this many vectors.  It grows with the root of their number, so that neither the windows nor their
+# length get out of hand, up to this many components.
+WINDOW, WINDOW_GROWTH, WINDOW_VALUES = 400, 12, 1 << 22
+# Queries that set how far to look, and the share of their neighbours that has to be found.
+TRIED, TRIED_RECALL = 200, 0.95
 # Rows that set the centre and the main directions of the projections.
 FIT_ROWS = 5_000
 SEED = 20
@@ -86,6 +94,23 @@ def _curve_keys(centre: np.ndarray, directions: np.ndarray, spread: np.ndarray)
     return keys
 
 
+def _closest(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and distances of the ``k`` points nearest to each query, smaller ids first among equals."""
+    sizes = (points**2).sum(axis=1)
+    for at in range(0, len(queries), 64):
+        block = queries[at : at + 64]
+        own = (block**2).sum(axis=1)[:, None]
+        rough = own + sizes - 2 * block @ points.T
+        # Products round off, so all points that may be among the nearest are measured again.
+        limit = np.partition(rough, min(k, len(points)) - 1, axis=1)[:, min(k, len(points)) - 1, None]
+        limit = limit + 8 * points.shape[1] * np.finfo(float).eps * (own + sizes.max())
+        for query, far in zip(block, rough > limit):
+            near = np.flatnonzero(~far)
+            distance = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
+            order = np.lexsort((ids[near], distance))[:k]
+            yield near[order], distance[order]
+
+
 def _compare(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The ``k`` nearest ids of a window's vectors to each query vector that looks into it."""
 
@@ -97,10 +122,9 @@ def _compare(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
             points = np.stack(held["vector"].to_numpy()).astype(float)
             ids = held["ids"].to_numpy()
             first = np.array([i[0] for i in ids])
-            for query, vector in zip(queries["point"], queries["vector"]):
-                distance = np.sqrt(((points - np.asarray(vector, dtype=float)) ** 2).sum(axis=1))
-                order = np.lexsort((first, distance))[:k]
-                found = sorted((distance[j], i) for j in order if np.isfinite(distance[j]) for i in ids[j])[:k]
+            vectors = np.stack(queries["vector"].to_numpy()).astype(float)
+            for query, (order, distance) in zip(queries["point"], _closest(points, first, vectors, k)):
+                found = sorted((d, i) for j, d in zip(order, distance) if np.isfinite(d) for i in ids[j])[:k]
                 out["point"] += [query] * len(found)
                 out["vec_id"] += [i for _, i in found]
                 out["score"] += [d for d, _ in found]
@@ -109,6 +133,33 @@ def _compare(k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return nearest
 
 
+def _how_far(points: DataFrame, asked: DataFrame, windows: DataFrame, count: int, k: int) -> tuple[int, int]:
+    """On how many curves, and how many of the ``count`` windows to either side, queries have to look."""
+    tried = asked.orderBy(F.xxhash64("vector"), "vector").limit(TRIED).select("point", "vector").collect()
+    names, vectors = [r.point for r in tried], np.array([r.vector for r in tried], dtype=float)
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            held, ids = np.stack(batch["vector"].to_numpy()).astype(float), batch["vec_id"].to_numpy()
+            for name, (order, distance) in zip(names, _closest(held, ids, vectors, k + 1)):
+                yield pd.DataFrame({"query": name, "point": batch["point"].to_numpy()[order], "vec_id": ids[order], "score": distance})
+
+    found = points.select("point", F.col("ids")[0].alias("vec_id"), "vector").mapInPandas(nearest, "query long, point long, vec_id long, score double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
+    true = found.where("point <> query").withColumn("place", place).where(F.col("place") <= k).select("query", "point")
+    own = windows.select(F.col("point").alias("query"), "curve", F.col("window").alias("own"))
+    gaps = true.join(windows, "point").join(own, ["query", "curve"]).select("query", "point", "curve", F.abs(F.col("window") - F.col("own")).alias("gap"))
+    gaps = gaps.toPandas().pivot(index=["query", "point"], columns="curve", values="gap").to_numpy()
+    # One curve with all its windows is the full comparison.
+    cost, best = count, (1, count)
+    for curves in range(1, gaps.shape[1] + 1):
+        gap = np.sort(gaps[:, :curves].min(axis=1))
+        reach = int(gap[math.ceil(TRIED_RECALL * len(gap)) - 1])
+        if curves * (2 * reach + 1) < cost:
+            cost, best = curves * (2 * reach + 1), (curves, reach)
+    return best
+
+
 def nearest_neighbours(
     embeddings: DataFrame, every: int = 100, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
@@ -138,11 +189,17 @@ def nearest_neighbours(
     queries = settle(queries.select("point", F.col("vec_id").alias("query_id")))
     keys = F.pandas_udf(_curve_keys(*_fit(points)), "array<long>")
     placed = settle(points.select("point", F.col("ids")[0].alias("vec_id"), F.posexplode(keys("vector")).alias("curve", "key")))
-    located = points.join(_windows(placed), "point")
+    total = points.count()
+    length = min(max(WINDOW, int(WINDOW_GROWTH * total**0.5)), max(WINDOW_VALUES // len(points.first()["vector"]), 1))
+    count = -(-total // length)
+    windows = settle(_windows(placed, length))
+    asked = points.join(queries.select("point").distinct(), "point", "left_semi")
+    curves, reach = _how_far(points, asked, windows, count, k) if count > 1 and not queries.isEmpty() else (1, 0)
+    windows = windows.where(F.col("curve") < curves)
+    located = points.join(windows, "point")
     held = located.select("curve", "window", F.lit(False).alias("asks"), "point", "ids", "vector")
-    around = F.explode(F.array(F.col("window") - 1, F.col("window"), F.col("window") + 1))
-    asked = located.join(queries.select("point").distinct(), "point", "left_semi")
-    asked = asked.select("curve", around.alias("window"), F.lit(True).alias("asks"), "point", "ids", "vector")
+    around = F.explode(F.sequence(F.greatest(F.col("window") - reach, F.lit(0)), F.least(F.col("window") + reach, F.lit(count - 1))))
+    asked = asked.join(windows, "point").select("curve", around.alias("window"), F.lit(True).alias("asks"), "point", "ids", "vector")
     # One more than asked for, as a query may find itself.
     found = held.unionByName(asked).groupBy("curve", "window").applyInPandas(_compare(k + 1), "point long, vec_id long, score double")
     order = Window.partitionBy("point").orderBy("score", "vec_id")
@@ -152,8 +209,8 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _windows(placed: DataFrame) -> DataFrame:
-    """Cut every curve into windows of ``WINDOW`` vectors.
+def _windows(placed: DataFrame, length: int) -> DataFrame:
+    """Cut every curve into windows of ``length`` vectors.
 
     Rows are numbered within ranges of keys and each range starts where the
     one before it ends, so no task sorts a whole curve and a window does not
@@ -168,7 +225,7 @@ def _windows(placed: DataFrame) -> DataFrame:
     counts = ranged.groupBy("curve", "range").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
     number = F.row_number().over(Window.partitionBy("curve", "range").orderBy("key", "vec_id", "point")) - 1
     numbered = ranged.withColumn("number", number).join(counts.drop("count"), ["curve", "range"])
-    return numbered.select("point", "curve", F.floor((F.col("before") + F.col("number")) / WINDOW).alias("window"))
+    return numbered.select("point", "curve", F.floor((F.col("before") + F.col("number")) / length).alias("window"))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+import pandas as pd
 
 from supplywise.llm.neighbours import hilbert_keys, nearest_neighbours
 
@@ -59,3 +60,16 @@ def test_every_query_in_a_large_group_of_equal_vectors_gets_its_copies(spark):
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert len(got) == len(rows)
     assert all(got[q] == [(i, 0.0) for i in range(11) if i != q][:10] for q in range(3_000))
+
+
+def test_recall_holds_in_larger_tables_with_and_without_clusters(spark):
+    rng = np.random.default_rng(5)
+    loose = rng.normal(size=(50_000, 32))
+    tight = rng.normal(size=(1_000, 32))[np.arange(50_000) % 1_000] + 0.1 * loose
+    for points in (loose, tight):
+        got = nearest_neighbours(spark.createDataFrame(pd.DataFrame({"vec_id": range(len(points)), "embedding": list(points)})), every=500).collect()
+        truth = brute_force(enumerate(points.tolist()), every=500)
+        hits = sum(r.vec_id in {i for i, _ in truth[r.query_id]} for r in got)
+        print("recall", hits / 1_000)
+        assert len(got) == 1_000
+        assert hits >= 900
