@@ -4,8 +4,8 @@ Elements and text runs that occur on exactly the same pages of a host, in the
 same numbers, form a class; classes that hold elements and occur on most
 pages are nested by their elements' places and make up the host's template.
 What the template leaves open are slots.  The text of a page is what stands
-in its article's slots; where no article is marked, in all slots outside
-menus, notices and the like, without the template's own text.
+in its slots outside menus, notices and the like, without the template's own
+text.  If most of it is in a marked article, the rest is left out.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from supplywise.sources.erp import table_path
 
 # A class belongs to the template if it is on this many pages and on half of the host's pages.
 MIN_PAGES = 3
+# Less text than this many characters is no main text beside an article.
+LEAST_MAIN = 100
 
 # Elements that hold others; only these nest, so forgotten ends of paragraphs do no harm.
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table figure details dialog fieldset blockquote".split())
@@ -113,9 +115,8 @@ def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             mark = xxh64_intdigest((page or "").encode("utf-8", "surrogatepass"))
             rows.append((host, 0, True, _token(mark)))
             rows += [(host, t, True, _token(mark, n)) for t, n in tokens.items()]
-            if not any(inside for _, _, inside in blocks):
-                texts = Counter(t for _, t, _ in blocks)
-                rows += [(host, t, False, _token(mark, n)) for t, n in texts.items()]
+            texts = Counter(t for _, t, _ in blocks)
+            rows += [(host, t, False, _token(mark, n)) for t, n in texts.items()]
         yield pd.DataFrame(rows, columns=["host", "token", "is_element", "share"])
 
 
@@ -124,22 +125,32 @@ def host_templates(pages: DataFrame) -> DataFrame:
     tokens = pages.select("host", "html").mapInPandas(_page_tokens, "host string, token long, is_element boolean, share long")
     # Equal sums of shares stand for equal occurrence vectors; the modulus keeps sums in range.
     vector = F.sum(F.pmod("share", F.lit(1 << 31))).alias("vector")
-    counted = settle(tokens.groupBy("host", "token", "is_element").agg(F.count("*").alias("pages"), vector, F.bit_xor("share").alias("mark")))
+    counted = tokens.groupBy("host", "token", "is_element").agg(F.count("*").alias("pages"), vector, F.bit_xor("share").alias("mark"))
+    counted = settle(counted.where((F.col("pages") >= MIN_PAGES) | (F.col("token") == 0)))
     sizes = counted.where("token = 0").select("host", F.col("pages").alias("host_pages"))
-    common = counted.where(F.col("pages") >= MIN_PAGES).join(sizes, "host").where("2 * pages >= host_pages and token <> 0")
+    common = counted.where("token <> 0").join(sizes, "host").where("2 * pages >= host_pages")
     classes = common.groupBy("host", "pages", "vector", "mark").agg(
         F.max("is_element").alias("nested"), F.collect_list(F.when(~F.col("is_element"), F.col("token"))).alias("texts"))
     return classes.where("nested").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")).where(F.size("template") > 0)
 
 
+def _main_blocks(blocks: list[tuple[str, int, bool]], template: frozenset[int]) -> list[str]:
+    """The texts that stand in the slots of the main text."""
+    # Pages or articles that are copies of each other are all template; they keep their text.
+    slots = [b for b in blocks if b[1] not in template] or blocks
+    if not any(inside for _, _, inside in slots):
+        slots = [b for b in blocks if b[2] or b[1] not in template] or slots
+    article = [text for text, _, inside in slots if inside]
+    beside = sum(len(text) for text, _, inside in slots if not inside)
+    if article and beside <= max(sum(map(len, article)), LEAST_MAIN):
+        return article
+    return [text for text, _, _ in slots]
+
+
 def page_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of one page, given its host's template text."""
     _, blocks = read_page(page)
-    chosen = [text for text, _, inside in blocks if inside]
-    if not chosen:
-        # Pages that are copies of each other are all template; they keep their text.
-        chosen = [text for text, token, _ in blocks if token not in template] or [text for text, _, _ in blocks]
-    return "\n".join(chosen)
+    return "\n".join(_main_blocks(blocks, template))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:

@@ -38,3 +38,15 @@ def test_long_and_broken_markup():
     assert page_text("<article>" + "<p>x " * 20_000).count("\n") == 19_999
     assert page_text("<article><p>a</article><article><p>b" + "<" * 1000) == "a\nb" + "<" * 1000
     assert page_text("<main><article><p>in</p><div class=comments><p>out</p></div></article></main><p>beside") == "in"
+
+
+def test_template_text_inside_articles_and_main_text_outside_them(spark):
+    story = "A long story that goes on and on. " * 10
+    rows = [(i, "http://a.com/", f"<body><article><p>Story {i}</p><p>Read on with our app</p></article></body>") for i in range(4)]
+    rows += [(10 + i, "http://b.com/", f"<body><article>Teaser {i}</article><div><p>{i} {story}</p></div></body>") for i in range(4)]
+    rows += [(20 + i, "http://c.com/", f"<body><article>Same article</article><p>{i} visits</p></body>") for i in range(4)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    for i in range(4):
+        assert got[i] == f"Story {i}"
+        assert got[10 + i] == f"Teaser {i}\n{i} {story.strip()}"
+        assert got[20 + i] == "Same article"
