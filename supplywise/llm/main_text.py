@@ -14,6 +14,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,14 @@ BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption sum
 SILENT = "script|style|title|noscript|template|textarea|select|button|iframe|svg|math|object"
 BESIDE = frozenset("head nav header footer aside form dialog".split())
 BESIDE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert".split())
-# Words in an element's class or id that mark it as no part of the article.
+# Words in an element's class or id that hint that it is no part of the article; its text has to confirm it.
 BESIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal nav"
     " navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar social sponsor sponsored subscribe widget".split())
 
+# Such words say nothing about these: they name the layout of the page.
+NEVER_BESIDE = frozenset("html body main article".split())
+
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
@@ -49,27 +53,45 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _WORDS = re.compile(r"[a-z]+")
 
 
-def _beside(tag: str, rest: str) -> tuple[bool, str]:
-    """Whether an element stands beside the article, and its class for telling it apart."""
+def _beside(tag: str, rest: str) -> tuple[bool, bool, str]:
+    """Whether an element stands beside the article, whether its names hint at that, and its class for telling it apart."""
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(rest)} if "=" in rest else {}
     words = _WORDS.findall(names.get("class", "") + " " + names.get("id", ""))
-    return tag in BESIDE or names.get("role") in BESIDE_ROLES or not BESIDE_WORDS.isdisjoint(words), names.get("class", "")
+    hinted = tag not in NEVER_BESIDE and not BESIDE_WORDS.isdisjoint(words)
+    return tag in BESIDE or names.get("role") in BESIDE_ROLES, hinted, names.get("class", "")
 
 
 def _token(*parts: object) -> int:
     return xxh64_intdigest("\0".join(map(str, parts)).encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def read_page(page: str | None) -> tuple[Counter, list[tuple[str, int, bool]]]:
-    """Element tokens of a page with their numbers, and its text blocks outside menus and the like.
+class Block(NamedTuple):
+    """A run of text, a token of text and place, whether it is in an article, and its innermost hinted element."""
+
+    text: str
+    token: int
+    inside: bool
+    within: int
+
+
+class Hinted(NamedTuple):
+    """The next hinted element around a hinted element, and whether an article begins in it."""
+
+    around: int
+    has_article: bool
 
-    A token names an element by its place among containers.  A block has its
-    text, a token of text and place, and whether it stands in an article.
+
+def read_page(page: str | None) -> tuple[Counter, list[Block], list[Hinted]]:
+    """Element tokens of a page with their numbers, its text blocks outside menus and the like, and its hinted elements.
+
+    A token names an element by its place among containers.  The first hinted
+    element stands for the whole page.
     """
     tokens: Counter = Counter()
-    blocks: list[tuple[str, int, bool]] = []
-    # Open containers: tag, token, beside the article, inside an article.
-    stack = [("", 0, False, False)]
+    blocks: list[Block] = []
+    hinted = [Hinted(0, False)]
+    # Open containers: tag, token, beside the article, inside an article, innermost hinted element.
+    stack = [("", 0, False, False, 0)]
     held: list[str] = []
     at = 0
 
@@ -78,7 +100,7 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, int, bool]]]:
             text = " ".join(html.unescape("".join(held)).split())
             held.clear()
             if text:
-                blocks.append((text, _token(stack[-1][1], text), stack[-1][3]))
+                blocks.append(Block(text, _token(stack[-1][1], text), stack[-1][3], stack[-1][4]))
 
     page = page or ""
     for m in _MARKUP.finditer(page):
@@ -96,26 +118,33 @@ def read_page(page: str | None) -> tuple[Counter, list[tuple[str, int, bool]]]:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
                 del stack[depth or len(stack) :]
             else:
-                beside, name = _beside(tag, m["rest"])
-                token = _token(stack[-1][1], tag, name)
+                beside, hint, name = _beside(tag, m["rest"])
+                _, around, silent, inside, within = stack[-1]
+                token = _token(around, tag, name)
                 tokens[token] += 1
-                stack.append((tag, token, beside or stack[-1][2], tag in ("article", "main") or stack[-1][3]))
+                if tag in ("article", "main"):
+                    inside = True
+                    hinted[within] = Hinted(hinted[within].around, True)
+                if hint:
+                    hinted.append(Hinted(within, False))
+                    within = len(hinted) - 1
+                stack.append((tag, token, beside or silent, inside, within))
     if not stack[-1][2]:
         held.append(page[at:])
     close_block()
-    return tokens, blocks
+    return tokens, blocks, hinted
 
 
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for host, page in zip(batch["host"], batch["html"]):
-            tokens, blocks = read_page(page)
+            tokens, blocks, _ = read_page(page)
             # The page's share of each occurrence vector: pages are told apart by their content.
             mark = xxh64_intdigest((page or "").encode("utf-8", "surrogatepass"))
             rows.append((host, 0, True, _token(mark)))
             rows += [(host, t, True, _token(mark, n)) for t, n in tokens.items()]
-            texts = Counter(t for _, t, _ in blocks)
+            texts = Counter(b.token for b in blocks)
             rows += [(host, t, False, _token(mark, n)) for t, n in texts.items()]
         yield pd.DataFrame(rows, columns=["host", "token", "is_element", "share"])
 
@@ -134,23 +163,43 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return classes.where("nested").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")).where(F.size("template") > 0)
 
 
-def _main_blocks(blocks: list[tuple[str, int, bool]], template: frozenset[int]) -> list[str]:
+def _without_hinted(blocks: list[Block], hinted: list[Hinted], template: frozenset[int]) -> list[Block]:
+    """The blocks outside those hinted elements that their text shows to be no article.
+
+    That is so if as much text stands around the element, or if it has little
+    text and no marked article.  The template's own text does not count.
+    """
+    direct = [0] * len(hinted)
+    for b in [b for b in blocks if b.token not in template] or blocks:
+        direct[b.within] += len(b.text)
+    own, has_article = direct.copy(), [h.has_article for h in hinted]
+    for k in range(len(hinted) - 1, 0, -1):
+        own[hinted[k].around] += own[k]
+        has_article[hinted[k].around] |= has_article[k]
+    beside, near = [False], [0]
+    for k, (around, _) in enumerate(hinted[1:], 1):
+        near.append(near[around] + direct[around])
+        beside.append(beside[around] or near[k] >= own[k] or own[k] < LEAST_MAIN and not has_article[k])
+    return [b for b in blocks if not beside[b.within]]
+
+
+def _main_blocks(blocks: list[Block], template: frozenset[int]) -> list[str]:
     """The texts that stand in the slots of the main text."""
     # Pages or articles that are copies of each other are all template; they keep their text.
-    slots = [b for b in blocks if b[1] not in template] or blocks
-    if not any(inside for _, _, inside in slots):
-        slots = [b for b in blocks if b[2] or b[1] not in template] or slots
-    article = [text for text, _, inside in slots if inside]
-    beside = sum(len(text) for text, _, inside in slots if not inside)
+    slots = [b for b in blocks if b.token not in template] or blocks
+    if not any(b.inside for b in slots):
+        slots = [b for b in blocks if b.inside or b.token not in template] or slots
+    article = [b.text for b in slots if b.inside]
+    beside = sum(len(b.text) for b in slots if not b.inside)
     if article and beside <= max(sum(map(len, article)), LEAST_MAIN):
         return article
-    return [text for text, _, _ in slots]
+    return [b.text for b in slots]
 
 
 def page_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text of one page, given its host's template text."""
-    _, blocks = read_page(page)
-    return "\n".join(_main_blocks(blocks, template))
+    _, blocks, hinted = read_page(page)
+    return "\n".join(_main_blocks(_without_hinted(blocks, hinted, template), template))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:

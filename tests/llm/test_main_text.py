@@ -50,3 +50,14 @@ def test_template_text_inside_articles_and_main_text_outside_them(spark):
         assert got[i] == f"Story {i}"
         assert got[10 + i] == f"Teaser {i}\n{i} {story.strip()}"
         assert got[20 + i] == "Same article"
+
+
+def test_names_of_the_layout_do_not_empty_a_page():
+    story = "A long story that goes on and on. " * 10
+    comments = "<div class=comments><article>Nice!</article></div>"
+    for page in ("<body class='has-sidebar'><p>{}</p>", "<html id=comments-open><main class='with-sidebar'><p>{}</p></main>",
+                 "<article class='no-comments'>{}" + comments + "</article>", "<div class='content-sidebar-wrap'><p>{}</p>" + comments + "</div>",
+                 "<p>1 May</p><div class='has-sidebar'><p>{}</p></div>"):
+        assert story.strip() in page_text(page.format(story))
+        assert "Nice!" not in page_text(page.format(story))
+    assert page_text("<div class='has-sidebar'><article>Short</article></div>") == "Short"
