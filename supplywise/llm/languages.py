@@ -19,8 +19,8 @@ from supplywise.llm.common import free_name, let, python_ready, settle
 from supplywise.llm.url_rules import split_url
 from supplywise.sources.erp import table_path
 
-# Labelled texts that train the letter model, at most about this many, chosen by a hash of their text.
-TRAIN_ROWS = 4_000
+# Different labelled texts that train the letter model, at most about this many per language, chosen by a hash of their text.
+TRAIN_TEXTS = 1_000
 BUCKETS = 1 << 16
 # Triples of one text depend on each other: no text counts for more than this many independent ones.
 EVIDENCE = 60.0
@@ -41,20 +41,24 @@ def _triples(text: str) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and log probabilities of triples per language, from columns language and text."""
+    """Languages, and log probabilities of triples per language, from columns language and text.
+
+    Every labelled language is trained, however rare it is.
+    """
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         totals = np.zeros(BUCKETS, dtype=np.int64)
         for text in rows["text"]:
             totals += np.bincount(_triples(text), minlength=BUCKETS)
-        return pd.DataFrame({"language": [rows["language"].iloc[0]], "counts": [totals]})
+        return pd.DataFrame({"language": [rows["language"].iloc[0]], "counts": [totals.tobytes()]})
 
     python_ready(labelled.sparkSession)
     usable = labelled.where("language <> '' and trim(text) <> ''")
-    total = max(usable.count(), 1)
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(total)) < TRAIN_ROWS)
-    found = sorted(chosen.groupBy("language").applyInPandas(count, "language string, counts array<long>").collect())
-    counts = np.array([r.counts for r in found], dtype=float).reshape(len(found), BUCKETS)
+    sizes = usable.groupBy("language").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    drawn = F.pmod(F.xxhash64("text"), F.greatest("texts", F.lit(1))) < TRAIN_TEXTS
+    chosen = usable.join(F.broadcast(sizes), "language").where(drawn).select("language", "text").distinct()  # one row per language
+    found = sorted(chosen.groupBy("language").applyInPandas(count, "language string, counts binary").collect())
+    counts = np.array([np.frombuffer(r.counts, dtype=np.int64) for r in found], dtype=float).reshape(len(found), BUCKETS)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     # Triples that training has not met count as evenly spread.
     return [r.language for r in found], np.log(0.9 * shares + 0.1 / BUCKETS).T.astype(np.float32)

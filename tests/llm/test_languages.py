@@ -32,3 +32,12 @@ def test_odd_rows(spark, data_dir):
     assert [r.found for r in in_known_language(made).collect()] == [4, 5]
     assert document_evidence(made.withColumn("lang", F.lit(None).cast("string")), "f").where("f.kept").count() == 5
     assert in_known_language(docs.limit(0)).count() == 0
+
+
+def test_rare_languages_are_trained_in_large_tables(spark):
+    common = spark.range(40_000).select(F.lit("en").alias("lang"), F.concat(F.lit("the cat sat on the mat and the dog saw number "), F.col("id")).alias("text"))
+    copies = spark.range(5_000).select(F.lit("en").alias("lang"), F.lit("many copies of one and the same text").alias("text"))
+    rare = [("el", "Η γάτα κάθεται στο χαλί και κοιτάζει τον σκύλο"), ("ru", "Кошка сидит на ковре и смотрит на собаку"), ("ka", "კატა ზის ხალიჩაზე და უყურებს ძაღლს")]
+    docs = common.unionByName(copies).unionByName(spark.createDataFrame(rare, "lang string, text string")).withColumn("source", F.lit("a"))
+    assert train(docs.select(F.col("lang").alias("language"), "text"))[0] == ["el", "en", "ka", "ru"]
+    assert {r.lang for r in in_known_language(docs).where("lang <> 'en'").collect()} == {"el", "ru", "ka"}
