@@ -24,7 +24,7 @@ from supplywise.llm.pieces import SPACE, PieceModel, Memory, load_model, model_b
 from supplywise.sources.erp import table_path
 
 # Characters that one task encodes at once; longer texts are split.
-CHUNK = 1 << 17
+CHUNK = 1 << 15
 # Characters seen beyond both borders of a chunk; no piece may be longer.
 MARGIN = 32
 # The state of the border before the first and after the last character.

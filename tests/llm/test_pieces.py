@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from supplywise.llm.encoding import decode, decode_pieces, encode_documents, piece_ids
+from supplywise.llm.encoding import CHUNK, decode, decode_pieces, encode_documents, piece_ids
 from supplywise.llm.packing import best_fit, pack_documents
 from supplywise.llm.pieces import load_model, model_bytes
 from supplywise.llm.token_counts import token_count
@@ -77,3 +77,10 @@ def test_packed_rows_give_back_every_document(spark, model, texts):
         assert ids == loaded.processor.encode(text or "")
         assert "▁" in (text or "") or decode(ids, loaded) == (text or "")
     assert pack_documents(docs.limit(0), model).collect() == []
+
+
+def test_longest_documents_are_encoded_in_parts_with_the_same_ids(spark, model, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where(F.char_length("text") > CHUNK).select("doc_id", "text")
+    assert docs.count() > 0
+    parts, whole = ({r.doc_id: r.pieces for r in encode_documents(docs, model, chunk=c).collect()} for c in (CHUNK, 1 << 30))
+    assert parts == whole
