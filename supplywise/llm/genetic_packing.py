@@ -13,10 +13,8 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator
 from statistics import median_high
 
 import pandas as pd
@@ -25,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywise.llm.common import python_ready, settle
-from supplywise.llm.memory import BatchMemory
 from supplywise.llm.packing import RoomTree
+from supplywise.llm.word_tokens import word_encoder
 from supplywise.sources.erp import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -42,31 +40,6 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, lot l
 Packing = list[list[int]]
 
 
-@cache
-def word_encoder(tokenizer: str) -> Callable[[Iterable[str]], list[bytes]]:
-    """Token ids of many texts as little-endian 32-bit integers.
-
-    The tokenizer has to treat white space as a border that leaves no token,
-    so texts are put together from their words, each encoded once.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    library = Tokenizer.from_str(tokenizer)
-
-    def ids_of(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in library.encode_batch(words, add_special_tokens=False)]
-
-    known = BatchMemory(ids_of)
-
-    def encode(texts: Iterable[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        ids = known.of(set().union(*words))
-        return [b"".join(map(ids.__getitem__, w)) for w in words]
-
-    return encode
-
-
 def tokenizer_json(path: str | None = None) -> str:
     """A tokenizer file's content, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -81,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, id_col: str = "doc_
         encode, lot = word_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["id"], encode(batch["text"])):
+            for doc, ids in zip(batch["id"], encode(batch["text"].tolist())):
                 ids += SEPARATOR.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from supplywise.llm.common import python_ready, settle
 from supplywise.llm.perfect_hash import PerfectHash, build_slice, slice_of
 from supplywise.llm.pieces import SPACE, model_bytes
+from supplywise.llm.word_tokens import byte_letters
 from supplywise.sources.erp import table_path
 
 # Pairs whose numbers and counts a worker holds at once, about 18 bytes each; more pairs take further rounds.
@@ -59,9 +60,7 @@ def load_tokenizers(a_json: str, b_model: bytes) -> Tokenizers:
     from sentencepiece import SentencePieceProcessor
 
     model = json.loads(a_json)["model"]
-    # Byte-level tokens show bytes as letters: those that print stand for themselves, the others, in order, for 256 and on.
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    letters = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+    letters = byte_letters()
     merged = ("".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"])
     if any(model["vocab"][token] != 256 + k for k, token in enumerate(merged)):
         raise ValueError("the tokenizer's ids don't follow its merges")

@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from supplywise.llm.genetic_packing import cross, evolve, fewest, pack_densely, place, tokenizer_json
+from supplywise.llm.word_tokens import word_encoder
 
 PARTS = [" ", "\n", "\t", "It's", "THE", "ing", "12", ".", "é", "é", "́", "日本", "😀", "  ", "<|endoftext|>", "\x00", " ", "Σ", "İ"]
 
@@ -58,3 +59,14 @@ def test_evolution_beats_best_fit_where_three_documents_fill_a_sequence():
     for _ in range(30):
         population = evolve(lengths, population, 1000, rng)
     assert fewest(lengths, 1000) <= len(population[0]) < greedy
+
+
+def test_token_ids_equal_the_library_for_every_common_character():
+    library = Tokenizer.from_str(tokenizer_json())
+    letters = [chr(c) for c in (*range(1, 0x250), *range(0x370, 0x460), *range(0x2000, 0x2070)) if chr(c).isprintable() or c < 128]
+    texts = [text for c in letters for text in (c, f"a{c}b", f"1{c}{c}2", f"'{c}re", f"it's{c}'ll")]
+    rng = random.Random(8)
+    signs = ["'", "'s", "'re", "l'", "s", "ve", ".", "_", "7", " ", "\n", "é", "É", "“", "–", "x"]
+    texts += ["", *("".join(rng.choices(signs, k=rng.randrange(1, 12))) for _ in range(20_000))]
+    for text, ids in zip(texts, word_encoder(tokenizer_json())(texts)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
