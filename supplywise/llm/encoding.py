@@ -10,6 +10,7 @@ are then split into pieces independently.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -20,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywise.llm.common import free_name, python_ready, settle
-from supplywise.llm.pieces import SPACE, PieceModel, Memory, load_model, model_bytes
+from supplywise.llm.memory import BatchMemory
+from supplywise.llm.pieces import SPACE, PieceModel, load_model, model_bytes
 from supplywise.sources.erp import table_path
 
 # Characters that one task encodes at once; longer texts are split.
 CHUNK = 1 << 15
 # Characters seen beyond both borders of a chunk; no piece may be longer.
 MARGIN = 32
+_WORD_START = re.compile(" (?<=[^ ] )")
 # The state of the border before the first and after the last character.
 EDGE = 0
 
@@ -53,7 +56,23 @@ def _matches(model: PieceModel, text: str) -> list[list[tuple[int, int]]]:
 
 
 def transfer(model: PieceModel, text: str, first: int, last: int) -> dict[int, set[int]]:
-    """The transfer matrix of ``text[first:last]``: states of its last border, each with the first border's states that lead there."""
+    """The transfer matrix of ``text[first:last]``: states of its last border, each with the first border's states that lead there.
+
+    No piece reaches over a space after another character.  All paths meet
+    there, so only the text up to the first and from the last such space counts.
+    """
+    meet = _WORD_START.search(text, first, last)
+    if meet is None:
+        return walk(model, text, first, last)
+    at = meet.start()
+    cut = max(at, text.rfind(" ", at, last))
+    while cut > at and text[cut - 1] == " ":
+        cut -= 1
+    return combine(walk(model, text[:at], first, at), walk(model, text[cut:], 0, last - cut))
+
+
+def walk(model: PieceModel, text: str, first: int, last: int) -> dict[int, set[int]]:
+    """The transfer matrix of ``text[first:last]``, from every character of it."""
     matches = _matches(model, text)
     # Pieces that end at a position, with the entry states they can be reached from as bits.
     ends: dict[int, list[tuple[int, int]]] = {}
@@ -106,19 +125,31 @@ def settle_borders(matrices: list[dict[int, set[int]]]) -> list[int]:
 
 
 @cache
-def encoder(model: bytes) -> Callable[[str], np.ndarray]:
-    """A function from texts as the model sees them to their piece ids; a Python process keeps its words for later tasks."""
+def encoder(model: bytes) -> Callable[[Iterable[str]], list[np.ndarray]]:
+    """Piece ids of many texts as the model sees them; the SentencePiece library splits each new word once."""
     loaded = load_model(model)
-    known = Memory(lambda word: array("i", loaded.split_word(word)).tobytes()).__getitem__
-    return lambda text: np.frombuffer(b"".join(map(known, loaded.words(text))), dtype=np.int32)
+    # A character outside the vocabulary in front keeps the library from adding a space to the word.
+    lead = next(c for c in map(chr, range(32)) if c not in loaded.letters)
+    skip = len(loaded.processor.encode(lead))
+    known = BatchMemory(lambda words: [array("I", ids[skip:]).tobytes() for ids in loaded.processor.encode([lead + w for w in words], num_threads=1)])
+
+    def encode(texts: Iterable[str]) -> list[np.ndarray]:
+        words = [loaded.words(t) for t in texts]
+        ids = known.of(set().union(*words))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, w)), dtype="<u4") for w in words]
+
+    return encode
 
 
-def _encode_chunk(encode: Callable[[str], np.ndarray], text: str, first: int, last: int, entry: int, leave: int) -> np.ndarray:
-    """Pieces that start in ``text[first:last]``, given the states of both borders."""
-    start, seen = (first, first) if entry == EDGE else _bounds(entry, first)
-    end = len(text) if leave == EDGE else _bounds(leave, last)[1]
-    # The piece over the first border belongs to the chunk before.
-    return encode(text[start:end])[len(encode(text[start:seen])) :]
+def _encode_chunks(encode: Callable[[Iterable[str]], list[np.ndarray]], chunks: Iterable[tuple[str, int, int, int, int]]) -> list[np.ndarray]:
+    """Pieces that start in ``text[first:last]`` of each chunk, given the states of both borders."""
+    texts, before = [], []
+    for text, first, last, entry, leave in chunks:
+        start, seen = (first, first) if entry == EDGE else _bounds(entry, first)
+        texts.append(text[start : len(text) if leave == EDGE else _bounds(leave, last)[1]])
+        # The piece over the first border belongs to the chunk before.
+        before.append(text[start:seen])
+    return [ids[len(skipped) :] for ids, skipped in zip(encode(texts), encode(before))]
 
 
 def decode(ids: Iterable[int], model: PieceModel) -> str:
@@ -161,7 +192,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", out:
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode, loaded = encoder(model), load_model(model)
         for texts in batches:
-            ids = [encode(t) for t in texts]
+            ids = encode(texts)
             yield pd.DataFrame({"ids": ids, "restored": [decode(i.tolist(), loaded) == t[1:] for i, t in zip(ids, texts)]})
 
     is_long = F.char_length(out) > chunk
@@ -195,7 +226,7 @@ def _encode_long(rows: DataFrame, model: bytes, out: str, chunk: int) -> DataFra
     def parts_of(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         encode = encoder(model)
         for columns in batches:
-            yield pd.Series([_encode_chunk(encode, *r) for r in zip(*columns)], dtype=object)
+            yield pd.Series(_encode_chunks(encode, zip(*columns)), dtype=object)
 
     # Rows are told apart by their text; equal texts share the work.
     row = F.struct(F.xxhash64(out), F.sha2(F.col(out).cast("binary"), 256)).cast("string")

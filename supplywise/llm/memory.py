@@ -1,30 +1,37 @@
-"""Memories of computed words that stay within a number of bytes."""
+"""A memory of computed words that stays within a number of bytes."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Set
-from typing import Any
 
 # Bytes that one memory of a Python worker may take, by estimate.
-MEMORY_BYTES = 24 << 20
-# An entry's own cost: table slot, key and value headers.
-ENTRY_BYTES = 160
+MEMORY_BYTES = 32 << 20
+# An entry's own cost: table slots, and the headers of word and value.
+ENTRY_BYTES = 150
 
 
 class BatchMemory:
-    """Remembers what ``compute`` returns for a list of words; forgets all before it would outgrow ``limit`` bytes."""
+    """Remembers what ``compute`` returns for a list of words.
 
-    def __init__(self, compute: Callable[[list[str]], list[Any]], limit: int = MEMORY_BYTES, weight: Callable[[Any], int] = len):
-        self.compute, self.limit, self.weight = compute, limit, weight
-        self.known: dict[str, Any] = {}
+    Once half of ``limit`` is full, a new table begins.  Words of the table
+    before it move over when they come again, the others go with it.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], limit: int = MEMORY_BYTES):
+        self.compute, self.limit = compute, limit
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
-    def of(self, words: Set[str]) -> dict[str, Any]:
+    def of(self, words: Set[str]) -> dict[str, bytes]:
         """A table that holds at least ``words``; good until the next call."""
-        if self.size > self.limit:
-            self.known, self.size = {}, 0
-        new = list(words.difference(self.known))
-        for word, value in zip(new, self.compute(new)):
-            self.known[word] = value
-            self.size += ENTRY_BYTES + len(word) + self.weight(value)
+        if self.size > self.limit // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        missing = words - self.known.keys()
+        again = missing & self.older.keys()
+        found = {word: self.older[word] for word in again}
+        new = list(missing - again)
+        found.update(zip(new, self.compute(new)))
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
+        self.known.update(found)
         return self.known

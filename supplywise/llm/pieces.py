@@ -132,40 +132,6 @@ class PieceModel:
                 runs += [letter, ""]
         return [r for r in runs if r]
 
-    def split_word(self, word: str) -> list[int]:
-        """Piece ids of a word: the longest piece that fits comes next, and dead ends are left again."""
-        out: list[int] = []
-        piece_of, known, longest = self.ids.get, self._fits.get, self.matches.longest_prefix
-        for run in self.known_runs(word):
-            whole = piece_of(run)
-            if whole is not None:
-                out.append(whole)
-                continue
-            if len(run) == 1:
-                out += self.fallback(run)
-                continue
-            # No piece from here is longer than the vocabulary's longest match with the rest.
-            path, at, dead, end, size = [], 0, set(), longest(run), len(run)
-            while at < size:
-                while end > at:
-                    piece = piece_of(run[at:end])
-                    if piece is not None and end not in dead:
-                        fits = not path or known(path[-1] << 32 | piece)
-                        if fits or (fits is None and self.fit(path[-1], piece)):
-                            path.append(piece)
-                            at = end
-                            if at < size:
-                                end += longest(run[end:])
-                            break
-                    end -= 1
-                else:
-                    # Each prefix has one split only, so no other way leads on from here.
-                    dead.add(at)
-                    end = at - 1
-                    at -= len(self.pieces[path.pop()])
-            out += path
-        return out
-
 
 _LOADED: dict[bytes, PieceModel] = {}
 

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from supplywise.llm.encoding import CHUNK, decode, decode_pieces, encode_documents, piece_ids
+from supplywise.llm.encoding import CHUNK, decode, decode_pieces, encode_documents, piece_ids, transfer, walk
+from supplywise.llm.memory import BatchMemory
 from supplywise.llm.packing import best_fit, pack_documents
 from supplywise.llm.pieces import load_model, model_bytes
 from supplywise.llm.token_counts import token_count
@@ -40,6 +41,26 @@ def test_encoding_equals_the_library(spark, model, texts):
     assert piece_ids(df.limit(0).withColumn("doc_id", F.lit(1))).collect() == []
 
 
+def test_transfer_matrices_equal_a_walk_over_every_character(model):
+    loaded, rng = load_model(model), random.Random(12)
+    for _ in range(3000):
+        text = "".join(rng.choices([*PARTS, " ", " "], k=rng.randrange(1, 40))).replace("▁", " ")
+        first, last = sorted(rng.choices(range(len(text) + 1), k=2))
+        if first < last:
+            assert transfer(loaded, text, first, last) == walk(loaded, text, first, last), (text, first, last)
+
+
+def test_memories_stay_within_their_bound():
+    asked = []
+    memory = BatchMemory(lambda words: asked.extend(words) or [w.encode() for w in words], limit=20_000)
+    for k in range(200):
+        words = {"often", *(f"{k}-{i}" for i in range(20))}
+        known = memory.of(words)
+        assert all(known[w] == w.encode() for w in words)
+        assert memory.size + 160 * len(memory.older) < 30_000
+    assert asked.count("often") == 1
+
+
 def test_counts_equal_the_library(spark, model, texts):
     library = load_model(model).processor
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
