@@ -1,100 +1,26 @@
-"""Distributed ranking and exact quantiles.
+"""Distributed ranking, running sums and exact quantiles.
 
 A window without ``partitionBy`` (or partitioned by a key holding a third of
-the rows) sends everything to one task.  These helpers rank in parallel:
-
-1. range-partition on ``(group..., value)`` -- a hot group is split over
-   several tasks, and equal keys always land in the same task;
-2. number rows inside each task with a small vectorised pass over Arrow
-   batches (``mapInPandas``), carrying counters across batches;
-3. add, per task and group, the number of rows of that group in earlier
-   tasks -- a table with at most one row per (task, group).
+the rows) sends everything to one task.  These helpers work in parallel:
+
+1. range-partition on ``(group..., value)``, so a hot group is split over
+   several slices;
+2. add up inside each slice with a window;
+3. add what the group's earlier slices hold -- a table with at most one row
+   per slice and group.
+
+Where ties share a rank, only the distinct values are sorted, each with its
+number of rows, so a mass of equal values is one row from the start.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-from supplywise.session import checkpoint_root, ship_package
-
-_POS, _FIRST, _CUM = "_rk_pos", "_rk_first", "_rk_cum"
-
-
-def _start(i: int) -> str:
-    return f"_rk_s{i}"
-
-
-def _changed(values: pd.Series, previous, has_previous: bool) -> np.ndarray:
-    """True where a row differs from the row before it (the first row is compared with ``previous``)."""
-    cur = values.to_numpy(dtype=object)
-    prev = np.empty(len(cur), dtype=object)
-    if len(cur):
-        prev[0] = previous
-        prev[1:] = cur[:-1]
-    cur_na, prev_na = pd.isna(cur), pd.isna(prev)
-    equal = np.fromiter((a == b for a, b in zip(cur, prev)), dtype=bool, count=len(cur))
-    changed = ~np.where(cur_na | prev_na, cur_na & prev_na, equal)
-    if len(cur) and not has_previous:
-        changed[0] = True
-    return changed
-
-
-def _local_positions(by: list[str], sort_cols: list[str], value_cols: list[str], sum_col: str | None = None):
-    """Per task: position of each row in its group, position of the first equal value,
-    and the sort key where the group's run in this task starts (a data-derived
-    identity of the task's slice of the group)."""
-
-    def run(batches):
-        last = None  # previous row's values, carried across batches
-        last_pos = last_first = -1
-        last_start: dict = {}
-        last_cum = 0.0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            has_prev = last is not None
-            idx = np.arange(n)
-            new_group = np.zeros(n, dtype=bool)
-            for c in by:
-                new_group |= _changed(pdf[c], last[c] if has_prev else None, has_prev)
-            if not has_prev:
-                new_group[0] = True
-            new_value = new_group.copy()
-            for c in value_cols:
-                new_value |= _changed(pdf[c], last[c] if has_prev else None, has_prev)
-            group_start = np.maximum.accumulate(np.where(new_group, idx, -1))
-            pos = np.where(group_start >= 0, idx - group_start, last_pos + 1 + idx)
-            value_start = np.maximum.accumulate(np.where(new_value, idx, -1))
-            first = np.where(value_start >= 0, pos[np.maximum(value_start, 0)], last_first)
-            out = pdf.copy()
-            out[_POS] = pos.astype(np.int64)
-            out[_FIRST] = first.astype(np.int64)
-            if sum_col is not None:
-                values = pdf[sum_col].to_numpy(dtype=float, na_value=0.0)
-                total = np.cumsum(values)
-                # Running sum restarts at each new group; a group continuing from the
-                # previous batch carries its running sum.
-                base = np.where(group_start >= 0, total[np.maximum(group_start, 0)] - values[np.maximum(group_start, 0)], -last_cum)
-                out[_CUM] = total - base
-                last_cum = float(out[_CUM].iloc[-1])
-            take = np.maximum(group_start, 0)
-            for i, c in enumerate(sort_cols):
-                values = pdf[c].to_numpy(dtype=object)[take]
-                if (group_start < 0).any():
-                    values = values.copy()
-                    values[group_start < 0] = last_start.get(c)
-                out[_start(i)] = pd.Series(values, index=pdf.index).astype(pdf[c].dtype, errors="ignore")
-            yield out
-            last = {c: pdf[c].iloc[-1] for c in set(by) | set(sort_cols) | set(value_cols)}
-            last_pos, last_first = int(pos[-1]), int(first[-1])
-            last_start = {c: out[_start(i)].iloc[-1] for i, c in enumerate(sort_cols)}
-
-    return run
+
+from supplywise.session import checkpoint_root
+
+_KEY, _SLICE, _COUNT, _UPTO = "_rk_key", "_rk_slice", "_rk_count", "_rk_upto"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -106,6 +32,30 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _with_running_sums(rows: DataFrame, by: list[str], order: list[str], sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Add each of ``sums``: the total over the group's rows up to and including this one (NULL order keys last)."""
+    ordered = [F.col(c).asc_nulls_last() for c in order]
+    keys = [F.col(c).asc_nulls_last() for c in by] + ordered
+    # Without a forced count, AQE may coalesce the range partitions of a small input.
+    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
+    # Slices are cut by a sample of the rows; stored, they stay the same for the totals and the rows.
+    checkpoint_root(rows.sparkSession)
+    sliced = ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
+    totals = sliced.groupBy(_SLICE, *by).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    earlier = Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(_SLICE, *by, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in sums])
+    within = Window.partitionBy(_SLICE, *by).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.select("*", *[F.sum(c).over(within).alias(f"_within_{name}") for name, c in sums.items()])
+    joined = _null_safe_join(summed, before, [_SLICE, *by])
+    return joined.select(*rows.columns, *[(F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(name) for name in sums])
+
+
+def cumulative_counts(df: DataFrame, by: list[str], value_col: str, partitions: int | None = None) -> DataFrame:
+    """Distinct values per group with their ``_rk_count`` rows and ``_rk_upto``, the rows that are not greater."""
+    counted = df.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias(_COUNT))
+    return _with_running_sums(counted, by, [value_col], {_UPTO: F.col(_COUNT)}, partitions)
+
+
 def rank_within(
     df: DataFrame,
     by: list[str],
@@ -122,51 +72,22 @@ def rank_within(
     ``method="min"`` gives ties the lowest rank (1, 1, 3), like SQL ``rank()``;
     ``method="row"`` numbers rows (1, 2, 3), ordering ties by ``tiebreak``.
     ``descending`` ranks the largest value first.  NULL values sort last.
-    ``running_sum=(value, out)`` also adds ``out``: the sum of ``value`` over the
-    group's rows up to and including this one in rank order (NULL as 0).
+    ``running_sum=(value, out)``, for row numbers only, also adds ``out``: the
+    sum of ``value`` over the group's rows up to and including this one in
+    rank order (NULL as 0).
     """
     by = list(by)
-    tiebreak = list(tiebreak or []) if method == "row" else []
-    spark = df.sparkSession
-    ship_package(spark)
-    key = "_rk_key"
-    base = df.withColumn(key, -F.col(order_col) if descending else F.col(order_col))
-    sort_names = [key] + tiebreak
-    sort_cols = [F.col(c).asc_nulls_last() for c in by + sort_names]
-    # Without a forced count, AQE may coalesce the range partitions of a small input.
-    ranged = base.repartitionByRange(partitions, *sort_cols) if partitions else base.repartitionByRange(*sort_cols)
-    ordered = ranged.sortWithinPartitions(*sort_cols)
-    sum_col = running_sum[0] if running_sum else None
-    extra = [StructField(_POS, LongType()), StructField(_FIRST, LongType())]
-    if sum_col:
-        extra.append(StructField(_CUM, DoubleType()))
-    extra += [
-        StructField(_start(i), ordered.schema[c].dataType) for i, c in enumerate(sort_names)
-    ]
-    schema = StructType(ordered.schema.fields + extra)
-    value_cols = [key] if method == "min" else sort_names
-    # The numbered rows feed both the per-slice totals and the final join; a
-    # reliable checkpoint computes them once and cuts the lineage.
-    checkpoint_root(spark)
-    local = ordered.mapInPandas(_local_positions(by, sort_names, value_cols, sum_col), schema).checkpoint(eager=True)
-    starts = [_start(i) for i in range(len(sort_names))]
-    slice_sums = [F.sum(F.coalesce(F.col(sum_col).cast("double"), F.lit(0.0))).alias("_rk_sum")] if sum_col else []
-    totals = local.groupBy(*by, *starts).agg((F.max(_POS) + 1).alias("_rk_count"), *slice_sums)
-    earlier = (
-        Window.partitionBy(*by)
-        .orderBy(*[F.col(c).asc_nulls_last() for c in starts])
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    sum_offsets = [F.coalesce(F.sum("_rk_sum").over(earlier), F.lit(0.0)).alias("_rk_sum_offset")] if sum_col else []
-    offsets = totals.select(
-        *by, *starts, F.coalesce(F.sum("_rk_count").over(earlier), F.lit(0)).alias("_rk_offset"), *sum_offsets
-    )
-    joined = _null_safe_join(local, offsets, by + starts)
-    local_rank = F.col(_FIRST) if method == "min" else F.col(_POS)
-    result = joined.withColumn(out_col, F.col("_rk_offset") + local_rank + 1)
-    if sum_col:
-        result = result.withColumn(running_sum[1], F.col("_rk_sum_offset") + F.col(_CUM)).drop(_CUM, "_rk_sum_offset")
-    return result.drop(key, _POS, _FIRST, "_rk_offset", *starts)
+    base = df.withColumn(_KEY, -F.col(order_col) if descending else F.col(order_col))
+    if method == "row":
+        sums = {out_col: F.lit(1).cast("bigint")}
+        if running_sum:
+            sums[running_sum[1]] = F.coalesce(F.col(running_sum[0]).cast("double"), F.lit(0.0))
+        return _with_running_sums(base, by, [_KEY, *(tiebreak or [])], sums, partitions).drop(_KEY)
+    if running_sum:
+        raise ValueError("running sums need method='row'")
+    ranks = cumulative_counts(base, by, _KEY, partitions)
+    ranks = ranks.select(*by, _KEY, (F.col(_UPTO) - F.col(_COUNT) + 1).alias(out_col))
+    return _null_safe_join(base, ranks, [*by, _KEY]).drop(_KEY)
 
 
 def _lerp(lo, hi, t):
@@ -178,57 +99,36 @@ def _lerp(lo, hi, t):
 def exact_quantiles(df: DataFrame, by: list[str], value_col: str, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles per group with linear interpolation at position ``p (n - 1)``.
 
-    Unlike ``percentile``, no group is gathered into one task: rows are
-    ranked in parallel and only the two order statistics around each
-    position are joined back.  NULL values are ignored.  Returns ``by``,
-    one column per entry of ``probs`` and ``value_count``.
+    Unlike ``percentile``, no group is gathered into one task: distinct
+    values are counted in parallel, and of them only those at the two
+    places around each position are kept.  NULL values are ignored.  Returns
+    ``by``, one column per entry of ``probs`` and ``value_count``.
     """
-    checkpoint_root(df.sparkSession)
-    values = df.filter(F.col(value_col).isNotNull()).select(*by, F.col(value_col).alias("_q_v")).checkpoint(eager=True)
-    # A row id taken on the checkpointed rows is stable; as a tiebreak it lets
-    # range partitioning split a mass of identical values over several tasks.
-    ranked = rank_within(
-        values.withColumn("_q_id", F.monotonically_increasing_id()), list(by), "_q_v", "_q_pos",
-        method="row", tiebreak=["_q_id"],
-    )
-    counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("value_count"))
-    targets = counts.select(
-        *by,
-        "value_count",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("name"), (F.lit(float(p)) * (F.col("value_count") - 1)).alias("at"))
-                    for name, p in probs.items()
-                ]
-            )
-        ).alias("_q"),
-    ).select(
-        *by,
-        "value_count",
-        F.col("_q.name").alias("_q_name"),
-        F.floor("_q.at").cast("long").alias("_q_lo"),
-        F.ceil("_q.at").cast("long").alias("_q_hi"),
-        (F.col("_q.at") - F.floor("_q.at")).alias("_q_t"),
-    )
-    needed = targets.select(*by, F.explode(F.array_distinct(F.array("_q_lo", "_q_hi"))).alias("_q_idx"))
-    picked = _pick(ranked, needed, list(by))
-    lo = picked.select(*by, F.col("_q_pos").alias("_q_lo_pos"), F.col("_q_v").alias("_q_lo_v"))
-    hi = picked.select(*by, F.col("_q_pos").alias("_q_hi_pos"), F.col("_q_v").alias("_q_hi_v"))
-    t = targets.withColumn("_q_lo_pos", F.col("_q_lo") + 1).withColumn("_q_hi_pos", F.col("_q_hi") + 1)
-    t = _null_safe_join(t, lo, list(by) + ["_q_lo_pos"])
-    t = _null_safe_join(t, hi, list(by) + ["_q_hi_pos"])
-    t = t.withColumn("_q_val", _lerp(F.col("_q_lo_v"), F.col("_q_hi_v"), F.col("_q_t")))
-    return t.groupBy(*by, "value_count").agg(
-        *[F.first(F.when(F.col("_q_name") == name, F.col("_q_val")), ignorenulls=True).alias(name) for name in probs]
-    )
-
-
-def _pick(ranked: DataFrame, needed: DataFrame, by: list[str]) -> DataFrame:
-    wanted = needed.withColumn("_q_pos", F.col("_q_idx") + 1).drop("_q_idx").dropDuplicates()
-    cond = None
-    r = wanted.select(*[F.col(k).alias(f"_w_{k}") for k in by + ["_q_pos"]])
-    for k in by + ["_q_pos"]:
-        c = ranked[k].eqNullSafe(r[f"_w_{k}"])
-        cond = c if cond is None else cond & c
-    return ranked.join(r, cond, "left_semi")
+    by = list(by)
+    counted = cumulative_counts(df.filter(F.col(value_col).isNotNull()).select(*by, F.col(value_col).alias("_q_v")), by, "_q_v")
+    totals = counted.groupBy(*by).agg(F.max(_UPTO).alias("value_count"))
+    rows = _null_safe_join(counted, totals, by) if by else counted.crossJoin(totals)
+
+    def at(place: Column) -> Column:
+        """The value at a 0-based place of the group's sorted rows."""
+        holds = (F.col(_UPTO) - F.col(_COUNT) <= place) & (place < F.col(_UPTO))
+        return F.max(F.when(holds, F.col("_q_v")))
+
+    found = []
+    for name, p in probs.items():
+        place = F.lit(float(p)) * (F.col("value_count") - 1)
+        found += [at(F.floor(place)).alias(f"_lo_{name}"), at(F.ceil(place)).alias(f"_hi_{name}")]
+    ends = rows.groupBy(*by, "value_count").agg(*found)
+
+    def between(name: str, p: float) -> Column:
+        place = F.lit(float(p)) * (F.col("value_count") - 1)
+        return _lerp(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), place - F.floor(place)).alias(name)
+
+    return ends.select(*by, "value_count", *[between(name, p) for name, p in probs.items()])
+
+
+def least_reached(df: DataFrame, by: list[str], value_col: str, share: float) -> DataFrame:
+    """Per group, the smallest value that at least ``share`` of the group's rows don't exceed."""
+    counted = cumulative_counts(df, by, value_col)
+    rows = _null_safe_join(counted, counted.groupBy(*by).agg(F.max(_UPTO).alias("_rk_total")), by)
+    return rows.filter(F.col(_UPTO) >= F.lit(share) * F.col("_rk_total")).groupBy(*by).agg(F.min(value_col).alias(value_col))

@@ -60,4 +60,4 @@ def test_global_rankings_gather_only_slice_totals(spark, sf001):
         for i, line in enumerate(plan):
             if "Exchange SinglePartition" in line:
                 # Allowed only for the per-slice totals: one row per range partition.
-                assert any("_rk_count" in below for below in plan[i + 1 : i + 4]), "\n".join(plan[i : i + 4])
+                assert any("keys=[_rk_slice" in below for below in plan[i + 1 : i + 4]), "\n".join(plan[i : i + 4])

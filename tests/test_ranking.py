@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from supplywise.functions.ranking import exact_quantiles, rank_within
+from supplywise.functions.ranking import exact_quantiles, least_reached, rank_within
 
 
 def _data(spark):
@@ -68,3 +68,21 @@ def test_running_sums_match_a_window(spark):
 def test_ranks_are_64_bit(spark):
     df = spark.createDataFrame([(1.0,), (2.0,)], "v double")
     assert dict(rank_within(df, [], "v", "r").dtypes)["r"] == "bigint"
+
+
+def test_ranks_without_python_workers_when_most_rows_tie(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(77).cast("double").alias("v"), F.col("id").alias("i"))
+    ranked = rank_within(df, [], "v", "r", partitions=6)
+    assert "Python" not in ranked._jdf.queryExecution().toString()
+    want = {r.i: r.r for r in df.withColumn("r", F.rank().over(Window.orderBy("v"))).collect()}
+    assert {r.i: r.r for r in ranked.collect()} == want
+
+
+def test_least_value_that_a_share_of_rows_reaches(spark):
+    df = _data(spark).filter("v IS NOT NULL")
+    values = {}
+    for r in df.collect():
+        values.setdefault(r.g, []).append(r.v)
+    for share in (0.2, 0.8, 1.0):
+        want = {g: min(x for x in v if sum(y <= x for y in v) >= share * len(v)) for g, v in values.items()}
+        assert {r.g: r.v for r in least_reached(df, ["g"], "v", share).collect()} == want
