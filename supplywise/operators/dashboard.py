@@ -205,6 +205,26 @@ def forecast_band(forecast: DataFrame, series: tuple[str, str]) -> DataFrame:
     )
 
 
+def all_forecasts_vs_actuals(demand: DataFrame, forecast: DataFrame, days: int = 120) -> DataFrame:
+    """``forecast_vs_actual`` of every saved series at once, with the series' SKU and warehouse."""
+    fc = stage_demand_forecast(forecast)
+    latest = Window.partitionBy(*PAIR).orderBy(F.col("demand_date").desc())
+    actual = (
+        demand.join(fc.select(*PAIR).distinct(), PAIR, "left_semi")
+        .dropDuplicates(["demand_date", *PAIR])
+        .withColumn("_day", F.row_number().over(latest))
+        .filter(F.col("_day") <= days)
+        .select(*PAIR, F.col("demand_date").alias("ds"), F.col("units_demanded").cast("double").alias("y"), F.lit("actual").alias("kind"))
+    )
+    return actual.unionByName(fc.select(*PAIR, F.col("forecast_date").alias("ds"), F.col("forecast_units").alias("y"), F.lit("forecast").alias("kind")))
+
+
+def all_forecast_bands(forecast: DataFrame) -> DataFrame:
+    """``forecast_band`` of every saved series at once, with the series' SKU and warehouse."""
+    return stage_demand_forecast(forecast).select(
+        *PAIR, "forecast_date", F.col("forecast_units_lower").alias("yhat_lower"), F.col("forecast_units_upper").alias("yhat_upper"))
+
+
 # Replenishment page ----------------------------------------------------------
 
 

@@ -21,14 +21,17 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from supplywise.functions import metrics
 from supplywise.functions.columns import ntz_literal, scalar
-from supplywise.functions.ranking import rank_within
-from supplywise.operators.series_model import ModelSettings, SeriesModel, us_federal_holidays
+from supplywise.functions.ranking import least_reached, rank_within
+from supplywise.operators.calendar import us_holidays
+from supplywise.operators.series_model import ModelSettings, SeriesModel
 from supplywise.session import checkpoint_root, ship_package
 
 PAIR = ["sku_id", "warehouse_id"]
 MIN_TRAINING_ROWS = 30
 # Series that one task fits, a few seconds of work.
 SERIES_PER_TASK = 500
+# So many chosen series, at most, are sent to every task, which then drops the others before the shuffle.
+BROADCAST_SERIES = 100_000
 
 FIT_SCHEMA = StructType(
     [
@@ -131,6 +134,33 @@ def _fit_function(horizon_days: int, holdout_days: int, cutoff: dt.date, holiday
     return fit
 
 
+def default_holidays(demand: DataFrame, last: dt.date) -> dict[str, list[dt.date]]:
+    """US public holidays from the first demand date to the year after ``last``."""
+    first = scalar(demand, F.min("demand_date")) or last
+    years = [us_holidays(year) for year in range(first.year, last.year + 2)]
+    return {name: [year[name] for year in years] for name in years[0]}
+
+
+def series_history(demand: DataFrame, skus: DataFrame, selected: DataFrame) -> DataFrame:
+    """Demand of the chosen series without copies, dealt to tasks by series in a single shuffle.
+
+    Copies are removed where a series already lies together.  An unknown SKU
+    is non-seasonal.  Fitting is CPU-bound: the task count follows the
+    series, with a few tasks per core at least, and is fixed explicitly so
+    AQE does not merge the stage into long tasks by byte size.
+    """
+    count = selected.count()
+    tasks = max(demand.sparkSession.sparkContext.defaultParallelism * 4, count // SERIES_PER_TASK)
+    seasonal = F.coalesce(F.col("seasonality_flag"), F.lit(False)).alias("is_seasonal")
+    chosen = selected.select(*PAIR).join(skus.select("sku_id", "seasonality_flag"), "sku_id", "left").select(*PAIR, seasonal)
+    if count <= BROADCAST_SERIES:
+        rows = demand.join(F.broadcast(chosen), PAIR).repartition(tasks, *PAIR)
+    else:
+        rows = demand.repartition(tasks, *PAIR).join(chosen.repartition(tasks, *PAIR), PAIR)
+    return rows.dropDuplicates([*PAIR, "demand_date"]).select(
+        *PAIR, F.unix_date("demand_date").cast("bigint").alias("day"), F.col("units_demanded").cast("double").alias("y"), "is_seasonal")
+
+
 def fit_series(
     demand: DataFrame,
     skus: DataFrame,
@@ -151,27 +181,10 @@ def fit_series(
     spark = demand.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    history = (
-        demand.filter(F.col("demand_date") <= F.lit(cutoff))
-        .join(selected.select(*PAIR), PAIR, "left_semi")
-        .dropDuplicates(["demand_date", *PAIR])
-        .join(skus.select("sku_id", F.col("seasonality_flag").alias("is_seasonal")), "sku_id", "left")
-        .select(
-            *PAIR,
-            F.col("demand_date").alias("ds"),
-            F.unix_date("demand_date").cast("bigint").alias("day"),
-            F.col("units_demanded").cast("double").alias("y"),
-            F.coalesce(F.col("is_seasonal"), F.lit(False)).alias("is_seasonal"),
-        )
-    )
     if holidays is None:
-        first = scalar(demand, F.min("demand_date")) or cutoff
-        holidays = us_federal_holidays(range(first.year, cutoff.year + 2))
+        holidays = default_holidays(demand, cutoff)
     fn = _fit_function(horizon_days, holdout_days, cutoff, holidays, settings or ModelSettings())
-    # Fitting is CPU-bound: the task count follows the series, with a few tasks per core at
-    # least, and is fixed explicitly so AQE does not merge the stage into long tasks by byte size.
-    tasks = max(spark.sparkContext.defaultParallelism * 4, selected.count() // SERIES_PER_TASK)
-    worker_input = history.select(*PAIR, "day", "y", "is_seasonal").repartition(tasks, *PAIR)
+    worker_input = series_history(demand.filter(F.col("demand_date") <= F.lit(cutoff)), skus, selected)
     fitted = worker_input.groupBy(*PAIR).applyInPandas(fn, _WORKER_SCHEMA)
     fits = fitted.select(
         *PAIR,
@@ -182,6 +195,61 @@ def fit_series(
     return fits.checkpoint(eager=True)
 
 
+def backtest_rows(
+    demand: DataFrame, skus: DataFrame, cutoffs: list[dt.date], horizon_days: int = 30, holdout_days: int = 30,
+    holidays: dict[str, list[dt.date]] | None = None, settings: ModelSettings | None = None,
+) -> DataFrame:
+    """Forecasts from several past cutoffs beside what followed, all fitted in one pass over each series.
+
+    At each cutoff a series takes part if it has rows in the 91 days before
+    it, as in ``select_forecast_series``.  Days without a known demand are
+    left out.
+    """
+    spark = demand.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    holidays = holidays or default_holidays(demand, max(cutoffs))
+    anchors = demand.agg(*[F.max(F.when(F.col("demand_date") <= F.lit(c), F.unix_date("demand_date"))) for c in cutoffs]).first()
+    fits = [(c, last, _fit_function(horizon_days, holdout_days, c, holidays, settings or ModelSettings())) for c, last in zip(cutoffs, anchors) if last is not None]
+    epoch = dt.date(1970, 1, 1)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        actual = pdf.set_index("day")["y"].dropna()
+        found = []
+        for cutoff, last, fit in fits:
+            known = pdf[pdf["day"] <= (cutoff - epoch).days]
+            if len(known) and known["day"].max() > last - 91:
+                rows = fit(known)
+                rows = rows[(rows["kind"] == "forecast") & rows["day"].isin(actual.index)]
+                found.append(rows.assign(actual=actual.reindex(rows["day"]).to_numpy(), cutoff=cutoff))
+        columns = ["sku_id", "warehouse_id", "cutoff", "day", "yhat", "yhat_lower", "yhat_upper", "actual"]
+        return pd.concat(found)[columns] if found else pd.DataFrame(columns=columns)
+
+    history = series_history(demand, skus, demand.select(*PAIR).distinct())
+    schema = "sku_id string, warehouse_id string, cutoff date, day long, yhat double, yhat_lower double, yhat_upper double, actual double"
+    return history.groupBy(*PAIR).applyInPandas(run, schema).checkpoint(eager=True)
+
+
+def interval_calibration(backtests: DataFrame, skus: DataFrame, level: float = 0.8) -> DataFrame:
+    """Coverage of the forecast band per ABC class, and the factor on its width that covers ``level`` of the rows.
+
+    A row lies in the band from the factor at which the band's edge on the
+    row's side reaches it; the answer is the smallest factor that enough rows
+    have reached, or null if none does.
+    """
+    k = skus.select("sku_id", "abc_class")
+    gap = F.col("actual") - F.col("yhat")
+    side = F.when(gap > 0, F.col("yhat_upper") - F.col("yhat")).otherwise(F.col("yhat") - F.col("yhat_lower"))
+    # A band without width on that side never reaches the row.
+    needed = F.when(gap == 0, F.lit(0.0)).when(side > 0, F.abs(gap) / side).otherwise(F.lit(float("inf")))
+    inside = F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    rows = backtests.join(k, "sku_id", "left").select("abc_class", inside.cast("double").alias("inside"), needed.alias("needed"))
+    summary = rows.groupBy("abc_class").agg(F.count(F.lit(1)).alias("row_count"), F.avg("inside").alias("coverage"))
+    least = least_reached(rows, ["abc_class"], "needed", level).withColumnRenamed("abc_class", "_class")
+    return summary.join(least, summary["abc_class"].eqNullSafe(least["_class"]), "left").select(
+        "abc_class", "row_count", "coverage", F.when(F.col("needed") < float("inf"), F.col("needed")).alias("width_factor"))
+
+
 def forecast_rows(fits: DataFrame, run_id: str) -> DataFrame:
     """The forecast artifact: one row per successful series and horizon day."""
     return fits.filter(F.col("kind") == "forecast").select(

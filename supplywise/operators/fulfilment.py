@@ -239,3 +239,47 @@ SELECT abc_class, shipment_count, CAST(otif_rate AS DOUBLE) AS otif_rate, fill_r
        otif_rate >= target AS meets_otif_target, fill_rate >= target AS meets_fill_target
 FROM g
 """
+
+
+def monthly_operations_review(classified: DataFrame, orders: DataFrame, snapshots: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """OTIF and fill rate, order backlog and capacity utilization per warehouse region and month.
+
+    Each source is summed to region and month on its own before they meet;
+    rows of unknown warehouses are left out.
+    """
+    site = warehouses.select("warehouse_id", "region")
+    key = ["region", "month"]
+    shipped = classified.join(site, "warehouse_id").groupBy("region", F.col("ship_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipment_count"),
+        F.avg((F.col("otif_status") == "on_time_in_full").cast("double")).alias("otif_rate"),
+        ratio(F.sum("units_shipped"), F.sum("units_ordered")).alias("fill_rate"),
+    )
+    open_units = F.when(F.col("units_fulfilled") < F.col("units_ordered"), F.col("units_ordered") - F.col("units_fulfilled"))
+    backlog = orders.join(site, "warehouse_id").groupBy("region", F.to_date(F.trunc("order_date", "month")).alias("month")).agg(
+        F.sum(open_units).alias("backlog_units"))
+    counted = snapshots.dropDuplicates().join(site, "warehouse_id").groupBy("region", "snapshot_date").agg(F.sum("on_hand_units").alias("on_hand"))
+    capacity = warehouses.groupBy("region").agg(F.sum("capacity_units").alias("capacity"))
+    used = counted.join(capacity, "region").groupBy("region", F.trunc("snapshot_date", "month").alias("month")).agg(
+        F.avg(ratio(F.col("on_hand"), F.col("capacity"))).alias("capacity_utilization"))
+    rows = shipped.join(backlog, key, "full_outer").join(used, key, "full_outer")
+    return rows.select(
+        *key, F.coalesce("shipment_count", F.lit(0)).cast("bigint").alias("shipment_count"), "otif_rate", "fill_rate",
+        F.coalesce("backlog_units", F.lit(0)).cast("bigint").alias("backlog_units"), "capacity_utilization")
+
+
+MONTHLY_OPERATIONS_REVIEW_SQL = f"""
+WITH c AS ({SHIPMENT_OTIF_CLASS_SQL}),
+s AS (SELECT w.region, c.ship_month AS month, count(*) AS n, avg(CASE WHEN otif_status = 'on_time_in_full' THEN 1.0 ELSE 0 END) AS otif,
+             sum(units_shipped) / NULLIF(sum(units_ordered), 0) AS fill
+      FROM c JOIN dim_warehouses w USING (warehouse_id) GROUP BY ALL),
+b AS (SELECT w.region, CAST(date_trunc('month', order_date) AS DATE) AS month,
+             sum(CASE WHEN units_fulfilled < units_ordered THEN units_ordered - units_fulfilled ELSE 0 END) AS units
+      FROM fact_orders JOIN dim_warehouses w USING (warehouse_id) GROUP BY ALL),
+d AS (SELECT w.region, snapshot_date, sum(on_hand_units) AS units
+      FROM (SELECT DISTINCT * FROM fact_inventory_snapshot) JOIN dim_warehouses w USING (warehouse_id) GROUP BY ALL),
+u AS (SELECT region, CAST(date_trunc('month', snapshot_date) AS DATE) AS month,
+             avg(units / NULLIF((SELECT sum(capacity_units) FROM dim_warehouses w WHERE w.region = d.region), 0)) AS used
+      FROM d GROUP BY ALL)
+SELECT region, month, CAST(COALESCE(n, 0) AS BIGINT), otif, fill, CAST(COALESCE(units, 0) AS BIGINT), used
+FROM s FULL JOIN b USING (region, month) FULL JOIN u USING (region, month)
+"""

@@ -159,3 +159,51 @@ def vendor_contract_history(extracts: DataFrame) -> DataFrame:
     return h.select(
         "vendor_id", "vendor_name", "country", *VENDOR_TRACKED, "contract_start_date", "valid_from", "valid_to"
     )
+
+
+def sku_pricing_history(runs: DataFrame) -> DataFrame:
+    """SKU price versions from stacked runs of the SKU master (``run_ts`` = run time)."""
+    h = history_from_runs(runs, "sku_id", SKU_TRACKED, SKU_CARRIED)
+    return h.select("sku_id", *SKU_CARRIED, *SKU_TRACKED, "valid_from", "valid_to")
+
+
+def lead_time_shift(purchase_orders: DataFrame, vendor_history: DataFrame) -> DataFrame:
+    """Mean lead time per vendor and quarter, and its change from the calendar quarter just before.
+
+    An order's lead time is its contract's plus its slippage, so the change
+    is the sum of the two parts' changes.  Orders without an arrival or
+    without a contract lead time in force on their date are left out.
+    """
+    pos = purchase_orders.filter(F.col("actual_arrival_date").isNotNull()).select("vendor_id", "po_date", "actual_arrival_date")
+    rows = as_of(pos, vendor_history, "vendor_id", "po_date", ["contract_lead_time_days"])
+    rows = rows.filter(F.col("contract_lead_time_days").isNotNull())
+    lead = F.datediff("actual_arrival_date", "po_date")
+    quarterly = rows.groupBy("vendor_id", F.trunc("po_date", "quarter").alias("quarter_start")).agg(
+        F.count(F.lit(1)).alias("po_count"),
+        F.avg(lead).alias("avg_lead_time_days"),
+        F.avg("contract_lead_time_days").alias("avg_contract_days"),
+        F.avg(lead - F.col("contract_lead_time_days")).alias("avg_slippage_days"),
+    )
+    w = Window.partitionBy("vendor_id").orderBy("quarter_start")
+    follows = F.add_months(F.lag("quarter_start").over(w), 3) == F.col("quarter_start")
+
+    def change(c: str) -> Column:
+        return F.when(follows, F.col(c) - F.lag(c).over(w))
+
+    return quarterly.select(
+        "*", change("avg_lead_time_days").alias("lead_time_change"), change("avg_contract_days").alias("contract_change"),
+        change("avg_slippage_days").alias("slippage_change"))
+
+
+LEAD_TIME_SHIFT_SQL = """
+WITH runs AS (SELECT DISTINCT extracted_at, vendor_id, contract_lead_time_days FROM vendor_contract_extracts),
+p AS (SELECT vendor_id, po_date, date_diff('day', po_date, actual_arrival_date) AS lead_days,
+             (SELECT arg_max(r.contract_lead_time_days, r.extracted_at) FROM runs r
+              WHERE r.vendor_id = o.vendor_id AND r.extracted_at <= o.po_date) AS contract_days
+      FROM fact_purchase_orders o WHERE actual_arrival_date IS NOT NULL),
+q AS (SELECT vendor_id, CAST(date_trunc('quarter', po_date) AS DATE) AS quarter_start, count(*) AS po_count,
+             avg(lead_days) AS l, avg(contract_days) AS c, avg(lead_days - contract_days) AS s
+      FROM p WHERE contract_days IS NOT NULL GROUP BY ALL)
+SELECT q.vendor_id, q.quarter_start, q.po_count, q.l, q.c, q.s, q.l - b.l, q.c - b.c, q.s - b.s
+FROM q LEFT JOIN q b ON b.vendor_id = q.vendor_id AND b.quarter_start = q.quarter_start - INTERVAL 3 MONTH
+"""

@@ -7,6 +7,8 @@ evaluated with higher-order functions, so the optimizer adds no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -373,3 +375,24 @@ LEFT JOIN service_level_targets t ON r.abc_class = t.abc_class
 LEFT JOIN stockout_cost_overrides o ON r.sku_id = o.sku_id
 LEFT JOIN dim_warehouses w ON r.warehouse_id = w.warehouse_id
 """
+
+
+# An inventory position this close to the reorder point needs no order.
+ORDER_TOLERANCE = 0.001
+
+
+def draft_purchase_orders(view: DataFrame, skus: DataFrame, vendors: DataFrame, as_of: dt.date, default_lead_time: int = DEFAULT_LEAD_TIME_DAYS) -> DataFrame:
+    """What to order for each pair whose position is below its optimized reorder point, from whom and at what cost.
+
+    Of several stock counts of a pair, the lowest position counts.  Orders
+    without a known vendor are kept, for a buyer to assign.
+    """
+    pairs = view.groupBy(*PAIR).agg(F.min("inventory_position").alias("inventory_position"), F.max("reorder_point_optimized").alias("reorder_point"))
+    missing = F.col("reorder_point") - F.col("inventory_position")
+    k = skus.select("sku_id", "unit_cost", F.col("primary_vendor_id").alias("vendor_id"))
+    v = vendors.select("vendor_id", "vendor_name", "contract_lead_time_days")
+    rows = pairs.filter(missing > ORDER_TOLERANCE).withColumn("order_units", F.ceil(missing - ORDER_TOLERANCE).cast("bigint"))
+    return rows.join(k, "sku_id", "left").join(v, "vendor_id", "left").select(
+        *PAIR, "vendor_id", "vendor_name", "inventory_position", "reorder_point", "order_units",
+        (F.col("order_units") * F.col("unit_cost")).alias("order_cost"),
+        F.date_add(F.lit(as_of), F.coalesce("contract_lead_time_days", F.lit(default_lead_time)).cast("int")).alias("expected_arrival_date"))

@@ -162,33 +162,3 @@ def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
 
 
 # Holidays ------------------------------------------------------------------
-
-
-def _nth_weekday(year: int, month: int, weekday: int, n: int) -> dt.date:
-    first = dt.date(year, month, 1)
-    return first + dt.timedelta(days=(weekday - first.weekday()) % 7 + 7 * (n - 1))
-
-
-def _last_weekday(year: int, month: int, weekday: int) -> dt.date:
-    nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-    last = nxt - dt.timedelta(days=1)
-    return last - dt.timedelta(days=(last.weekday() - weekday) % 7)
-
-
-def us_federal_holidays(years: range) -> dict[str, list[dt.date]]:
-    """US federal holidays by rule (fixed dates and n-th weekdays), per name."""
-    mon, thu = 0, 3
-    rules = {
-        "new_years_day": lambda y: dt.date(y, 1, 1),
-        "martin_luther_king_day": lambda y: _nth_weekday(y, 1, mon, 3),
-        "presidents_day": lambda y: _nth_weekday(y, 2, mon, 3),
-        "memorial_day": lambda y: _last_weekday(y, 5, mon),
-        "juneteenth": lambda y: dt.date(y, 6, 19),
-        "independence_day": lambda y: dt.date(y, 7, 4),
-        "labor_day": lambda y: _nth_weekday(y, 9, mon, 1),
-        "columbus_day": lambda y: _nth_weekday(y, 10, mon, 2),
-        "veterans_day": lambda y: dt.date(y, 11, 11),
-        "thanksgiving": lambda y: _nth_weekday(y, 11, thu, 4),
-        "christmas_day": lambda y: dt.date(y, 12, 25),
-    }
-    return {name: [rule(y) for y in years] for name, rule in rules.items()}

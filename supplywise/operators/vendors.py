@@ -299,3 +299,42 @@ def vendor_score_p90_trend(history: DataFrame) -> DataFrame:
         "p90_score",
         (F.col("p90_score") - F.lag("p90_score").over(w)).alias("change"),
     )
+
+
+def vendor_delay_impact(purchase_orders: DataFrame, orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Per vendor, late purchase orders and the customer orders left short while one of them was overdue.
+
+    A late order is overdue from its expected date to the day before it
+    arrives.  Overdue days are laid out once per vendor, SKU, warehouse and
+    day, so a short order meets a vendor at most once, however many of its
+    deliveries were late, and a busy pair is spread over its days.
+    """
+    late = purchase_orders.filter(F.col("actual_arrival_date") > F.col("expected_arrival_date"))
+    delays = late.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("late_po_count"),
+        F.sum(F.datediff("actual_arrival_date", "expected_arrival_date")).alias("overdue_days"),
+    )
+    overdue = F.sequence("expected_arrival_date", F.date_sub("actual_arrival_date", 1))
+    days = late.select("vendor_id", "sku_id", "warehouse_id", F.explode(overdue).alias("day")).distinct()
+    short = orders.filter(F.col("units_fulfilled") < F.col("units_ordered")).select(
+        "sku_id", "warehouse_id", F.to_date("order_date").alias("day"), (F.col("units_ordered") - F.col("units_fulfilled")).alias("short_units"))
+    hits = short.join(days, ["sku_id", "warehouse_id", "day"]).groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("hit_order_count"), F.sum("short_units").alias("hit_units"))
+    rows = vendors.select("vendor_id", "vendor_name").join(delays, "vendor_id", "left").join(hits, "vendor_id", "left")
+    counts = ("late_po_count", "overdue_days", "hit_order_count", "hit_units")
+    return rows.select("vendor_id", "vendor_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+VENDOR_DELAY_IMPACT_SQL = """
+WITH late AS (SELECT * FROM fact_purchase_orders WHERE actual_arrival_date > expected_arrival_date),
+hit AS (SELECT DISTINCT l.vendor_id, o.order_id, o.units_ordered - o.units_fulfilled AS units
+        FROM fact_orders o JOIN late l ON l.sku_id = o.sku_id AND l.warehouse_id = o.warehouse_id
+         AND CAST(o.order_date AS DATE) >= l.expected_arrival_date AND CAST(o.order_date AS DATE) < l.actual_arrival_date
+        WHERE o.units_fulfilled < o.units_ordered)
+SELECT v.vendor_id, v.vendor_name,
+       (SELECT count(*) FROM late l WHERE l.vendor_id = v.vendor_id),
+       (SELECT CAST(COALESCE(sum(actual_arrival_date - expected_arrival_date), 0) AS BIGINT) FROM late l WHERE l.vendor_id = v.vendor_id),
+       (SELECT count(*) FROM hit h WHERE h.vendor_id = v.vendor_id),
+       (SELECT CAST(COALESCE(sum(units), 0) AS BIGINT) FROM hit h WHERE h.vendor_id = v.vendor_id)
+FROM dim_vendors v
+"""

@@ -15,8 +15,7 @@ ALERT_LOG = "alert_log"
 
 
 def current_alerts(m: Marts) -> DataFrame:
-    recs = m.reorder(carry=("on_hand_units", "reserved_units", "in_transit_units"))
-    return ops.detect_alerts(recs, m.health)
+    return ops.detect_alerts(m.reorder_rows, m.health)
 
 
 def raise_alerts(

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from supplywise.functions.columns import ntz_literal
 from supplywise.operators import accuracy
 from supplywise.operators import forecast as ops
+from supplywise.operators.calendar import holiday_dates
+from supplywise.operators.calendar import holiday_calendar as calendar_of
 from supplywise.sources.artifacts import write_artifact
-from supplywise.sources.catalog import table_location
+from supplywise.sources.catalog import publish_table, table_location
 from supplywise.sources.erp import ErpTables
 
 log = logging.getLogger(__name__)
@@ -44,15 +46,21 @@ def run_forecast(
     holdout_days: int = 30,
     cutoff: dt.date | None = None,
     run_id: str | None = None,
+    calendar: DataFrame | None = None,
 ) -> ForecastRun:
-    """Fit the chosen series once and derive the forecast, run log and batch record."""
+    """Fit the chosen series once and derive the forecast, run log and batch record.
+
+    ``calendar`` is a holiday calendar such as the job ``holiday_calendar``
+    writes; by default US public holidays are used.
+    """
     demand = tables.demand
     if cutoff is None:
         cutoff = demand.agg(F.max("demand_date")).first()[0]
     run_id = run_id or ops.new_run_id()
     run_at = dt.datetime.now()
     selected = ops.select_forecast_series(demand, top_n, cutoff)
-    fits = ops.fit_series(demand, tables.skus, selected, cutoff, horizon_days, holdout_days)
+    fits = ops.fit_series(demand, tables.skus, selected, cutoff, horizon_days, holdout_days,
+                          holidays=None if calendar is None else holiday_dates(calendar))
     series_log = ops.run_log(fits, selected, tables.skus, run_id)
     batch = ops.batch_record(series_log, run_id, run_at, top_n, horizon_days, holdout_days, cutoff)
     return ForecastRun(run_id, run_at, cutoff, selected, fits, ops.forecast_rows(fits, run_id), series_log, batch)
@@ -77,12 +85,13 @@ def forecast_demand(
     holdout_days: int = 30,
     cutoff: dt.date | None = None,
     write: bool = True,
+    calendar: DataFrame | None = None,
 ) -> DataFrame:
     """Forecast the chosen series; overwrite the forecast artifact and append the run log.
 
     Fails when no series is fitted successfully.
     """
-    run = run_forecast(ErpTables(spark, root), top_n, horizon_days, holdout_days, cutoff)
+    run = run_forecast(ErpTables(spark, root), top_n, horizon_days, holdout_days, cutoff, calendar=calendar)
     ok = run.log.filter(F.col("status") == "ok").limit(1).count()
     if ok == 0:
         raise RuntimeError(f"forecast run {run.run_id}: no series was fitted")
@@ -156,3 +165,18 @@ def compare_forecast_runs(spark: SparkSession, root: str, cutoff_a: dt.date = dt
     """Holdout metrics of two full runs with different cutoffs, side by side."""
     t = ErpTables(spark, root)
     return compare_runs(run_forecast(t, None, cutoff=cutoff_a).log, run_forecast(t, None, cutoff=cutoff_b).log)
+
+
+def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Public holidays of every year of the demand history and the year after, written as table ``holiday_calendar``."""
+    first, last = ErpTables(spark, root).demand.agg(F.min("demand_date"), F.max("demand_date")).first()
+    years = range(first.year, last.year + 2) if first else ()
+    return publish_table(calendar_of(spark, years), "holiday_calendar")
+
+
+def forecast_interval_calibration(spark: SparkSession, root: str, months: int = 4, horizon_days: int = 30) -> DataFrame:
+    """Coverage of the forecast band per ABC class over the last ``months`` backtests, and how much to widen it."""
+    t = ErpTables(spark, root)
+    last = t.demand.agg(F.max("demand_date")).first()[0] or BACKTEST_CUTOFF
+    cutoffs = [last - dt.timedelta(days=horizon_days * k) for k in range(months, 0, -1)]
+    return ops.interval_calibration(ops.backtest_rows(t.demand, t.skus, cutoffs, horizon_days), t.skus)

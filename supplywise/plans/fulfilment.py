@@ -40,3 +40,9 @@ def service_attainment(spark: SparkSession, root: str) -> DataFrame:
     """OTIF and fill rate per ABC class against the class service target."""
     t = ErpTables(spark, root)
     return ops.service_attainment(ops.shipment_otif_class(t.shipments, t.orders), t.skus)
+
+
+def monthly_operations_review(spark: SparkSession, root: str) -> DataFrame:
+    """OTIF, fill rate, order backlog and capacity utilization per region and month."""
+    t = ErpTables(spark, root)
+    return ops.monthly_operations_review(ops.shipment_otif_class(t.shipments, t.orders), t.orders, t.snapshots, t.warehouses)

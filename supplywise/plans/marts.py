@@ -10,16 +10,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywise.operators import accuracy, demand, fulfilment, inventory, replenishment, staging, vendors
+from supplywise.operators import accuracy, dashboard, demand, fulfilment, inventory, replenishment, staging, vendors
 from supplywise.sources.catalog import publish_table, publish_view
 from supplywise.sources.erp import ErpTables
+from supplywise.session import checkpoint_root
 
 DEFAULT_AS_OF = inventory.DEFAULT_AS_OF
 
 
 class Marts:
-    """The marts of one folder of raw tables, each built lazily and at most once.
+    """The marts of one folder of raw tables, each planned lazily.
 
+    Publishing a mart puts the written table in its place, so whatever is
+    built on it afterwards reads that table and plans nothing twice.
     ``forecast`` overrides the saved forecast table (e.g. a fresh run's
     output) for the forecast-dependent marts.
     """
@@ -29,7 +32,7 @@ class Marts:
         self.as_of = as_of
         self._forecast = forecast
 
-    @property
+    @cached_property
     def forecast(self) -> DataFrame:
         return self._forecast if self._forecast is not None else self.t.forecast
 
@@ -73,7 +76,9 @@ class Marts:
     def accuracy(self) -> DataFrame:
         return accuracy.forecast_accuracy(self.forecast, self.t.demand, self.t.skus)
 
-    def reorder(self, carry: tuple[str, ...] = ()) -> DataFrame:
+    @cached_property
+    def reorder_rows(self) -> DataFrame:
+        """The reorder mart with the stock counts of each row, which the optimizer and the alerts need."""
         return replenishment.reorder_recommendations(
             self.position,
             self.demand_history,
@@ -81,16 +86,16 @@ class Marts:
             self.t.vendors,
             self.t.service_levels,
             self.forecast,
-            carry=carry,
+            carry=tuple(inventory.STOCK_COUNTS),
         )
 
     @cached_property
     def recs(self) -> DataFrame:
-        return self.reorder()
+        return self.reorder_rows.drop(*inventory.STOCK_COUNTS)
 
     def inputs(self, carry: tuple[str, ...] = ()) -> DataFrame:
         return replenishment.optimization_inputs(
-            self.reorder(carry=("on_hand_units",)),
+            self.reorder_rows,
             self.t.warehouses,
             self.t.service_levels,
             self.t.stockout_overrides,
@@ -101,6 +106,54 @@ class Marts:
     def optimization_inputs(self) -> DataFrame:
         return self.inputs()
 
+    @cached_property
+    def optimized(self) -> DataFrame:
+        """Optimized reorder points, one row per pair."""
+        return replenishment.optimize_reorder_points(self.optimization_inputs).dropDuplicates()
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return vendors.score_vendors(self.scorecard)
+
+    @cached_property
+    def replenishment_view(self) -> DataFrame:
+        if "optimized" not in vars(self):
+            # The view joins the reorder mart with what the optimizer makes of it; stored, it is built once for both.
+            checkpoint_root(self.t.spark)
+            self.reorder_rows = self.reorder_rows.checkpoint()
+        return dashboard.replenishment_view(self.recs, self.optimized)
+
+    @classmethod
+    def published(cls, spark: SparkSession, root: str) -> Marts:
+        """The marts as the last run published them; only masters, policies and raw demand are read from ``root``."""
+        m = cls(ErpTables(spark, root))
+        for part, name in TABLES.items():
+            setattr(m, part, spark.table(name))
+        return m
+
+    def publish(self, part: str) -> DataFrame:
+        """Write one of the frames as its named table and go on with the written rows."""
+        written = publish_table(getattr(self, part), TABLES[part])
+        setattr(self, part, written)
+        return written
+
+
+# The named table of each frame of ``Marts``.
+TABLES = {
+    "demand_history": "sku_demand_history",
+    "position": "inventory_position",
+    "health": "inventory_health",
+    "otif": "otif_monthly",
+    "scorecard": "vendor_scorecard",
+    "warehouse_perf": "warehouse_performance",
+    "forecast": "marts_forecast",
+    "accuracy": "forecast_accuracy",
+    "reorder_rows": "reorder_rows",
+    "recs": "reorder_recommendations",
+    "optimized": "reorder_points",
+    "scores": "vendor_scores",
+}
+
 
 def _marts(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> Marts:
     return Marts(ErpTables(spark, root), as_of)
@@ -225,21 +278,17 @@ def publish_staged_views(t: ErpTables) -> None:
 
 
 def publish_base_marts(m: Marts) -> dict[str, DataFrame]:
-    """Overwrite the four marts that do not read the forecast."""
-    return {
-        "inventory_health": publish_table(m.health, "inventory_health"),
-        "otif_monthly": publish_table(m.otif, "otif_monthly"),
-        "vendor_scorecard": publish_table(m.scorecard, "vendor_scorecard"),
-        "warehouse_performance": publish_table(m.warehouse_perf, "warehouse_performance"),
-    }
+    """Overwrite the four marts that do not read the forecast, and first the two summaries that several marts share."""
+    m.publish("demand_history")
+    m.publish("position")
+    return {TABLES[part]: m.publish(part) for part in ("health", "otif", "scorecard", "warehouse_perf")}
 
 
 def publish_forecast_marts(m: Marts) -> dict[str, DataFrame]:
-    """Overwrite the two marts built on the forecast as it stands."""
-    return {
-        "forecast_accuracy": publish_table(m.accuracy, "forecast_accuracy"),
-        "reorder_recommendations": publish_table(m.recs, "reorder_recommendations"),
-    }
+    """Overwrite the two marts built on the forecast as it stands, which is kept with them."""
+    m.publish("forecast")
+    m.publish("reorder_rows")
+    return {TABLES[part]: m.publish(part) for part in ("accuracy", "recs")}
 
 
 def publish_marts(m: Marts) -> dict[str, DataFrame]:

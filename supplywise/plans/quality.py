@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from pyspark.sql.utils import AnalysisException
 
 from supplywise.operators import quality as ops
+from supplywise.operators.calendar import holiday_dates
 from supplywise.operators import staging
 from supplywise.sources.erp import ErpTables, table_path
 from supplywise.sources.schemas import ERP_TABLES, POLICY_TABLES, RAW_SCHEMAS
@@ -189,8 +190,11 @@ def weekly_demand_swing(spark: SparkSession, root: str) -> DataFrame:
     return ops.weekly_demand_swing(t.demand, t.skus)
 
 
-def holiday_demand_lift(spark: SparkSession, root: str, dates: tuple[dt.date, ...] = DEFAULT_HOLIDAY_DATES) -> DataFrame:
-    """Mean daily demand on the given holiday dates relative to all dates."""
+def holiday_demand_lift(spark: SparkSession, root: str, dates: tuple[dt.date, ...] = DEFAULT_HOLIDAY_DATES,
+                        calendar: DataFrame | None = None) -> DataFrame:
+    """Mean daily demand on the given dates, or on those of a holiday calendar, relative to all dates."""
+    if calendar is not None:
+        dates = tuple(day for days in holiday_dates(calendar).values() for day in days)
     return ops.holiday_demand_lift(ErpTables(spark, root).demand, list(dates))
 
 

@@ -2,6 +2,7 @@ import duckdb
 from conftest import rows_of_duck, rows_of_spark
 
 from supplywise.operators import dashboard as ops
+from supplywise.operators import replenishment as replenishment_ops
 from supplywise.plans import dashboard as jobs
 from supplywise.plans import fulfilment, marts
 
@@ -77,3 +78,43 @@ def test_forecast_page(spark, sf001):
     assert len(band) == first.forecast_rows
     worst = jobs.worst_forecasts(spark, sf001).toPandas()
     assert len(worst) == 10 and list(worst.wape) == sorted(worst.wape, reverse=True)
+
+
+def test_refreshed_datasets_equal_each_query_on_the_raw_tables(spark, sf0001, monkeypatch):
+    built = []
+    reorder = replenishment_ops.reorder_recommendations
+    monkeypatch.setattr(replenishment_ops, "reorder_recommendations", lambda *a, **k: built.append(1) or reorder(*a, **k))
+    counts = {r.dataset_name: r.row_count for r in jobs.refresh_dashboard(spark, sf0001).collect()}
+    assert len(counts) == 22 and len(built) == 1
+    monkeypatch.undo()
+    for name, count in counts.items():
+        table = spark.table(name)
+        assert table.count() == count
+        if name in ("forecast_vs_actual", "forecast_band"):
+            first = spark.table("forecast_series_index").orderBy("sku_id", "warehouse_id").first()
+            table = table.filter((table.sku_id == first.sku_id) & (table.warehouse_id == first.warehouse_id)).drop("sku_id", "warehouse_id")
+        fresh = getattr(jobs, name)(spark, sf0001)
+        assert table.dtypes == fresh.dtypes
+        assert rows_of_spark(table) == rows_of_spark(fresh), name
+
+
+def test_pages_can_read_published_marts_only(spark, sf0001):
+    jobs.refresh_dashboard(spark, sf0001)
+    m = marts.Marts.published(spark, sf0001)
+    for query in jobs.PAGE_DATASETS:
+        files = query(spark, sf0001, marts=m).inputFiles()
+        assert not any(sf0001 in f for f in files), query.__name__
+
+
+def test_classes_categories_and_risks_match_the_marts(spark, sf001):
+    health = marts.inventory_health(spark, sf001, publish=False).toPandas()
+    by_class = health.groupby("abc_class").agg(value=("on_hand_value_usd", "sum"), risk=("stockout_risk_score", "mean"), n=("sku_id", "size"))
+    got = jobs.inventory_by_abc(spark, sf001).toPandas().set_index("abc_class").sort_index()
+    assert abs(got.total_stock_value - by_class.value).max() < 1e-6 and abs(got.avg_stockout_risk - by_class.risk).max() < 1e-12
+    assert (got.pair_rows == by_class.n).all() and len(got) == len(by_class)
+    risks = health.groupby(["region", "abc_class"]).stockout_risk_score.mean()
+    got = jobs.stockout_risk_matrix(spark, sf001).toPandas().set_index(["region", "abc_class"]).sort_index().avg_stockout_risk
+    assert len(got) == len(risks) and abs(got - risks).max() < 1e-12
+    accuracy = marts.forecast_accuracy(spark, sf001, publish=False).toPandas().groupby("category").agg(m=("mape", "mean"), n=("sku_id", "nunique"))
+    got = jobs.accuracy_by_category(spark, sf001).toPandas().set_index("category").sort_index()
+    assert abs(got.avg_mape - accuracy.m).max() < 1e-12 and (got.series_count == accuracy.n).all() and len(got) == len(accuracy)

@@ -4,6 +4,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from supplywise.operators import forecast as fc
+from supplywise.operators.calendar import CALENDAR_SCHEMA, observed, us_holidays
+from supplywise.plans import forecasting as jobs
+from supplywise.plans.quality import holiday_demand_lift
+from supplywise.sources.erp import ErpTables
 
 DEMAND_SCHEMA = "demand_date date, sku_id string, warehouse_id string, units_demanded bigint"
 SKU_SCHEMA = "sku_id string, seasonality_flag boolean, abc_class string"
@@ -98,3 +102,68 @@ def test_backtest_band_coverage_is_plausible(spark, sf001):
     assert len(acc) > 0 and acc.latest_model_run_id.nunique() == 1
     pooled = (acc.coverage_95 * acc.observation_count).sum() / acc.observation_count.sum()
     assert 0.6 <= pooled <= 0.95
+
+
+def test_holiday_calendar_covers_history_and_next_year(spark, sf0001):
+    rows = jobs.holiday_calendar(spark, sf0001).collect()
+    assert len(rows) == 33 and spark.table("holiday_calendar").count() == 33
+    found = {(r.holiday_year, r.holiday_name): (r.holiday_date, r.observed_date) for r in rows}
+    assert found[2024, "Memorial Day"][0] == dt.date(2024, 5, 27) and found[2025, "Thanksgiving Day"][0] == dt.date(2025, 11, 27)
+    assert found[2026, "Independence Day"] == (dt.date(2026, 7, 4), dt.date(2026, 7, 3))
+    assert us_holidays(2022)["Christmas Day"] == dt.date(2022, 12, 25) and observed(dt.date(2022, 12, 25)) == dt.date(2022, 12, 26)
+    assert observed(dt.date(2028, 1, 1)) == dt.date(2027, 12, 31)
+
+
+def test_another_calendar_changes_forecasts_and_lift(spark, sf0001):
+    # A made-up calendar with a holiday on the first of every month.
+    days = [(2024 + k // 12, "first", dt.date(2024 + k // 12, k % 12 + 1, 1), None) for k in range(25)]
+    calendar = spark.createDataFrame(days, CALENDAR_SCHEMA)
+    plain, other = (jobs.forecast_demand(spark, sf0001, top_n=3, write=False, calendar=c).toPandas() for c in (None, calendar))
+    key = ["sku_id", "warehouse_id", "forecast_date"]
+    both = plain.merge(other, on=key)
+    assert len(both) == len(plain) and (abs(both.yhat_x - both.yhat_y) > 1e-6).any()
+    assert holiday_demand_lift(spark, sf0001, calendar=calendar).first().holiday_days == 24
+
+
+def test_history_is_shuffled_once_and_copies_count_once(spark, sf0001):
+    t = ErpTables(spark, sf0001)
+    selected = spark.createDataFrame(fc.select_forecast_series(t.demand, 20).select("sku_id", "warehouse_id").toPandas())
+    history = fc.series_history(t.demand.unionByName(t.demand), t.skus, selected)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "demand_date" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
+    chosen = t.demand.join(selected, ["sku_id", "warehouse_id"], "left_semi")
+    assert history.count() == chosen.select("demand_date", "sku_id", "warehouse_id").distinct().count()
+
+
+def test_backtests_in_one_pass_equal_separate_runs(spark, sf0001):
+    t = ErpTables(spark, sf0001)
+    cutoffs = [dt.date(2025, 10, 2), dt.date(2025, 12, 1)]
+    got = fc.backtest_rows(t.demand, t.skus, cutoffs).toPandas()
+    for cutoff in cutoffs:
+        single = jobs.run_forecast(t, None, cutoff=cutoff).forecast.toPandas()
+        rows = got[got.cutoff == cutoff].assign(forecast_date=lambda x: [dt.date(1970, 1, 1) + dt.timedelta(days=int(d)) for d in x.day])
+        both = rows.merge(single, on=["sku_id", "warehouse_id", "forecast_date"], how="left")
+        assert len(both) == len(rows) > 0 and abs(both.yhat_x - both.yhat_y).max() < 1e-6
+        actual = t.demand.dropDuplicates().filter("units_demanded IS NOT NULL").toPandas().rename(columns={"demand_date": "forecast_date"})
+        assert len(single.merge(actual, on=["sku_id", "warehouse_id", "forecast_date"])) == len(rows)
+
+
+def test_band_width_equals_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"s{k % 3}", 10.0, 10.0 - float(a), 10.0 + float(b), float(y)) for k, (a, b, y) in enumerate(zip(rng.uniform(0, 4, 900), rng.uniform(0, 4, 900), rng.normal(10, 3, 900)))]
+    rows += [("s9", 5.0, 5.0, 5.0, 7.0)] * 3 + [("s9", 5.0, 4.0, 6.0, 5.0)]
+    backtests = spark.createDataFrame(rows, "sku_id string, yhat double, yhat_lower double, yhat_upper double, actual double")
+    skus = spark.createDataFrame([("s0", "A"), ("s1", "B"), ("s2", None)], "sku_id string, abc_class string")
+    got = {r.abc_class: r for r in fc.interval_calibration(backtests.filter("sku_id <> 's9'"), skus).collect()}
+    for cls, sku in (("A", "s0"), ("B", "s1"), (None, "s2")):
+        mine = [r for r in rows if r[0] == sku]
+
+        def covered(f):
+            return sum(p - f * (p - lo) - 1e-9 <= y <= p + f * (hi - p) + 1e-9 for _, p, lo, hi, y in mine) / len(mine)
+
+        r = got[cls]
+        assert r.row_count == 300 and abs(r.coverage - covered(1)) < 1e-12
+        assert covered(r.width_factor) >= 0.8 > covered(r.width_factor - 1e-6)
+        assert (r.width_factor <= 1) == (r.coverage >= 0.8)
+    # A band without width never reaches most of these rows.
+    assert fc.interval_calibration(backtests.filter("sku_id = 's9'"), skus).first().width_factor is None
