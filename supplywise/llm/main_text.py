@@ -5,7 +5,8 @@ same numbers, form a class; classes that hold elements and occur on most
 pages are nested by their elements' places and make up the host's template.
 What the template leaves open are slots.  The text of a page is what stands
 in its slots outside menus, notices and the like, without the template's own
-text.  If most of it is in a marked article, the rest is left out.
+text.  A marked article counts as a slot as a whole; if most of the text is
+in it, the rest is left out.
 """
 
 from __future__ import annotations
@@ -34,10 +35,15 @@ LEAST_MAIN = 100
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table figure details dialog fieldset blockquote".split())
 # Elements whose beginning and end part blocks of text, besides the containers.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption summary pre address hr legend option".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements without page text.
-SILENT = "script|style|title|noscript|template|textarea|select|button|iframe|svg|math|object"
-BESIDE = frozenset("head nav header footer aside form dialog".split())
-BESIDE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert".split())
+SILENT = "script|style|title|noscript|template|textarea|select|button|iframe|svg|annotation|annotation-xml|object"
+BESIDE = frozenset("head nav header footer aside dialog".split())
+BESIDE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert".split())
+# No article stands in these, so one that begins in them shows that their end was forgotten.
+WITHOUT_ARTICLE = frozenset("head nav header".split())
+# Text that a container lets through: all, none, or headings only, as in an article's own header.
+ALL, NOTHING, HEADINGS = range(3)
 # Words in an element's class or id that hint that it is no part of the article; its text has to confirm it.
 BESIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal nav"
@@ -47,7 +53,7 @@ BESIDE_WORDS = frozenset(
 NEVER_BESIDE = frozenset("html body main article".split())
 
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(?P<silent>{SILENT})(?=[\s/>])[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
@@ -57,7 +63,8 @@ def _beside(tag: str, rest: str) -> tuple[bool, bool, str]:
     """Whether an element stands beside the article, whether its names hint at that, and its class for telling it apart."""
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(rest)} if "=" in rest else {}
     words = _WORDS.findall(names.get("class", "") + " " + names.get("id", ""))
-    hinted = tag not in NEVER_BESIDE and not BESIDE_WORDS.isdisjoint(words)
+    # Some sites put the whole page into a form.
+    hinted = tag == "form" or tag not in NEVER_BESIDE and not BESIDE_WORDS.isdisjoint(words)
     return tag in BESIDE or names.get("role") in BESIDE_ROLES, hinted, names.get("class", "")
 
 
@@ -90,10 +97,13 @@ def read_page(page: str | None) -> tuple[Counter, list[Block], list[Hinted]]:
     tokens: Counter = Counter()
     blocks: list[Block] = []
     hinted = [Hinted(0, False)]
-    # Open containers: tag, token, beside the article, inside an article, innermost hinted element.
-    stack = [("", 0, False, False, 0)]
+    # Open containers: tag, token, the text they let through, inside an article, innermost hinted element.
+    stack = [("", 0, ALL, False, 0)]
     held: list[str] = []
-    at = 0
+    at, in_heading = 0, False
+
+    def heard() -> bool:
+        return stack[-1][2] == ALL or stack[-1][2] == HEADINGS and in_heading
 
     def close_block() -> None:
         if held:
@@ -104,7 +114,7 @@ def read_page(page: str | None) -> tuple[Counter, list[Block], list[Hinted]]:
 
     page = page or ""
     for m in _MARKUP.finditer(page):
-        if m.start() > at and not stack[-1][2]:
+        if m.start() > at and heard():
             held.append(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -112,6 +122,9 @@ def read_page(page: str | None) -> tuple[Counter, list[Block], list[Hinted]]:
             held.append(" ")
         elif tag in BLOCKS:
             close_block()
+            in_heading = tag in HEADING_TAGS and not m["end"]
+            if stack[-1][0] == "head":
+                stack.pop()
         elif tag in CONTAINERS:
             close_block()
             if m["end"]:
@@ -119,7 +132,14 @@ def read_page(page: str | None) -> tuple[Counter, list[Block], list[Hinted]]:
                 del stack[depth or len(stack) :]
             else:
                 beside, hint, name = _beside(tag, m["rest"])
-                _, around, silent, inside, within = stack[-1]
+                open_tags = [s[0] for s in stack]
+                if tag in ("article", "main") and not WITHOUT_ARTICLE.isdisjoint(open_tags):
+                    del stack[next(k for k, t in enumerate(open_tags) if t in WITHOUT_ARTICLE) :]
+                elif open_tags[-1] == "head":
+                    stack.pop()
+                _, around, passes, inside, within = stack[-1]
+                if beside and passes == ALL:
+                    passes = HEADINGS if tag == "header" and inside else NOTHING
                 token = _token(around, tag, name)
                 tokens[token] += 1
                 if tag in ("article", "main"):
@@ -128,8 +148,8 @@ def read_page(page: str | None) -> tuple[Counter, list[Block], list[Hinted]]:
                 if hint:
                     hinted.append(Hinted(within, False))
                     within = len(hinted) - 1
-                stack.append((tag, token, beside or silent, inside, within))
-    if not stack[-1][2]:
+                stack.append((tag, token, passes, inside, within))
+    if heard():
         held.append(page[at:])
     close_block()
     return tokens, blocks, hinted
@@ -185,10 +205,8 @@ def _without_hinted(blocks: list[Block], hinted: list[Hinted], template: frozens
 
 def _main_blocks(blocks: list[Block], template: frozenset[int]) -> list[str]:
     """The texts that stand in the slots of the main text."""
-    # Pages or articles that are copies of each other are all template; they keep their text.
-    slots = [b for b in blocks if b.token not in template] or blocks
-    if not any(b.inside for b in slots):
-        slots = [b for b in blocks if b.inside or b.token not in template] or slots
+    # A marked article keeps headings and the like that all pages share; pages that are copies of each other are all template and keep their text.
+    slots = [b for b in blocks if b.inside or b.token not in template] or blocks
     article = [b.text for b in slots if b.inside]
     beside = sum(len(b.text) for b in slots if not b.inside)
     if article and beside <= max(sum(map(len, article)), LEAST_MAIN):

@@ -47,7 +47,7 @@ def test_template_text_inside_articles_and_main_text_outside_them(spark):
     rows += [(20 + i, "http://c.com/", f"<body><article>Same article</article><p>{i} visits</p></body>") for i in range(4)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     for i in range(4):
-        assert got[i] == f"Story {i}"
+        assert got[i] == f"Story {i}\nRead on with our app"
         assert got[10 + i] == f"Teaser {i}\n{i} {story.strip()}"
         assert got[20 + i] == "Same article"
 
@@ -61,3 +61,24 @@ def test_names_of_the_layout_do_not_empty_a_page():
         assert story.strip() in page_text(page.format(story))
         assert "Nice!" not in page_text(page.format(story))
     assert page_text("<div class='has-sidebar'><article>Short</article></div>") == "Short"
+
+
+def test_forgotten_ends_and_wrappers_do_not_empty_a_page():
+    story = "A long story that goes on and on. " * 10
+    article = f"<article><h1>Title</h1><p>{story}</p></article>"
+    want = f"Title\n{story.strip()}"
+    for page in (f"<html><head><title>T</title><meta name=x><body>{article}", f"<head><link rel=x>{article}", f"<body><form id=aspnet><nav>Menu</nav>{article}</form></body>",
+                 f"<nav><ul><li>Menu</ul>{article}<footer>Foot</footer>", f"<button-group>x</button-group>{article}", f"<svg/>{article}", f"<svg viewbox='0 0' />{article}<svg><path/></svg>",
+                 f"<header><div>Site{article}</div></header>", f"<aside><article>Teaser</article></aside>{article}"):
+        assert page_text(page) == want, page
+    assert page_text(f"<body><form><p>{story}</p><input name=q></form>") == story.strip()
+    assert page_text(f"<p>{story}</p><form>Your name</form>") == story.strip()
+
+
+def test_articles_keep_formulas_and_their_own_title(spark):
+    page = "<article><header><h1>Title</h1><p>By someone</p></header><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> hold</p></article>"
+    assert page_text(page) == "Title\nLet x=1 hold"
+    rows = [(i, "http://r.com/", f"<article><h1>Soup {i}</h1><h2>Ingredients</h2><p>{i} carrots</p><h2>Method</h2><p>Cook {i} minutes</p></article>") for i in range(4)]
+    for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect():
+        i = r.page_id
+        assert r.text == f"Soup {i}\nIngredients\n{i} carrots\nMethod\nCook {i} minutes"
