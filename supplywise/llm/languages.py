@@ -167,3 +167,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every row of ``documents``, and whether the row is kept for training."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text", "lang", "source")
     return document_evidence(docs, "found").select("doc_id", F.col("lang").alias("declared"), "found.*")
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every row of ``pages``, from text, markup, host and address; ``documents`` are the labelled texts."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    trained = train(docs.select(F.regexp_extract(F.lower("lang"), "^[a-z]+", 0).alias("language"), "text"))
+    pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url", "html")
+    plain = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    return page_evidence(pages, trained, "found", plain).select("page_id", "found.*")

@@ -53,14 +53,15 @@ def _rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> D
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES, url_col: str = "url") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to the id and URL columns of ``pages``.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages``; columns that have these names already are replaced.
 
     The longest fitting rule decides; of two equally long ones, the one with
     the longer host.  URLs that no rule fits, null and malformed ones
     included, get a null rule and the verdict ``DEFAULT_VERDICT``.
     """
     host, path = split_url(F.col(url_col))
-    split = pages.withColumns({"host": host, "path": path})
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    split = pages.select(*kept, host.alias("host"), path.alias("path"))
     table = _rule_table(pages.sparkSession, rules)
     keys = settle(split.select("host", "path").distinct())
     tokens = keys.withColumn("token", F.explode(_tokens(F.col("host"), F.col("path"))))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from supplywise.llm.languages import document_evidence, in_known_language, page_evidence, train
+from supplywise.llm.languages import document_evidence, in_known_language, page_evidence, page_languages, train
 
 
 def test_held_out_accuracy_without_declared_language(spark, data_dir):
@@ -41,3 +41,12 @@ def test_rare_languages_are_trained_in_large_tables(spark):
     docs = common.unionByName(copies).unionByName(spark.createDataFrame(rare, "lang string, text string")).withColumn("source", F.lit("a"))
     assert train(docs.select(F.col("lang").alias("language"), "text"))[0] == ["el", "en", "ka", "ru"]
     assert {r.lang for r in in_known_language(docs).where("lang <> 'en'").collect()} == {"el", "ru", "ka"}
+
+
+def test_pages_are_identified_against_their_markup(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    found = page_languages(spark, root)
+    told = spark.read.parquet(f"{root}/pages.parquet").select("page_id", F.regexp_extract("html", "<html[^>]* lang=.?([a-z]+)", 1).alias("told"))
+    rows = found.join(told, "page_id").collect()
+    assert len(rows) == told.count()
+    assert sum(r.language == r.told for r in rows if r.told) >= 0.9 * sum(bool(r.told) for r in rows)

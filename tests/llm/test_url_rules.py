@@ -27,3 +27,9 @@ def test_matches_every_rule_against_every_url(spark, data_dir):
     for r in rows:
         assert (r.host, r.path, r.rule, r.verdict) == by_hand(r.url), r.url
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_columns_with_the_names_of_results_are_replaced(spark):
+    df = spark.createDataFrame([("http://example.com/en/a", "x", 1, "y")], "host string, Verdict string, n int, rule string")
+    row = judge_urls(df, url_col="host").first().asDict()
+    assert row == {"n": 1, "host": "example.com", "path": "/en/a", "rule": "example.com/en/", "verdict": "block"}
