@@ -3,13 +3,14 @@
 Both read a folder of Parquet files as a stream (files in arrival order, any
 batch sizes), keep their progress in a checkpoint under the shared checkpoint
 folder and write their result with ``foreachBatch`` so that a replayed batch
-overwrites, never doubles, what it wrote.  Each batch writes its result
-under its own batch id beside the checkpoint; the newest one is returned, so
-a restarted query that finds nothing new still returns it.
+overwrites, never doubles, what it wrote.  What batches write stays beside the
+checkpoint, so a restarted query that finds nothing new still returns the
+result.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,21 +111,19 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
                              demand_folder: str | None = None, file_glob: str | None = None) -> DataFrame:
     """Keep the trailing demand summary current while daily demand rows stream in.
 
-    Each micro-batch writes, under its own batch id (overwritten on replay,
-    so nothing is counted twice): its de-duplicated rows partitioned by
-    month, its distinct pairs and its last date.  The summary is then
-    recomputed from the last 365 days of the ledger (month directories
-    outside the window are pruned), the union of the pair sets and the
-    latest date seen: copies across batches are removed there and late rows
-    land on their own dates.  A batch costs the window, not the history.
+    Each micro-batch only files its own rows, under its own batch id
+    (overwritten on replay, so nothing is counted twice): de-duplicated rows
+    partitioned by month, distinct pairs and the last date.  Its cost follows
+    its rows.  Once all waiting files are filed, the summary is computed from
+    the last 365 days of the ledger (other months are pruned): copies across
+    batches are removed there and late rows land on their own dates.
     """
     folder = demand_folder or root
     state = _stream_dir(spark, "demand_history", f"{folder}|{file_glob}")
-    ledger, pairs_dir, marks, out = (f"{state}/{part}" for part in ("ledger", "pairs", "marks", "output"))
+    ledger, pairs_dir, marks = (f"{state}/{part}" for part in ("ledger", "pairs", "marks"))
     stream = read_table_stream(spark, folder, "fact_demand_daily", max_files_per_trigger, file_glob)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         rows = batch.dropDuplicates(["demand_date", "sku_id", "warehouse_id"])
         rows.withColumn("demand_month", F.trunc("demand_date", "month")).write.mode("overwrite").partitionBy(
             "demand_month"
@@ -132,19 +131,6 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
         batch.select("sku_id", "warehouse_id").distinct().write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
         batch.agg(F.max("demand_date").alias("last_date")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
 
-        anchor = session.read.parquet(marks).agg(F.max("last_date")).first()[0]
-        if anchor is None:
-            return
-        since = F.date_sub(F.lit(anchor), max(demand_ops.WINDOWS))
-        window = (
-            session.read.parquet(ledger)
-            .filter(F.col("demand_month") >= F.trunc(since, "month"))
-            .filter(F.col("demand_date") > since)
-            .select(*[f.name for f in RAW_SCHEMAS["fact_demand_daily"]])
-        )
-        pairs = session.read.parquet(pairs_dir).select("sku_id", "warehouse_id").distinct()
-        demand_ops.summarize_demand(window, pairs, anchor).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
     query = (
         stream.writeStream.option("checkpointLocation", f"{state}/checkpoint")
         .foreachBatch(write)
@@ -152,4 +138,16 @@ def streaming_demand_history(spark: SparkSession, root: str, max_files_per_trigg
         .start()
     )
     query.awaitTermination()
-    return latest_version(spark.read.parquet(out), "batch_id")
+    anchor = spark.read.parquet(marks).agg(F.max("last_date")).first()[0]
+    if anchor is None:
+        none = spark.createDataFrame([], RAW_SCHEMAS["fact_demand_daily"])
+        return demand_ops.summarize_demand(none, none.select("sku_id", "warehouse_id"), dt.date(1970, 1, 1))
+    since = F.date_sub(F.lit(anchor), max(demand_ops.WINDOWS))
+    window = (
+        spark.read.parquet(ledger)
+        .filter(F.col("demand_month") >= F.trunc(since, "month"))
+        .filter(F.col("demand_date") > since)
+        .select(*[f.name for f in RAW_SCHEMAS["fact_demand_daily"]])
+    )
+    pairs = spark.read.parquet(pairs_dir).select("sku_id", "warehouse_id").distinct()
+    return publish_table(demand_ops.summarize_demand(window, pairs, anchor), "streamed_demand_history")

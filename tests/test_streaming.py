@@ -58,3 +58,10 @@ def test_tables_stored_as_folders_of_part_files(spark, sf0001, scratch):
         _close(got, fulfilment.otif_monthly(spark, sf0001, publish=False), ["warehouse_id", "category", "ship_month"])
         assert spark.table("otif_monthly").count() == got.count()
         _close(jobs.streaming_demand_history(spark, root), marts.sku_demand_history(spark, sf0001), ["sku_id", "warehouse_id"])
+
+
+def test_an_empty_demand_table_gives_an_empty_summary(spark, sf0001, scratch):
+    root = f"{scratch}/no_demand"
+    spark.read.parquet(f"{sf0001}/fact_demand_daily.parquet").limit(0).coalesce(1).write.parquet(f"{root}/fact_demand_daily.parquet")
+    got = jobs.streaming_demand_history(spark, root)
+    assert got.collect() == [] and got.dtypes == marts.sku_demand_history(spark, sf0001).dtypes
