@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywise.llm.common import free_name, python_ready, settle
-from supplywise.llm.memory import BatchMemory
+from supplywise.llm.memory import BatchMemory, gives_back
 from supplywise.llm.pieces import SPACE, PieceModel, load_model, model_bytes
 from supplywise.sources.erp import table_path
 
@@ -141,6 +141,9 @@ def encoder(model: bytes) -> Callable[[Iterable[str]], list[np.ndarray]]:
     return encode
 
 
+_frees = gives_back(encoder.cache_clear, load_model.cache_clear)
+
+
 def _encode_chunks(encode: Callable[[Iterable[str]], list[np.ndarray]], chunks: Iterable[tuple[str, int, int, int, int]]) -> list[np.ndarray]:
     """Pieces that start in ``text[first:last]`` of each chunk, given the states of both borders."""
     texts, before = [], []
@@ -189,6 +192,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", out:
 
     # Encoding and decoding share one Python process, and with it one model.
     @F.pandas_udf("ids array<int>, restored boolean")
+    @_frees
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode, loaded = encoder(model), load_model(model)
         for texts in batches:
@@ -203,6 +207,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", out:
 
 
 def _encode_long(rows: DataFrame, model: bytes, out: str, chunk: int) -> DataFrame:
+    @_frees
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loaded = load_model(model)
         for batch in batches:
@@ -223,6 +228,7 @@ def _encode_long(rows: DataFrame, model: bytes, out: str, chunk: int) -> DataFra
         return pd.DataFrame({"row": parts["row"], "part": parts["part"], "entry": states[:-1], "leave": states[1:]})
 
     @F.pandas_udf("array<int>")
+    @_frees
     def parts_of(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         encode = encoder(model)
         for columns in batches:
@@ -246,6 +252,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text of an array of piece ids; null for null."""
 
     @F.pandas_udf("string")
+    @_frees
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
             loaded = load_model(model)

@@ -1,8 +1,12 @@
-"""A memory of computed words that stays within a number of bytes."""
+"""Memories of Python workers: bounded in bytes, and given back when a task ends."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Set
+import ctypes
+from collections.abc import Callable, Iterator, Set
+from functools import wraps
+
+import pyarrow as pa
 
 # Bytes that one memory of a Python worker may take, by estimate.
 MEMORY_BYTES = 32 << 20
@@ -35,3 +39,25 @@ class BatchMemory:
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + ENTRY_BYTES * len(found)
         self.known.update(found)
         return self.known
+
+
+def gives_back(*caches: Callable[[], None]) -> Callable:
+    """Decorate a function over a task's batches: afterwards, clear ``caches`` and return free memory to the system.
+
+    A Python worker outlives its task.  What it keeps is missing to the next
+    stage, whose tasks may run in other workers of the same executor.
+    """
+
+    def decorate(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+        @wraps(run)
+        def whole_task(batches: Iterator) -> Iterator:
+            yield from run(batches)
+            # The function's own variables have gone by now.
+            for clear in caches:
+                clear()
+            pa.default_memory_pool().release_unused()
+            getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)(0)
+
+        return whole_task
+
+    return decorate

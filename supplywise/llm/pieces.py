@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import cached_property
+from functools import cache, cached_property
 
 import ahocorasick
 from sentencepiece import SentencePieceProcessor
@@ -133,14 +133,10 @@ class PieceModel:
         return [r for r in runs if r]
 
 
-_LOADED: dict[bytes, PieceModel] = {}
-
-
+@cache
 def load_model(model: bytes) -> PieceModel:
-    """The model of a file's bytes, built once per Python process."""
-    if model not in _LOADED:
-        _LOADED[model] = PieceModel(model)
-    return _LOADED[model]
+    """The model of a file's bytes, built once until the cache is cleared."""
+    return PieceModel(model)
 
 
 def model_bytes(path: str | None = None) -> bytes:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplywise.llm.encoding import CHUNK, decode, decode_pieces, encode_documents, piece_ids, transfer, walk
-from supplywise.llm.memory import BatchMemory
+from supplywise.llm.memory import BatchMemory, gives_back
 from supplywise.llm.packing import best_fit, pack_documents
 from supplywise.llm.pieces import load_model, model_bytes
 from supplywise.llm.token_counts import token_count
@@ -105,3 +105,14 @@ def test_longest_documents_are_encoded_in_parts_with_the_same_ids(spark, model,
     assert docs.count() > 0
     parts, whole = ({r.doc_id: r.pieces for r in encode_documents(docs, model, chunk=c).collect()} for c in (CHUNK, 1 << 30))
     assert parts == whole
+
+
+def test_caches_are_cleared_once_a_task_has_ended():
+    cleared = []
+
+    @gives_back(lambda: cleared.append(1))
+    def run(batches):
+        for batch in batches:
+            yield batch + len(cleared)
+
+    assert list(run(iter([1, 2, 3]))) == [1, 2, 3] and cleared == [1]
