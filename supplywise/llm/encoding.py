@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywise.llm.common import free_name, python_ready, settle
-from supplywise.llm.memory import BatchMemory, gives_back
+from supplywise.llm.memory import MEMORY_BYTES, BatchMemory, gives_back
 from supplywise.llm.pieces import SPACE, PieceModel, load_model, model_bytes
 from supplywise.sources.erp import table_path
 
@@ -125,13 +125,13 @@ def settle_borders(matrices: list[dict[int, set[int]]]) -> list[int]:
 
 
 @cache
-def encoder(model: bytes) -> Callable[[Iterable[str]], list[np.ndarray]]:
-    """Piece ids of many texts as the model sees them; the SentencePiece library splits each new word once."""
+def encoder(model: bytes, memory: int = MEMORY_BYTES) -> Callable[[Iterable[str]], list[np.ndarray]]:
+    """Piece ids of many texts as the model sees them; the SentencePiece library splits each word that is not in memory."""
     loaded = load_model(model)
     # A character outside the vocabulary in front keeps the library from adding a space to the word.
     lead = next(c for c in map(chr, range(32)) if c not in loaded.letters)
     skip = len(loaded.processor.encode(lead))
-    known = BatchMemory(lambda words: [array("I", ids[skip:]).tobytes() for ids in loaded.processor.encode([lead + w for w in words], num_threads=1)])
+    known = BatchMemory(lambda words: [array("I", ids[skip:]).tobytes() for ids in loaded.processor.encode([lead + w for w in words], num_threads=1)], memory)
 
     def encode(texts: Iterable[str]) -> list[np.ndarray]:
         words = [loaded.words(t) for t in texts]

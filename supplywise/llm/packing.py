@@ -25,6 +25,8 @@ ROW_TOKENS = 2048
 # Tokens that a task packs together: enough for full rows, bounded in memory.
 PACK_TOKENS = 1 << 20
 PADDING = 0
+# Bytes of words and their ids that a Python worker keeps.
+WORD_MEMORY = 96 << 20
 
 SCHEMA = "doc_ids array<long>, doc_starts array<long>, cu_seqlens array<int>, position_resets array<int>, n_tokens int, token_ids binary"
 
@@ -100,7 +102,7 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = ROW_TOKENS, id_col
     python_ready(docs.sparkSession)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, held, tokens = encoder(model), [], 0
+        encode, held, tokens = encoder(model, WORD_MEMORY), [], 0
         for batch in batches:
             for doc, ids in zip(batch["id"], encode(batch["text"])):
                 doc = None if pd.isna(doc) else int(doc)
