@@ -11,19 +11,26 @@ from supplywise.operators.staging import stage_demand_forecast
 PAIR = ["sku_id", "warehouse_id"]
 
 
-def forecast_accuracy(forecast: DataFrame, demand: DataFrame, skus: DataFrame) -> DataFrame:
-    """Per forecast series: MAPE, WAPE, bias and band coverage against actual demand.
+def forecast_beside_actual(forecast: DataFrame, demand: DataFrame) -> DataFrame:
+    """Forecast rows with the actual demand of their date and pair as ``_actual`` (inner join).
 
-    Forecast rows meet actual rows of the same date and pair (inner join).
     The forecast side is small, so the join runs before de-duplicating the
-    actuals and only matched rows are de-duplicated.  ``coverage_95`` keeps
-    its historical name; the band it measures is the forecast's own.
+    actuals and only matched rows are de-duplicated.
     """
     fc = stage_demand_forecast(forecast)
     actual = demand.select(
         F.col("demand_date").alias("forecast_date"), *PAIR, F.col("units_demanded").alias("_actual")
     )
-    joined = fc.join(actual, ["forecast_date", *PAIR]).dropDuplicates(["forecast_date", *PAIR])
+    return fc.join(actual, ["forecast_date", *PAIR]).dropDuplicates(["forecast_date", *PAIR])
+
+
+def forecast_accuracy(forecast: DataFrame, demand: DataFrame, skus: DataFrame) -> DataFrame:
+    """Per forecast series: MAPE, WAPE, bias and band coverage against actual demand.
+
+    ``coverage_95`` keeps its historical name; the band it measures is the
+    forecast's own.
+    """
+    joined = forecast_beside_actual(forecast, demand)
     a, f = F.col("_actual"), F.col("forecast_units")
     agg = joined.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("observation_count"),

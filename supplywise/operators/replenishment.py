@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplywise.functions import normal
+from supplywise.functions import metrics, normal
 from supplywise.functions.columns import scalar
+from supplywise.operators.accuracy import forecast_beside_actual
 from supplywise.operators.staging import stage_demand_forecast
 
 PAIR = ["sku_id", "warehouse_id"]
@@ -396,3 +397,28 @@ def draft_purchase_orders(view: DataFrame, skus: DataFrame, vendors: DataFrame,
         *PAIR, "vendor_id", "vendor_name", "inventory_position", "reorder_point", "order_units",
         (F.col("order_units") * F.col("unit_cost")).alias("order_cost"),
         F.date_add(F.lit(as_of), F.coalesce("contract_lead_time_days", F.lit(default_lead_time)).cast("int")).alias("expected_arrival_date"))
+
+
+def weekly_planning_review(skus: DataFrame, forecast: DataFrame, demand: DataFrame, drafts: DataFrame, purchase_orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per SKU: accuracy of its forecast over all warehouses, what is due to be ordered and which deliveries are overdue.
+
+    Each part is reduced to one row per SKU before it meets the SKU master.
+    Errors are pooled over the SKU's rows, so a busy warehouse weighs more.
+    """
+    a, f = F.col("_actual"), F.col("forecast_units")
+    accuracy = forecast_beside_actual(forecast, demand).groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("forecast_rows"), metrics.wape(a, f).alias("wape"), metrics.bias(a, f).alias("mean_bias"))
+    due = drafts.groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("reorder_pairs"), F.sum("order_units").alias("reorder_units"), F.sum("order_cost").alias("reorder_cost"))
+    late = purchase_orders.filter((F.col("expected_arrival_date") < F.lit(as_of)) & (F.col("actual_arrival_date") >= F.lit(as_of)))
+    late = late.groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("overdue_po_count"), F.sum("units_ordered").alias("overdue_units"),
+        F.max(F.datediff("actual_arrival_date", "expected_arrival_date")).alias("max_delay_days"))
+
+    def total(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).alias(name)
+
+    rows = skus.select("sku_id", "sku_name", "abc_class").join(accuracy, "sku_id", "left").join(due, "sku_id", "left").join(late, "sku_id", "left")
+    return rows.select(
+        "sku_id", "sku_name", "abc_class", total("forecast_rows"), "wape", "mean_bias", total("reorder_pairs"), total("reorder_units"),
+        F.coalesce("reorder_cost", F.lit(0.0)).alias("reorder_cost"), total("overdue_po_count"), total("overdue_units"), "max_delay_days")
