@@ -250,6 +250,23 @@ def interval_calibration(backtests: DataFrame, skus: DataFrame, level: float = 0
         "abc_class", "row_count", "coverage", F.when(F.col("needed") < float("inf"), F.col("needed")).alias("width_factor"))
 
 
+def forecast_staleness(backtests: DataFrame, skus: DataFrame, last: dt.date, ages: int, scored_days: int = 30) -> DataFrame:
+    """Error of forecasts of different age on the same days, per ABC class and age.
+
+    ``backtests`` are rows of ``backtest_rows`` from ``ages`` cutoffs.  Scored
+    are the last ``scored_days`` days up to ``last``, and of these only the rows
+    forecast from every cutoff, so the ages differ in nothing else.
+    """
+    first = last - dt.timedelta(days=scored_days - 1)
+    age = F.datediff(F.date_sub(F.lit(first), 1), "cutoff")
+    rows = backtests.filter(F.col("day").between(F.unix_date(F.lit(first)), F.unix_date(F.lit(last)))).select(*PAIR, "day", "yhat", "actual", age.alias("age_days"))
+    together = rows.groupBy(*PAIR, "day", "actual").agg(F.collect_list(F.struct("age_days", "yhat")).alias("_by_age"))
+    each = together.filter(F.size("_by_age") == ages).select("sku_id", "actual", F.inline("_by_age"))
+    a, f = F.col("actual"), F.col("yhat")
+    return each.join(skus.select("sku_id", "abc_class"), "sku_id", "left").groupBy("abc_class", "age_days").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(a).cast("bigint").alias("actual_units"), metrics.wape(a, f).alias("wape"), metrics.bias(a, f).alias("mean_bias"))
+
+
 def forecast_rows(fits: DataFrame, run_id: str) -> DataFrame:
     """The forecast artifact: one row per successful series and horizon day."""
     return fits.filter(F.col("kind") == "forecast").select(

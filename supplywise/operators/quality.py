@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns of each mart that must never be NULL, and mart keys that must be unique.
@@ -157,15 +157,41 @@ def value_violations(df: DataFrame, table: str, column: str, allowed: tuple[str,
     )
 
 
+def inconsistent_count() -> Column:
+    """Negative on-hand or reserved units, or more reserved than on hand."""
+    on_hand, reserved = F.col("on_hand_units"), F.col("reserved_units")
+    return (on_hand < 0) | (reserved < 0) | (reserved > on_hand)
+
+
 def inventory_integrity_violations(snapshots: DataFrame) -> DataFrame:
     """Stock counts with negative on-hand or reserved units, or more reserved than on hand."""
-    on_hand, reserved = F.col("on_hand_units"), F.col("reserved_units")
-    return snapshots.filter((on_hand < 0) | (reserved < 0) | (reserved > on_hand))
+    return snapshots.filter(inconsistent_count())
+
+
+def arrives_too_early() -> Column:
+    """Expected to arrive on or before the order date."""
+    return F.col("expected_arrival_date") <= F.col("po_date")
 
 
 def po_date_violations(purchase_orders: DataFrame) -> DataFrame:
     """Purchase orders expected to arrive on or before their order date."""
-    return purchase_orders.filter(F.col("expected_arrival_date") <= F.col("po_date"))
+    return purchase_orders.filter(arrives_too_early())
+
+
+def row_rules() -> dict[str, dict[str, Column]]:
+    """The rules that every row of a fact table must meet, by table and name."""
+    c = F.col
+    return {
+        "fact_demand_daily": {"demand_units_non_negative": c("units_demanded") >= 0},
+        "fact_orders": {
+            "order_units_positive": c("units_ordered") > 0,
+            "fulfilled_within_ordered": (c("units_fulfilled") >= 0) & (c("units_fulfilled") <= c("units_ordered")),
+        },
+        "fact_shipments": {
+            "shipped_units_non_negative": c("units_shipped") >= 0,
+            "delivered_after_shipped": c("delivered_date") >= c("shipped_date"),
+        },
+    }
 
 
 def foreign_key_violations(fact: DataFrame, table: str, column: str, master: DataFrame, master_key: str) -> DataFrame:
@@ -197,6 +223,52 @@ def rule_counts(df: DataFrame, table: str, rules: dict[str, object]) -> DataFram
     )
 
 
+# Copies of a row that one task writes out; more are dealt to several tasks.
+COPIES_PER_TASK = 100_000
+
+
+def judge_rows(fact: DataFrame, rules: dict[str, Column], masters: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """The distinct rows of ``fact`` with ``_copies``, their number, and ``_found``, the names of what is wrong with them.
+
+    ``rules`` name conditions that must not be false.  ``masters`` maps a
+    reason to a column and the table whose first column lists its known
+    values; a missing value is not unknown.  Copies are counted before the
+    shuffle.
+    """
+    columns = fact.columns
+    rows = fact.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    found = [F.when(~rule, F.lit(name)) for name, rule in rules.items()]
+    for reason, (column, master) in masters.items():
+        known = master.select(F.col(master.columns[0]).alias(f"_{reason}")).distinct()
+        rows = rows.join(known, F.col(column) == F.col(f"_{reason}"), "left")
+        found.append(F.when(F.col(column).isNotNull() & F.col(f"_{reason}").isNull(), F.lit(reason)))
+    return rows.select(*columns, "_copies", F.array_compact(F.array(*found)).alias("_found"))
+
+
+def clean_rows(judged: DataFrame) -> DataFrame:
+    """One of each row that nothing is wrong with."""
+    return judged.filter(F.size("_found") == 0).drop("_copies", "_found")
+
+
+def quarantined_rows(judged: DataFrame) -> DataFrame:
+    """The other rows with their ``reasons``, in alphabetical order joined by ', '.
+
+    All but one of several equal rows are a ``repeated_row``.  They are written
+    out again here, a mass of copies by several tasks.
+    """
+    columns = [c for c in judged.columns if c not in ("_copies", "_found")]
+
+    def listed(reasons: Column) -> Column:
+        return F.array_join(F.array_sort(reasons), ", ").alias("reasons")
+
+    more = F.col("_copies") - 1
+    blocks = judged.filter(more > 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((more - 1) / COPIES_PER_TASK)))).repartition(*columns, "_block")
+    size = F.least(more - F.col("_block") * COPIES_PER_TASK, F.lit(COPIES_PER_TASK))
+    repeated = blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
+    return judged.filter(F.size("_found") > 0).select(*columns, listed(F.col("_found"))).unionByName(
+        repeated.select(*columns, listed(F.array_append("_found", F.lit("repeated_row")))))
+
+
 def warehouse_capacity_breaches(snapshots: DataFrame, warehouses: DataFrame) -> DataFrame:
     """(date, warehouse) where distinct stock counts add up to more than the warehouse's capacity."""
     totals = snapshots.dropDuplicates().groupBy("snapshot_date", "warehouse_id").agg(

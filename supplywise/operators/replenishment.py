@@ -16,6 +16,7 @@ from supplywise.functions import metrics, normal
 from supplywise.functions.columns import scalar
 from supplywise.operators.accuracy import forecast_beside_actual
 from supplywise.operators.staging import stage_demand_forecast
+from supplywise.session import checkpoint_root
 
 PAIR = ["sku_id", "warehouse_id"]
 BASELINE_Z = 1.65
@@ -422,3 +423,56 @@ def weekly_planning_review(skus: DataFrame, forecast: DataFrame, demand: DataFra
     return rows.select(
         "sku_id", "sku_name", "abc_class", total("forecast_rows"), "wape", "mean_bias", total("reorder_pairs"), total("reorder_units"),
         F.coalesce("reorder_cost", F.lit(0.0)).alias("reorder_cost"), total("overdue_po_count"), total("overdue_units"), "max_delay_days")
+
+
+def _priced(rows: DataFrame, price: str, out: str) -> DataFrame:
+    """Add ``out``: the reorder point from 0 to ``_cap`` at which expected cost plus ``price`` per unit of space is least.
+
+    The cost is convex with a bend at the mean.  On either side its slope
+    follows from the normal upper tail, so the point is a quantile.
+    """
+    x, p, held = F.col(price), F.col("stockout_penalty_per_unit"), F.col("holding_cost_per_unit_per_day") * F.col("lead_time_days")
+    below, above = (x > p / 2) & (x < p), (x + held < p / 2) & (x + held > 0)
+    staged = rows.withColumn("_tail", F.when(below, x / p).when(above, (x + held) / p).otherwise(0.5))
+    point = F.when(x >= p, F.lit(0.0)).when(x + held <= 0, F.col("_cap")).otherwise(F.col("_mu") - F.col("_sl") * F.col("_z"))
+    return normal.with_ppf(staged, "_tail", "_z").withColumn(out, F.greatest(F.least(point, F.col("_cap")), F.lit(0.0))).drop("_tail", "_z")
+
+
+def share_warehouse_capacity(inputs: DataFrame, optimized: DataFrame, passes: int = 6, steps: int = 16) -> DataFrame:
+    """Reorder points that fit into each warehouse together, at the least total expected cost.
+
+    Where the optimized points fit, they stay.  Elsewhere every unit of space
+    gets the same price within a warehouse, and the price at which the points
+    just fill it is searched: each pass tries ``steps`` prices at once for all
+    warehouses and keeps the interval around the right one.  Only sums per
+    warehouse are shuffled.  The last two prices are mixed so that the points
+    add up to the capacity exactly.
+    """
+    points = optimized.select(*PAIR, "reorder_point_optimized", F.greatest("reorder_point_optimized", F.lit(0.0)).alias("_cap"))
+    rows = _optimizable(inputs).join(points, PAIR).withColumn("_space", F.greatest("capacity_units", F.lit(0)).cast("double"))
+    checkpoint_root(inputs.sparkSession)
+    rows = rows.checkpoint()
+    held = F.col("holding_cost_per_unit_per_day") * F.col("lead_time_days")
+    sites = rows.groupBy("warehouse_id").agg(
+        F.max("_space").alias("_limit"), F.sum("_cap").alias("_wanted"), (-F.max(held)).alias("_cheap"), F.max("stockout_penalty_per_unit").alias("_dear"))
+    full = sites.filter(F.col("_wanted") > F.col("_limit")).drop("_wanted").checkpoint()
+    if full.isEmpty():
+        passes = 0
+    crowded = rows.join(full.select("warehouse_id"), "warehouse_id")
+    for _ in range(passes):
+        width = (F.col("_dear") - F.col("_cheap")) / steps
+        tried = full.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(steps)))).withColumn(
+            "_price", F.when(F.col("_step") == steps, F.col("_dear")).otherwise(F.col("_cheap") + F.col("_step") * width))
+        filled = _priced(crowded.join(tried.drop("_step"), "warehouse_id"), "_price", "_point").groupBy("warehouse_id", "_limit", "_price").agg(F.sum("_point").alias("_sum"))
+        over = F.col("_sum") >= F.col("_limit")
+        full = filled.groupBy("warehouse_id", "_limit").agg(
+            F.coalesce(F.max(F.when(over, F.col("_price"))), F.min("_price")).alias("_cheap"),
+            F.coalesce(F.min(F.when(~over, F.col("_price"))), F.max("_price")).alias("_dear")).checkpoint()
+    both = _priced(_priced(crowded.join(full, "warehouse_id"), "_cheap", "_most"), "_dear", "_least").select(*PAIR, "_most", "_least")
+    mix = both.groupBy("warehouse_id").agg(F.sum("_most").alias("_high"), F.sum("_least").alias("_low")).join(full, "warehouse_id")
+    part = F.when(F.col("_high") > F.col("_low"), (F.col("_limit") - F.col("_low")) / (F.col("_high") - F.col("_low"))).otherwise(0.0)
+    shared = both.join(mix.select("warehouse_id", part.alias("_part")), "warehouse_id").select(
+        *PAIR, (F.col("_least") + F.col("_part") * (F.col("_most") - F.col("_least"))).alias("_shared"))
+    out = rows.join(shared, PAIR, "left").withColumn("reorder_point_shared", F.coalesce("_shared", "_cap"))
+    return _with_costs(out, "reorder_point_shared", "sh").select(
+        *PAIR, "reorder_point_optimized", "reorder_point_shared", F.col("sh_total").alias("expected_total_cost"), F.col("_shared").isNotNull().alias("capacity_binds"))

@@ -180,3 +180,11 @@ def forecast_interval_calibration(spark: SparkSession, root: str, months: int =
     last = t.demand.agg(F.max("demand_date")).first()[0] or BACKTEST_CUTOFF
     cutoffs = [last - dt.timedelta(days=horizon_days * k) for k in range(months, 0, -1)]
     return ops.interval_calibration(ops.backtest_rows(t.demand, t.skus, cutoffs, horizon_days), t.skus)
+
+
+def forecast_staleness(spark: SparkSession, root: str, ages: tuple[int, ...] = (0, 30, 60, 90), scored_days: int = 30) -> DataFrame:
+    """How accurate forecasts are that planners have used for ``ages`` days already, per ABC class, on the last ``scored_days`` days."""
+    t = ErpTables(spark, root)
+    last = t.demand.agg(F.max("demand_date")).first()[0] or BACKTEST_CUTOFF
+    cutoffs = [last - dt.timedelta(days=scored_days + age) for age in ages]
+    return ops.forecast_staleness(ops.backtest_rows(t.demand, t.skus, cutoffs, scored_days + max(ages)), t.skus, last, len(ages), scored_days)

@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from supplywise.operators import quality as ops
 from supplywise.operators.calendar import holiday_dates
 from supplywise.operators import staging
+from supplywise.sources.catalog import publish_table
 from supplywise.sources.erp import ErpTables, table_path
 from supplywise.sources.schemas import ERP_TABLES, POLICY_TABLES, RAW_SCHEMAS
 
@@ -137,33 +138,36 @@ def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
 def row_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the per-row business rules, per rule."""
     t = ErpTables(spark, root)
-    c = F.col
+    parts = [ops.rule_counts(t.table(name), name, rules) for name, rules in ops.row_rules().items()]
     staged = staging.stage_inventory_snapshot(t.snapshots)
-    parts = [
-        ops.rule_counts(t.demand, "fact_demand_daily", {"demand_units_non_negative": c("units_demanded") >= 0}),
-        ops.rule_counts(
-            t.orders,
-            "fact_orders",
-            {
-                "order_units_positive": c("units_ordered") > 0,
-                "fulfilled_within_ordered": (c("units_fulfilled") >= 0) & (c("units_fulfilled") <= c("units_ordered")),
-            },
-        ),
-        ops.rule_counts(
-            t.shipments,
-            "fact_shipments",
-            {
-                "shipped_units_non_negative": c("units_shipped") >= 0,
-                "delivered_after_shipped": c("delivered_date") >= c("shipped_date"),
-            },
-        ),
-        ops.rule_counts(
-            staged,
-            "fact_inventory_snapshot",
-            {"available_matches": c("available_units") == c("on_hand_units") - c("reserved_units")},
-        ),
-    ]
-    return ops.stack_frames(parts)
+    matches = F.col("available_units") == F.col("on_hand_units") - F.col("reserved_units")
+    return ops.stack_frames([*parts, ops.rule_counts(staged, "fact_inventory_snapshot", {"available_matches": matches})])
+
+
+def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split each fact extract into table ``clean_<name>`` and table ``quarantined_<name>``, whose rows state their reasons.
+
+    One bad row then doesn't stop a run on the clean tables.  Returns the
+    number of rows per table and combination of reasons, '' for clean rows.
+    """
+    t = ErpTables(spark, root)
+    rules = ops.row_rules() | {
+        "fact_inventory_snapshot": {"inventory_integrity": ~ops.inconsistent_count()},
+        "fact_purchase_orders": {"po_dates": ~ops.arrives_too_early()},
+    }
+    masters = {"unknown_sku": ("sku_id", t.skus.select("sku_id")), "unknown_warehouse": ("warehouse_id", t.warehouses.select("warehouse_id"))}
+    vendors = {"unknown_vendor": ("vendor_id", t.vendors.select("vendor_id"))}
+    counts = []
+    for name, checks in rules.items():
+        # The file's own columns are kept, more than the marts need included.
+        fact = spark.read.parquet(table_path(root, name))
+        judged = ops.judge_rows(fact, checks, masters | (vendors if name == "fact_purchase_orders" else {}))
+        clean = publish_table(ops.clean_rows(judged), f"clean_{name}")
+        bad = publish_table(ops.quarantined_rows(judged), f"quarantined_{name}")
+        rows = F.count(F.lit(1)).alias("row_count")
+        counts.append(clean.agg(rows).filter(F.col("row_count") > 0).select(F.lit(name).alias("table_name"), F.lit("").alias("reasons"), "row_count"))
+        counts.append(bad.groupBy("reasons").agg(rows).select(F.lit(name).alias("table_name"), "reasons", "row_count"))
+    return ops.stack_frames(counts)
 
 
 def warehouse_capacity_breaches(spark: SparkSession, root: str) -> DataFrame:

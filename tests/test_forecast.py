@@ -167,3 +167,16 @@ def test_band_width_equals_a_plain_search(spark):
         assert (r.width_factor <= 1) == (r.coverage >= 0.8)
     # A band without width never reaches most of these rows.
     assert fc.interval_calibration(backtests.filter("sku_id = 's9'"), skus).first().width_factor is None
+
+
+def test_forecasts_of_every_age_are_scored_on_the_same_rows(spark):
+    last = dt.date(2025, 6, 30)
+    day = (last - dt.date(1970, 1, 1)).days
+    new, old = last - dt.timedelta(days=30), last - dt.timedelta(days=60)
+    rows = [("a", new, day, 12.0, 10.0), ("a", old, day, 5.0, 10.0), ("a", new, day - 29, 10.0, 10.0), ("a", old, day - 29, 20.0, 10.0),
+            ("a", old, day - 30, 99.0, 1.0), ("a", old, day - 1, 99.0, 1.0), ("b", new, day, 3.0, 0.0), ("b", old, day, 4.0, 0.0)]
+    rows = spark.createDataFrame([(sku, "w", *rest) for sku, *rest in rows], "sku_id string, warehouse_id string, cutoff date, day long, yhat double, actual double")
+    skus = spark.createDataFrame([("a", "A")], "sku_id string, abc_class string")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in fc.forecast_staleness(rows, skus, last, 2).collect()}
+    assert got == {("A", 0): (2, 20, 0.1, 1.0), ("A", 30): (2, 20, 0.75, 2.5), (None, 0): (1, 0, None, 3.0), (None, 30): (1, 0, None, 4.0)}
+    assert fc.forecast_staleness(rows, skus, last, 3).count() == 0

@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pandas as pd
 import pytest
 from conftest import assert_same_rows, duck
+from pyspark.sql import functions as F
 
 from supplywise.operators import quality as ops
 from supplywise.plans import quality as jobs
@@ -70,3 +73,41 @@ def test_policy_checks_reject_bad_rows(spark):
     problems = " ".join(policy_problems(levels, overrides))
     for word in ("dup_key", "bad_class", "bad_level", "bad_penalty"):
         assert word in problems
+
+
+def test_bad_rows_are_quarantined_with_their_reasons(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ops, "COPIES_PER_TASK", 2)
+    got = {(r.table_name, r.reasons): r.row_count for r in jobs.quarantine_bad_rows(spark, odd_dir).collect()}
+    known = {c: set(pd.read_parquet(f"{odd_dir}/{t}.parquet")[c]) for t, c in (("dim_skus", "sku_id"), ("dim_warehouses", "warehouse_id"), ("dim_vendors", "vendor_id"))}
+    rules = {
+        "fact_demand_daily": {"demand_units_non_negative": lambda r: r.units_demanded < 0},
+        "fact_orders": {"order_units_positive": lambda r: r.units_ordered <= 0, "fulfilled_within_ordered": lambda r: r.units_fulfilled < 0 or r.units_fulfilled > r.units_ordered},
+        "fact_shipments": {"shipped_units_non_negative": lambda r: r.units_shipped < 0, "delivered_after_shipped": lambda r: bool(r.delivered_date) and r.delivered_date < r.shipped_date},
+        "fact_inventory_snapshot": {"inventory_integrity": lambda r: r.on_hand_units < 0 or r.reserved_units < 0 or r.reserved_units > r.on_hand_units},
+        "fact_purchase_orders": {"po_dates": lambda r: r.expected_arrival_date <= r.po_date},
+    }
+    want = Counter()
+    for name, checks in rules.items():
+        seen = set()
+        for r in pd.read_parquet(f"{odd_dir}/{name}.parquet").itertuples(index=False):
+            found = [rule for rule, broken in checks.items() if broken(r)]
+            found += [f"unknown_{c[:-3]}" for c, values in known.items() if hasattr(r, c) and getattr(r, c) is not None and getattr(r, c) not in values]
+            found += ["repeated_row"] * (repr(r) in seen)
+            seen.add(repr(r))
+            want[name, ", ".join(sorted(found))] += 1
+    assert got == dict(want)
+    assert any("repeated_row" in reasons for _, reasons in got)
+    assert spark.table("quarantined_fact_demand_daily").filter("reasons = ''").count() == 0
+
+
+def test_copies_of_a_bad_row_keep_its_reasons(spark, monkeypatch):
+    monkeypatch.setattr(ops, "COPIES_PER_TASK", 3)
+    fact = spark.createDataFrame([("a", -1)] * 9 + [("b", 1)] * 4 + [(None, None)] * 2 + [("x", 5)], "sku_id string, units long")
+    skus = spark.createDataFrame([("a",), ("b",)], "sku_id string")
+    masters = {"unknown_sku": ("sku_id", skus)}
+    judged = ops.judge_rows(fact, {"positive": F.col("units") > 0}, masters)
+    bad = Counter((r.sku_id, r.reasons) for r in ops.quarantined_rows(judged).collect())
+    assert bad == {("a", "positive"): 1, ("a", "positive, repeated_row"): 8, ("b", "repeated_row"): 3, (None, "repeated_row"): 1, ("x", "unknown_sku"): 1}
+    clean = ops.clean_rows(judged)
+    assert sorted(map(tuple, clean.collect()), key=repr) == [("b", 1), (None, None)]
+    assert ops.quarantined_rows(ops.judge_rows(clean, {"positive": F.col("units") > 0}, masters)).count() == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from supplywise.functions import normal
 from supplywise.operators import replenishment as rp
 from supplywise.operators import vendors
+from supplywise.plans import replenishment as jobs
 
 INPUT_SCHEMA = (
     "sku_id string, warehouse_id string, inventory_position bigint, avg_daily_demand double, "
@@ -150,3 +151,36 @@ def test_vendor_scores_known_answers(spark):
     assert points == pytest.approx(21.5)
     with pytest.raises(ValueError):
         vendors.score_vendors(spark.createDataFrame(rows, schema).drop("defect_rate"))
+
+
+def test_capacity_is_shared_at_the_least_cost(spark, sf0001):
+    inputs = jobs.optimization_inputs(spark, sf0001)
+    wanted = rp.optimize_reorder_points(inputs).dropDuplicates().groupBy("warehouse_id").agg(F.sum("reorder_point_optimized").alias("n")).toPandas()
+    # Every other warehouse gets less room than its points need, one of them hardly any.
+    room = {w: int(n * (0.02, 2, 0.6, 3, 0.97, 4)[i % 6]) for i, (w, n) in enumerate(sorted(zip(wanted.warehouse_id, wanted.n)))}
+    points = rp.optimize_reorder_points(inputs).dropDuplicates()
+    sizes = spark.createDataFrame(list(room.items()), "warehouse_id string, capacity_units long")
+    small = inputs.drop("capacity_units").join(sizes, "warehouse_id")
+    got = rp.share_warehouse_capacity(small, points).toPandas()
+    values = small.dropDuplicates().toPandas().set_index(["sku_id", "warehouse_id"])
+    assert len(got) == points.count() and got.capacity_binds.nunique() == 2
+    normal = NormalDist()
+
+    def cost(pair, r):
+        v = values.loc[pair]
+        mu, sl = v.avg_daily_demand * v.lead_time_days, max(v.std_daily_demand * v.lead_time_days**0.5, 1e-9)
+        z = (r - mu) / sl
+        short = max(sl * (normal.pdf(z) - z * (1 - normal.cdf(z))), 0)
+        return max(r - mu, 0) * v.holding_cost_per_unit_per_day * v.lead_time_days + short * v.stockout_penalty_per_unit
+
+    for site, rows in got.groupby("warehouse_id"):
+        assert all(cost((r.sku_id, site), r.reorder_point_shared) == pytest.approx(r.expected_total_cost, rel=1e-6, abs=1e-6) for r in rows.itertuples())
+        if not rows.capacity_binds.any():
+            assert (rows.reorder_point_shared == rows.reorder_point_optimized.clip(lower=0)).all() and rows.reorder_point_shared.sum() <= room[site]
+            continue
+        assert rows.reorder_point_shared.sum() == pytest.approx(room[site], rel=1e-6)
+        # The cost is convex: if moving a little room between two SKUs never pays, no other split does.
+        move = room[site] / 1000
+        gain = [cost((r.sku_id, site), r.reorder_point_shared + move) - r.expected_total_cost for r in rows.itertuples() if r.reorder_point_shared + move <= r.reorder_point_optimized]
+        loss = [cost((r.sku_id, site), r.reorder_point_shared - move) - r.expected_total_cost for r in rows.itertuples() if r.reorder_point_shared >= move]
+        assert not gain or not loss or min(gain) + min(loss) >= -1e-6 * rows.expected_total_cost.sum()
