@@ -438,41 +438,51 @@ def _priced(rows: DataFrame, price: str, out: str) -> DataFrame:
     return normal.with_ppf(staged, "_tail", "_z").withColumn(out, F.greatest(F.least(point, F.col("_cap")), F.lit(0.0))).drop("_tail", "_z")
 
 
-def share_warehouse_capacity(inputs: DataFrame, optimized: DataFrame, passes: int = 6, steps: int = 16) -> DataFrame:
-    """Reorder points that fit into each warehouse together, at the least total expected cost.
+def _points_that_fill(rows: DataFrame, sites: DataFrame, passes: int, steps: int) -> DataFrame:
+    """``_shared`` per pair of ``sites``: the cheapest points that add up to the site's ``_limit``.
 
-    Where the optimized points fit, they stay.  Elsewhere every unit of space
-    gets the same price within a warehouse, and the price at which the points
-    just fill it is searched: each pass tries ``steps`` prices at once for all
-    warehouses and keeps the interval around the right one.  Only sums per
-    warehouse are shuffled.  The last two prices are mixed so that the points
-    add up to the capacity exactly.
+    Every unit of space has the same price within a site.  Each pass tries
+    ``steps`` prices at once for all sites, adds up the points that they lead
+    to, and keeps the interval around the right price.  The points at its two
+    ends are mixed so that the sum is exact.
     """
-    points = optimized.select(*PAIR, "reorder_point_optimized", F.greatest("reorder_point_optimized", F.lit(0.0)).alias("_cap"))
-    rows = _optimizable(inputs).join(points, PAIR).withColumn("_space", F.greatest("capacity_units", F.lit(0)).cast("double"))
-    checkpoint_root(inputs.sparkSession)
-    rows = rows.checkpoint()
-    held = F.col("holding_cost_per_unit_per_day") * F.col("lead_time_days")
-    sites = rows.groupBy("warehouse_id").agg(
-        F.max("_space").alias("_limit"), F.sum("_cap").alias("_wanted"), (-F.max(held)).alias("_cheap"), F.max("stockout_penalty_per_unit").alias("_dear"))
-    full = sites.filter(F.col("_wanted") > F.col("_limit")).drop("_wanted").checkpoint()
-    if full.isEmpty():
-        passes = 0
-    crowded = rows.join(full.select("warehouse_id"), "warehouse_id")
+    crowded = rows.join(sites.select("warehouse_id"), "warehouse_id")
     for _ in range(passes):
         width = (F.col("_dear") - F.col("_cheap")) / steps
-        tried = full.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(steps)))).withColumn(
+        tried = sites.withColumn("_step", F.explode(F.sequence(F.lit(0), F.lit(steps)))).withColumn(
             "_price", F.when(F.col("_step") == steps, F.col("_dear")).otherwise(F.col("_cheap") + F.col("_step") * width))
         filled = _priced(crowded.join(tried.drop("_step"), "warehouse_id"), "_price", "_point").groupBy("warehouse_id", "_limit", "_price").agg(F.sum("_point").alias("_sum"))
         over = F.col("_sum") >= F.col("_limit")
-        full = filled.groupBy("warehouse_id", "_limit").agg(
+        sites = filled.groupBy("warehouse_id", "_limit").agg(
             F.coalesce(F.max(F.when(over, F.col("_price"))), F.min("_price")).alias("_cheap"),
             F.coalesce(F.min(F.when(~over, F.col("_price"))), F.max("_price")).alias("_dear")).checkpoint()
-    both = _priced(_priced(crowded.join(full, "warehouse_id"), "_cheap", "_most"), "_dear", "_least").select(*PAIR, "_most", "_least")
-    mix = both.groupBy("warehouse_id").agg(F.sum("_most").alias("_high"), F.sum("_least").alias("_low")).join(full, "warehouse_id")
+    ends = crowded.join(sites.withColumn("_price", F.explode(F.array("_cheap", "_dear"))), "warehouse_id")
+    # A higher price never leads to a higher point.
+    both = _priced(ends, "_price", "_point").groupBy(*PAIR).agg(F.max("_point").alias("_most"), F.min("_point").alias("_least")).checkpoint()
+    sums = both.groupBy("warehouse_id").agg(F.sum("_most").alias("_high"), F.sum("_least").alias("_low")).join(sites, "warehouse_id")
     part = F.when(F.col("_high") > F.col("_low"), (F.col("_limit") - F.col("_low")) / (F.col("_high") - F.col("_low"))).otherwise(0.0)
-    shared = both.join(mix.select("warehouse_id", part.alias("_part")), "warehouse_id").select(
+    return both.join(sums.select("warehouse_id", part.alias("_part")), "warehouse_id").select(
         *PAIR, (F.col("_least") + F.col("_part") * (F.col("_most") - F.col("_least"))).alias("_shared"))
-    out = rows.join(shared, PAIR, "left").withColumn("reorder_point_shared", F.coalesce("_shared", "_cap"))
-    return _with_costs(out, "reorder_point_shared", "sh").select(
+
+
+def share_warehouse_capacity(inputs: DataFrame, optimized: DataFrame, passes: int = 6, steps: int = 16) -> DataFrame:
+    """Reorder points that fit into each warehouse together, at the least total expected cost.
+
+    Where the optimized points fit, they stay.  Elsewhere the service floors
+    give way and each point lies between 0 and the optimized one.  Only sums
+    per warehouse are shuffled to find them.
+    """
+    points = optimized.select(*PAIR, "reorder_point_optimized", F.greatest("reorder_point_optimized", F.lit(0.0)).alias("_cap"))
+    rows = _optimizable(inputs).join(points, PAIR).withColumn("_space", F.greatest("capacity_units", F.lit(0)).cast("double"))
+    checkpoint_root(inputs.sparkSession)
+    rows = rows.checkpoint()
+    held = F.col("holding_cost_per_unit_per_day") * F.col("lead_time_days")
+    full = rows.groupBy("warehouse_id").agg(
+        F.max("_space").alias("_limit"), F.sum("_cap").alias("_wanted"), (-F.max(held)).alias("_cheap"), F.max("stockout_penalty_per_unit").alias("_dear"))
+    full = full.filter(F.col("_wanted") > F.col("_limit")).drop("_wanted").checkpoint()
+    if full.isEmpty():
+        out = rows.withColumn("_shared", F.lit(None).cast("double"))
+    else:
+        out = rows.join(_points_that_fill(rows, full, passes, steps), PAIR, "left")
+    return _with_costs(out.withColumn("reorder_point_shared", F.coalesce("_shared", "_cap")), "reorder_point_shared", "sh").select(
         *PAIR, "reorder_point_optimized", "reorder_point_shared", F.col("sh_total").alias("expected_total_cost"), F.col("_shared").isNotNull().alias("capacity_binds"))
