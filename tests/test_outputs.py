@@ -3,12 +3,14 @@
 import datetime as dt
 import glob
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from supplywise.operators import alerts as alert_ops
 from supplywise.plans import alerts, daily, marts
+from supplywise.session import output_root
 from supplywise.sources.catalog import table_location
 from supplywise.sources.export import export_csv_samples
 from supplywise.sources.policy import read_policy_csv
@@ -82,3 +84,11 @@ def test_publishing_keeps_earlier_results_and_replaces_views(spark):
     second = publish_table(df.filter("x > 2").withColumn("y", df.x * 2), "published_probe", partition_by=["x"])
     assert first.count() == 5 and second.count() == 2
     assert spark.table("published_probe").count() == 2
+
+
+def test_a_cluster_writes_to_its_warehouse_folder():
+    settings = {"spark.sql.warehouse.dir": "file:/mnt/shared/warehouse/"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    assert output_root(cluster) == "/mnt/shared/warehouse"
+    settings["supplywise.output.dir"] = "hdfs://store/marts"
+    assert output_root(cluster) == "hdfs://store/marts"
