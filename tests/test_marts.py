@@ -56,3 +56,8 @@ def test_abc_reclassification_against_pandas(spark, sf001):
         g = got[row.sku_id]
         assert g.value_rank == i + 1 and g.computed_abc_class == row.cls
         assert abs(g.cumulative_share - (before[i] + row.value / total)) < 1e-9
+
+
+def test_forecast_accuracy_reads_only_the_dates_of_the_forecast(spark, sf0001):
+    plan = marts.forecast_accuracy(spark, sf0001, publish=False)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(demand_date," in plan and "LessThanOrEqual(demand_date," in plan
