@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -180,3 +181,16 @@ def test_forecasts_of_every_age_are_scored_on_the_same_rows(spark):
     got = {tuple(r)[:2]: tuple(r)[2:] for r in fc.forecast_staleness(rows, skus, last, 2).collect()}
     assert got == {("A", 0): (2, 20, 0.1, 1.0), ("A", 30): (2, 20, 0.75, 2.5), (None, 0): (1, 0, None, 3.0), (None, 30): (1, 0, None, 4.0)}
     assert fc.forecast_staleness(rows, skus, last, 3).count() == 0
+
+
+def test_series_go_to_workers_in_batches(spark):
+    rows = [("s", "w1", 3, None, True), ("s", "w1", 1, 5.0, True), ("s", "w2", 2, 7.0, False)]
+    history = spark.createDataFrame(rows, "sku_id string, warehouse_id string, day long, y double, is_seasonal boolean").coalesce(1)
+
+    def run(sku, warehouse, day, y, seasonal):
+        text = f"{day.tolist()} {y.tolist()} {seasonal}"
+        return pa.table({"warehouse_id": [warehouse], "text": [text]})
+
+    found = fc._each_series(history, run, "warehouse_id string, text string")
+    assert {tuple(r) for r in found.collect()} == {("w1", "[1, 3] [5.0, nan] True"), ("w2", "[2] [7.0] False")}
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
