@@ -204,6 +204,7 @@ p AS (SELECT vendor_id, po_date, date_diff('day', po_date, actual_arrival_date)
 q AS (SELECT vendor_id, CAST(date_trunc('quarter', po_date) AS DATE) AS quarter_start, count(*) AS po_count,
              avg(lead_days) AS l, avg(contract_days) AS c, avg(lead_days - contract_days) AS s
       FROM p WHERE contract_days IS NOT NULL GROUP BY ALL)
-SELECT q.vendor_id, q.quarter_start, q.po_count, q.l, q.c, q.s, q.l - b.l, q.c - b.c, q.s - b.s
+SELECT q.vendor_id, q.quarter_start, q.po_count, q.l AS avg_lead_time_days, q.c AS avg_contract_days, q.s AS avg_slippage_days,
+       q.l - b.l AS lead_time_change, q.c - b.c AS contract_change, q.s - b.s AS slippage_change
 FROM q LEFT JOIN q b ON b.vendor_id = q.vendor_id AND b.quarter_start = q.quarter_start - INTERVAL 3 MONTH
 """
