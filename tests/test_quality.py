@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import Counter
 
 import pandas as pd
@@ -111,3 +112,13 @@ def test_copies_of_a_bad_row_keep_its_reasons(spark, monkeypatch):
     clean = ops.clean_rows(judged)
     assert sorted(map(tuple, clean.collect()), key=repr) == [("b", 1), (None, None)]
     assert ops.quarantined_rows(ops.judge_rows(clean, {"positive": F.col("units") > 0}, masters)).count() == 0
+
+
+def test_repeated_days_are_found_with_days_counted_side_by_side(spark):
+    days = [dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+    rows = [(day, sku, "w", 1) for sku in ("a", "b") for day in days] + [(days[0], "a", "w", 1), (days[3], "b", "w", 1), (days[3], "b", "w", 2)]
+    demand = spark.createDataFrame(rows, "demand_date date, sku_id string, warehouse_id string, units_demanded long")
+    found = ops.unique_key_violations({"d": demand}, {"d": ("demand_date", "sku_id", "warehouse_id")})
+    assert {tuple(r) for r in found.collect()} == {("d", "1969-12-31|a|w", 2), ("d", "2025-03-02|b|w", 3)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "demand_date" not in "".join(x for x in plan.splitlines() if "hashpartitioning" in x)
