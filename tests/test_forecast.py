@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from supplywise.operators import forecast as fc
 from supplywise.operators.calendar import CALENDAR_SCHEMA, observed, us_holidays
+from supplywise.operators.series_model import ModelSettings, fit_all
 from supplywise.plans import forecasting as jobs
 from supplywise.plans.quality import holiday_demand_lift
 from supplywise.sources.erp import ErpTables
@@ -194,3 +195,21 @@ def test_series_go_to_workers_in_batches(spark):
     found = fc._each_series(history, run, "warehouse_id string, text string")
     assert {tuple(r) for r in found.collect()} == {("w1", "[1, 3] [5.0, nan] True"), ("w2", "[2] [7.0] False")}
     assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_series_fitted_together_equal_series_fitted_alone():
+    rng = np.random.default_rng(5)
+    days = np.arange(20000, 20400)
+    y = np.round(40 + 9 * np.sin(days / 7 * 2 * np.pi) + rng.normal(0, 4, (5, 400)))
+    # One series starts late, one lacks single days, one is short and one is all zeros.
+    y[1, :150], y[2, ::37], y[3, :370], y[4] = np.nan, np.nan, np.nan, 0.0
+    y[:, -30:] = np.nan
+    y[3, 340:370] = 12.0
+    for seasonal in (False, True):
+        together = fit_all(days, y, seasonal, ModelSettings())
+        for k, one in enumerate(y):
+            mine = ~np.isnan(one)
+            mine[-30:] = True
+            alone = fit_all(days[mine], one[None, mine], seasonal, ModelSettings())
+            assert np.allclose(together.yhat[k, mine], alone.yhat[0], atol=1e-6)
+            assert np.allclose([together.below[k], together.above[k]], [alone.below[0], alone.above[0]], atol=1e-6)
