@@ -213,3 +213,25 @@ def test_series_fitted_together_equal_series_fitted_alone():
             alone = fit_all(days[mine], one[None, mine], seasonal, ModelSettings())
             assert np.allclose(together.yhat[k, mine], alone.yhat[0], atol=1e-6)
             assert np.allclose([together.below[k], together.above[k]], [alone.below[0], alone.above[0]], atol=1e-6)
+
+
+def test_runs_with_several_cutoffs_share_one_pass(spark, sf0001, monkeypatch):
+    passes = []
+    gather = fc.series_history
+    monkeypatch.setattr(fc, "series_history", lambda *args: passes.append(1) or gather(*args))
+    got = jobs.compare_forecast_runs(spark, sf0001).toPandas().set_index(["sku_id", "warehouse_id"]).sort_index()
+    assert len(passes) == 1
+    t = ErpTables(spark, sf0001)
+    logs = [jobs.run_forecast(t, None, cutoff=c).log for c in (dt.date(2025, 11, 1), jobs.BACKTEST_CUTOFF)]
+    want = jobs.compare_runs(*logs).toPandas().set_index(["sku_id", "warehouse_id"]).sort_index()
+    assert len(got) > 0 and got.index.equals(want.index)
+    assert np.allclose(got.to_numpy(float), want.to_numpy(float), atol=1e-6, equal_nan=True)
+
+
+def test_a_series_without_new_days_has_the_same_holdout_at_both_cutoffs(spark):
+    demand = planted_demand(spark).dropna()
+    cutoffs = [START + dt.timedelta(days=n) for n in (199, 230)]
+    selected = fc.select_forecast_series(demand, None)
+    found = fc.fit_series_at(demand, skus(spark), dict.fromkeys(cutoffs, selected), 7, 30)
+    first, second = ({tuple(r) for r in found[c].filter("kind = 'holdout'").collect()} for c in cutoffs)
+    assert len(first) == 4 * 30 and first == second
