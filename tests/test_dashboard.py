@@ -1,3 +1,6 @@
+import datetime as dt
+import re
+
 import duckdb
 from conftest import rows_of_duck, rows_of_spark
 
@@ -5,6 +8,7 @@ from supplywise.operators import dashboard as ops
 from supplywise.operators import replenishment as replenishment_ops
 from supplywise.plans import dashboard as jobs
 from supplywise.plans import fulfilment, marts
+from supplywise.sources.schemas import RAW_SCHEMAS
 
 
 def _mart_con(spark, root):
@@ -118,3 +122,18 @@ def test_classes_categories_and_risks_match_the_marts(spark, sf001):
     accuracy = marts.forecast_accuracy(spark, sf001, publish=False).toPandas().groupby("category").agg(m=("mape", "mean"), n=("sku_id", "nunique"))
     got = jobs.accuracy_by_category(spark, sf001).toPandas().set_index("category").sort_index()
     assert abs(got.avg_mape - accuracy.m).max() < 1e-12 and (got.series_count == accuracy.n).all() and len(got) == len(accuracy)
+
+
+def test_categories_compare_only_the_demand_of_the_forecast_dates(spark, tmp_path):
+    days = [dt.date(2025, 12, 31) - dt.timedelta(days=n) for n in range(100)]
+    tables = {  # made up for the test
+        "dim_skus": [(s, s, c, None, 1.0, 2.0, 0.1, None, False, "A", None) for s, c in (("s1", "tea"), ("s2", "tea"), ("s3", None))],
+        "fact_demand_daily": [(day, s, "w1", 10) for day in [*days, days[0]] for s in ("s1", "s2", "s3")],
+        "fact_demand_forecast": [(day, s, "w1", y, None, None, "run") for day in days[:2] for s, y in (("s1", 15.0), ("s2", 10.0), ("s3", 90.0))],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    df = jobs.accuracy_by_category(spark, str(tmp_path))
+    assert [tuple(r) for r in df.collect()] == [("tea", 0.25, 0.25, 2)]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"demand_date#\d+ >= 2025-12-30\b", plan) and re.search(r"demand_date#\d+ <= 2025-12-31\b", plan)
